@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,8 +51,7 @@ def work_dir(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused sub-folder of :func:`work_dir` for one run."""
-    root = work_dir(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
