@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.contracts import (
@@ -51,20 +51,16 @@ def type_columns(df: DataFrame, contract: Sequence[tuple[str, str]], keep_extra:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys``: the one with the greatest ``order`` columns.
 
-    Written as a grouped ``max`` over a struct whose leading fields are the
-    ``order`` columns, so Spark reduces each key map-side before the shuffle:
-    a key repeated across many loads, or copied many times, costs one row per
-    map task rather than one sort of all its versions. Ties on ``order`` are
-    broken by the remaining columns, which makes the choice deterministic;
-    exact copies collapse to one row.
+    Written as ``row_number() == 1`` over a window, which gives Spark two
+    things: columns that later steps do not use are pruned from the scan
+    (the window only needs the keys and ``order``), and the rank filter lets
+    Spark keep only the best row per key in each map task before the shuffle,
+    so a key repeated across many loads or copied many times ships one row
+    per task. Rows tied on ``order`` must be exact copies (as the sources
+    promise); one of them is kept.
     """
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_newest")
-    newest = df.groupBy(*keys).agg(F.max(packed).alias("_newest"))
-    return newest.select(*[F.col(k) for k in keys], *[F.col(f"_newest.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def silver_players(raw: DataFrame, month: str | None = None) -> DataFrame:
