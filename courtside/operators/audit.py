@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.contracts import STINT_KEY
+from courtside.contracts import SILVER_PLAYER, STINT_KEY, names
+from courtside.operators.cleanse import type_columns
 
 
 def newest_month(raw: DataFrame) -> str | None:
@@ -58,6 +59,36 @@ def snapshot_changes(before: DataFrame, after: DataFrame, ignore: Sequence[str]
     ).filter(F.col("change_type").isNotNull())
 
 
+def load_changes(raw: DataFrame, before: str, after: str, ignore: Sequence[str] = ("ingest_date", "seas_id")) -> DataFrame:
+    """Stints added, removed or changed between silver as of ``before`` and as of ``after``.
+
+    Equivalent to :func:`snapshot_changes` of the two silver states, computed
+    in one grouped aggregation over the raw loads up to ``after``: per stint,
+    the newest version overall is the ``after`` state and the newest version
+    loaded by ``before`` is the ``before`` state. One shuffle, partially
+    aggregated map-side, instead of two de-duplications and a third grouping.
+    """
+    df = raw.filter(
+        (F.col("ingest_date") <= F.lit(after))
+        & F.col("season").isNotNull()
+        & F.col("player_id").isNotNull()
+        & F.col("team").isNotNull()
+    )
+    typed = type_columns(df, SILVER_PLAYER)
+    compared = [c for c in names(SILVER_PLAYER) if c not in STINT_KEY and c not in ignore]
+    version = F.struct(F.col("ingest_date"), F.col("seas_id"), *[F.col(c) for c in compared])
+    both = typed.groupBy(*STINT_KEY).agg(
+        F.max(F.when(F.col("ingest_date") <= F.lit(before), version)).alias("a"), F.max(version).alias("b")
+    )
+    differs = F.lit(False)
+    for c in compared:
+        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    change = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed").when(differs, "changed")
+    return both.select(
+        *STINT_KEY, change.alias("change_type"), F.col("a.pts").alias("pts_before"), F.col("b.pts").alias("pts_after")
+    ).filter(F.col("change_type").isNotNull())
+
+
 def late_corrections(raw: DataFrame) -> DataFrame:
     """Versions of finished-season rows re-sent in a later load, with the changed columns.
 

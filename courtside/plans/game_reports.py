@@ -157,6 +157,18 @@ SELECT game_id, problem FROM p WHERE problem IS NOT NULL
 """
 
 
+def clean_game_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The current game log without the sides of problem games (see ``game_pair_mismatches``)."""
+    clean, _quarantined = games.split_game_log(current_game_sides(spark, raw_dir))
+    return clean
+
+
+CLEAN_GAME_LOG_SQL = GAME_PAIR_MISMATCHES_SQL.replace(
+    "SELECT game_id, problem FROM p WHERE problem IS NOT NULL",
+    "SELECT * FROM current_sides WHERE game_id NOT IN (SELECT game_id FROM p WHERE problem IS NOT NULL)",
+)
+
+
 def approx_team_score_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of team points per season."""
     return games.score_quantiles(scored_game_sides(spark, raw_dir))

@@ -33,6 +33,12 @@ def unreadable_archive_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return archives.unreadable_archives(archives.unpack(_files(spark, raw_dir)))
 
 
+def archive_base_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months in which two landed members share a base name, such as an old copy of a dataset."""
+    landed, _unreadable = archives.bronze_members(_files(spark, raw_dir))
+    return archives.base_name_collisions(landed)
+
+
 def exclude_unused_datasets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The member list without the six unused award, draft and abbreviation datasets."""
     members = archives.archive_members(_files(spark, raw_dir))

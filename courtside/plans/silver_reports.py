@@ -204,7 +204,9 @@ def snapshot_changes(spark: SparkSession, raw_dir: str, before: str | None = Non
         months = [r[0] for r in raw.select("ingest_date").distinct().orderBy(F.desc("ingest_date")).limit(2).collect()]
         after = after or months[0]
         before = before or (months[1] if len(months) > 1 else months[0])
-    return audit.snapshot_changes(cleanse.silver_players(raw, before), cleanse.silver_players(raw, after))
+    if before > after:
+        before, after = after, before
+    return audit.load_changes(raw, before, after)
 
 
 def _snapshot_changes_sql() -> str:

@@ -40,13 +40,19 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=cols)
 
 
-def unpack(files: DataFrame) -> DataFrame:
+def unpack(files: DataFrame, spread: bool = True) -> DataFrame:
     """Every file member of every archive, plus one error row per unreadable file.
 
     An archive counts as readable only when all of its members read back with
     valid checksums, so a truncated or corrupted file yields no members.
+    With ``spread`` the archives are first hashed by path over the cluster, so
+    a listing stored in a few large partitions is still unpacked in parallel;
+    a ``binaryFile`` read already gives one split per file and can skip it.
     """
-    return files.select("path", "content").mapInPandas(_unpack_batches, _UNPACKED)
+    listing = files.select("path", "content")
+    if spread:
+        listing = listing.repartition("path")
+    return listing.mapInPandas(_unpack_batches, _UNPACKED)
 
 
 def archive_members(files: DataFrame) -> DataFrame:
@@ -143,6 +149,17 @@ def _unquote(field: F.Column) -> F.Column:
     ).otherwise(field)
 
 
+def split_csv_line(line: F.Column) -> F.Column:
+    """The fields of one CSV line, quotes removed.
+
+    Lines without a double quote - nearly all of them - take a plain comma
+    split; only quoted lines pay for the quote-aware pattern.
+    """
+    plain = F.split(line, ",")
+    quoted = F.transform(F.split(line, _FIELD_SPLIT), _unquote)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
+
+
 def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split landed CSV text into all-text rows; lines with a wrong field count are quarantined.
 
@@ -151,31 +168,32 @@ def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataF
     line is the header, and quoted fields lose their quotes. Each output row
     carries ``line_number`` (1 is the header) and one text column per name in
     ``columns``, looked up by its position in the member's own header.
+
+    Each member's header is parsed once; the member is then exploded into
+    lines, which are hashed over the cluster before the per-line parsing so a
+    large member does not parse in a single task.
     """
     text = F.regexp_replace("content", "^\ufeff", "")
     lines = members.select("archive", "member", F.split(text, r"\r?\n").alias("_lines"))
-    with_header = lines.select(
-        "archive",
-        "member",
-        F.transform(F.split(F.col("_lines")[0], _FIELD_SPLIT), _unquote).alias("_header"),
-        F.posexplode("_lines").alias("_pos", "_line"),
-    ).filter((F.col("_pos") > 0) & (F.col("_line") != ""))
-    fields = with_header.select(
+    headed = lines.select("archive", "member", split_csv_line(F.col("_lines")[0]).alias("_header"), "_lines")
+    exploded = headed.select("archive", "member", "_header", F.posexplode("_lines").alias("_pos", "_line")).filter(
+        (F.col("_pos") > 0) & (F.col("_line") != "")
+    )
+    spread = exploded.repartition("archive", "member", "_pos")
+    fields = spread.select(
         "archive",
         "member",
         (F.col("_pos") + 1).cast("int").alias("line_number"),
         "_header",
-        F.transform(F.split("_line", _FIELD_SPLIT), _unquote).alias("_fields"),
+        split_csv_line(F.col("_line")).alias("_fields"),
     )
     ok = F.size("_fields") == F.size("_header")
+    position = {c: F.array_position("_header", c).cast("int") for c in columns}
     rows = fields.filter(ok).select(
         "archive",
         "member",
         "line_number",
-        *[
-            F.when(F.array_position("_header", c) > 0, F.element_at("_fields", F.array_position("_header", c).cast("int"))).alias(c)
-            for c in columns
-        ],
+        *[F.when(position[c] > 0, F.element_at("_fields", position[c])).alias(c) for c in columns],
     )
     quarantine = fields.filter(~ok).select(
         "archive",
