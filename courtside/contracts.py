@@ -48,6 +48,18 @@ SILVER_PLAYER = [
     ("ingest_date", "string"),
 ]
 
+# The player cast list of the gold job: 3 strings, 4 integers, 23 doubles. It is an
+# open contract: unlisted columns pass through in place.
+PLAYER_CASTS = [
+    ("player_id", "string"), ("player", "string"), ("pos", "string"),
+    ("g", "int"), ("gs", "int"), ("team_count", "int"), ("changed_team", "int"),
+    ("age", "double"), ("mp", "double"), ("pts", "double"), ("fg", "double"), ("fga", "double"),
+    ("fg_percent", "double"), ("x3p", "double"), ("x3pa", "double"), ("x3p_percent", "double"),
+    ("x2p", "double"), ("x2pa", "double"), ("x2p_percent", "double"), ("e_fg_percent", "double"),
+    ("ft", "double"), ("fta", "double"), ("ft_percent", "double"), ("orb", "double"), ("drb", "double"),
+    ("trb", "double"), ("ast", "double"), ("stl", "double"), ("blk", "double"), ("tov", "double"),
+]
+
 # Columns that identify one stint: a player's line for one team in one season.
 STINT_KEY = ["season", "player_id", "team"]
 
@@ -151,6 +163,9 @@ GOLD_TEAM = (
 
 SILVER_TEAM = GOLD_TEAM + [("ingest_date", "string")]
 
+# The team cast list of the gold job: every gold team column but the season.
+TEAM_CASTS = [(n, t) for n, t in GOLD_TEAM if n != "season"]
+
 # One row per team per game, after cleansing of the game log.
 GAME_SIDE = [
     ("game_id", "bigint"),

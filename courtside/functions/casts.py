@@ -33,6 +33,12 @@ def text_to_bool(c: str | Column) -> Column:
     return F.when(t == "TRUE", F.lit(True)).when(t == "FALSE", F.lit(False))
 
 
+def text_to_date(c: str | Column, fmt: str | None = None) -> Column:
+    """Trimmed text as a date (ISO by default, or ``fmt``); unparsable text gives NULL."""
+    t = F.trim(_col(c).cast("string"))
+    return F.try_to_date(t, F.lit(fmt)) if fmt else F.try_to_date(t)
+
+
 def clean_code(c: str | Column) -> Column:
     """A team code with surrounding spaces removed, upper-cased."""
     return F.upper(F.trim(_col(c)))
@@ -50,6 +56,8 @@ def typed(c: str, dtype: str) -> Column:
         expr = text_to_bool(c)
     elif dtype == "string":
         expr = F.col(c).cast("string")
+    elif dtype == "date":
+        expr = text_to_date(c)
     else:
         raise ValueError(f"unsupported type {dtype!r} for column {c!r}")
     return expr.alias(c)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.contracts import (
+    PLAYER_CASTS,
     SILVER_PLAYER,
     SILVER_TEAM,
     STINT_KEY,
+    TEAM_CASTS,
     TEAM_PER_GAME_MEASURES,
     TEAM_SUMMARY_MEASURES,
 )
@@ -48,6 +50,44 @@ def type_columns(df: DataFrame, contract: Sequence[tuple[str, str]], keep_extra:
     return df.select(*cols)
 
 
+def cast_in_place(df: DataFrame, contract: Sequence[tuple[str, str]]) -> DataFrame:
+    """Cast the listed columns where they stand; unlisted columns pass through unchanged.
+
+    The open form of a contract: column order is preserved and a missing
+    listed column fails. Text converts leniently, as in :func:`type_columns`.
+    """
+    wanted = dict(contract)
+    missing = [n for n in wanted if n not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    current = {f.name: _ALIASES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields}
+    cols = []
+    for name in df.columns:
+        dtype = wanted.get(name)
+        if dtype is None or current[name] == dtype:
+            cols.append(F.col(name))
+        elif current[name] == "string":
+            cols.append(typed(name, dtype))
+        else:
+            cols.append(F.col(name).try_cast(dtype).alias(name))
+    return df.select(*cols)
+
+
+def cast_player(df: DataFrame) -> DataFrame:
+    """The gold job's 30 player casts, applied in place."""
+    return cast_in_place(df, PLAYER_CASTS)
+
+
+def cast_team(df: DataFrame) -> DataFrame:
+    """The gold job's 45 team casts, applied in place."""
+    return cast_in_place(df, TEAM_CASTS)
+
+
+def enforce_schema(df: DataFrame, contract: Sequence[tuple[str, str]]) -> DataFrame:
+    """Raw text to declared types (dates included); bad values become NULL."""
+    return type_columns(df, contract, keep_extra=True)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys``: the one with the greatest ``order`` columns.
 
@@ -63,6 +103,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, the greatest in ``order`` (see :func:`latest_per_key`)."""
+    return latest_per_key(df, keys, order)
+
+
 def silver_players(raw: DataFrame, month: str | None = None) -> DataFrame:
     """Cleansed player stints as of ``month``.
 
@@ -85,6 +130,12 @@ def _newest_team_rows(df: DataFrame, month: str | None) -> DataFrame:
     return latest_per_key(df, ["season", "abbreviation"], ["ingest_date"])
 
 
+def merge_team_stats(summary: DataFrame, per_game: DataFrame) -> DataFrame:
+    """The wide team row: every summary row with the per-game columns of the same team season."""
+    extra = [c for c in per_game.columns if c not in summary.columns]
+    return summary.join(per_game.select("season", "abbreviation", *extra), ["season", "abbreviation"], "left")
+
+
 def silver_teams(summaries: DataFrame, per_game: DataFrame, month: str | None = None) -> DataFrame:
     """One wide, typed row per team and season as of ``month``.
 
@@ -177,6 +228,36 @@ def impute_missing(
     )
 
 
+def impute(
+    df: DataFrame,
+    constants: dict[str, object] | None = None,
+    means: Sequence[str] = (),
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Fill NULLs with constants, or with the mean of the column within ``by`` groups.
+
+    Group means come from one grouped aggregation (partial aggregation
+    map-side) joined back on ``by``; a group whose values are all NULL stays
+    NULL. Do not use it on percentages with zero attempts, which are NULL on
+    purpose.
+    """
+    out = df
+    if means and by:
+        stats = df.groupBy(*by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in means])
+        out = out.join(stats, list(by), "left").select(
+            *[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in means else F.col(c) for c in df.columns]
+        )
+    elif means:
+        # Without groups the means are one row of len(means) values.
+        row = df.agg(*[F.avg(c).alias(c) for c in means]).first()
+        out = out.select(
+            *[F.coalesce(F.col(c), F.lit(row[c])).alias(c) if c in means else F.col(c) for c in df.columns]
+        )
+    if constants:
+        out = out.na.fill(constants)
+    return out
+
+
 def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Rows with every ``required`` column present."""
     return df.na.drop(how="any", subset=list(required))

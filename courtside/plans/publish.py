@@ -159,6 +159,49 @@ def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str,
     return merged
 
 
+def bronze_to_silver_players(spark: SparkSession, bronze_root: str, silver_root: str, month: str) -> SilverResult:
+    """Publish the player silver snapshot of ``month`` from the landed CSV members.
+
+    Every load up to ``month`` is parsed from bronze (malformed lines are
+    quarantined, never guessed at), ids and season are typed, and the rows go
+    through the same cleansing and checks as :func:`publish_silver_players`.
+    """
+    from courtside.sources.archives import read_bronze_table
+
+    columns = [c for c, _ in SILVER_PLAYER if c != "ingest_date"]
+    rows, _quarantine = read_bronze_table(spark, bronze_root, "Player Totals.csv", columns, month, upto=True)
+    raw = rows.select(
+        F.trim("seas_id").try_cast("bigint").alias("seas_id"),
+        F.trim("season").try_cast("int").alias("season"),
+        *[F.col(c) for c in columns if c not in ("seas_id", "season")],
+        "ingest_date",
+    )
+    return publish_silver_players(raw, silver_root, month)
+
+
+def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: str, month: str) -> tuple[str, list[str]]:
+    """Publish the team silver snapshot of ``month`` from the landed team CSV members.
+
+    The exports carry fewer measures than the full contract; absent measures
+    are published as NULL and listed in the returned report.
+    """
+    from courtside.sources.archives import read_bronze_table
+
+    summary_cols = [c for c, _ in _TEAM_SUMMARY_INPUT if c != "ingest_date"] + ["lg"]
+    per_game_cols = [c for c, _ in _TEAM_PER_GAME_INPUT if c != "ingest_date"] + ["lg", "team"]
+    summaries, _ = read_bronze_table(spark, bronze_root, "Team Summaries.csv", summary_cols, month, upto=True)
+    per_game, _ = read_bronze_table(spark, bronze_root, "Team Stats Per Game.csv", per_game_cols, month, upto=True)
+    missing = []
+    for df_name, df in (("summaries", summaries), ("per_game", per_game)):
+        empty = [c for c in df.columns if c not in ("archive", "member", "line_number", "ingest_date")]
+        nulls = df.select(*[F.count_if(F.col(c).isNotNull()).alias(c) for c in empty]).first().asDict()
+        missing += [f"{df_name}.{c}" for c, n in nulls.items() if n == 0]
+    summaries = summaries.withColumn("season", F.trim("season").try_cast("int"))
+    per_game = per_game.withColumn("season", F.trim("season").try_cast("int"))
+    path = publish_silver_teams(summaries, per_game, silver_root, month)
+    return path, missing
+
+
 # ------------------------------------------------------ named queries ------
 
 
@@ -256,11 +299,37 @@ def scan_season_team_partition(
     return lake.scan_partition(spark, root, season=int(season), team=team)
 
 
+def silver_players_from_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land every archive in bronze, then publish player silver of the newest month from it."""
+    from courtside.sources import archives
+
+    files = read_raw(spark, raw_dir, "source_archives")
+    landed, _unreadable = archives.bronze_members(files)
+    work = new_work_folder(spark, "archive-chain")
+    archives.land_bronze(landed, f"{work}/bronze")
+    months = [r[0] for r in archives.read_bronze(spark, f"{work}/bronze").select("ingest_date").distinct().collect()]
+    result = bronze_to_silver_players(spark, f"{work}/bronze", f"{work}/silver", max(months))
+    return lake.read_silver_players(spark, f"{work}/silver", result.month)
+
+
 def latest_silver_file(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per silver dataset folder, the newest Parquet file, from the file listing table."""
     return lake.latest_files(read_raw(spark, raw_dir, "snapshot_files"))
 
 
+def query_gold(
+    spark: SparkSession, gold_player_root: str, gold_team_root: str, sql: str, args: dict | None = None
+) -> DataFrame:
+    """Run SQL over the published gold tables, visible as ``gold_players`` and ``gold_teams``.
+
+    Filters on ``season`` and ``team`` prune partition folders. ``args``
+    binds named parameters (``:name``) so values never need quoting.
+    """
+    lake.read_gold_players(spark, gold_player_root).createOrReplaceTempView("gold_players")
+    lake.read_gold_teams(spark, gold_team_root).createOrReplaceTempView("gold_teams")
+    return spark.sql(sql, args=args or {})
+
+
 def ad_hoc_gold_sql(
     spark: SparkSession,
     raw_dir: str,

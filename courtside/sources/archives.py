@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.codes import UNUSED_DATASETS
@@ -160,7 +160,9 @@ def split_csv_line(line: F.Column) -> F.Column:
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
-def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def parse_csv_members(
+    members: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Split landed CSV text into all-text rows; lines with a wrong field count are quarantined.
 
     ``members`` holds ``archive, member, content`` with ``content`` as text.
@@ -168,21 +170,27 @@ def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataF
     line is the header, and quoted fields lose their quotes. Each output row
     carries ``line_number`` (1 is the header) and one text column per name in
     ``columns``, looked up by its position in the member's own header.
+    Columns named in ``carry`` (such as ``ingest_date``) are copied from the
+    member to each of its rows.
 
     Each member's header is parsed once; the member is then exploded into
     lines, which are hashed over the cluster before the per-line parsing so a
     large member does not parse in a single task.
     """
     text = F.regexp_replace("content", "^\ufeff", "")
-    lines = members.select("archive", "member", F.split(text, r"\r?\n").alias("_lines"))
-    headed = lines.select("archive", "member", split_csv_line(F.col("_lines")[0]).alias("_header"), "_lines")
-    exploded = headed.select("archive", "member", "_header", F.posexplode("_lines").alias("_pos", "_line")).filter(
+    carry = list(carry)
+    lines = members.select("archive", "member", *carry, F.split(text, r"\r?\n").alias("_lines"))
+    headed = lines.select("archive", "member", *carry, split_csv_line(F.col("_lines")[0]).alias("_header"), "_lines")
+    exploded = headed.select(
+        "archive", "member", *carry, "_header", F.posexplode("_lines").alias("_pos", "_line")
+    ).filter(
         (F.col("_pos") > 0) & (F.col("_line") != "")
     )
     spread = exploded.repartition("archive", "member", "_pos")
     fields = spread.select(
         "archive",
         "member",
+        *carry,
         (F.col("_pos") + 1).cast("int").alias("line_number"),
         "_header",
         split_csv_line(F.col("_line")).alias("_fields"),
@@ -192,6 +200,7 @@ def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataF
     rows = fields.filter(ok).select(
         "archive",
         "member",
+        *carry,
         "line_number",
         *[F.when(position[c] > 0, F.element_at("_fields", position[c])).alias(c) for c in columns],
     )
@@ -203,3 +212,57 @@ def parse_csv_members(members: DataFrame, columns: Sequence[str]) -> tuple[DataF
         F.size("_header").alias("n_expected"),
     )
     return rows, quarantine
+
+
+def parse_json_members(members: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Split landed JSON-lines text into all-text rows, one per non-empty line.
+
+    Each line is read as a map from field name to text, so every value stays
+    text (numbers keep their written form); absent fields are NULL.
+    """
+    carry = list(carry)
+    lines = members.select(
+        "archive", "member", *carry, F.posexplode(F.split("content", r"\r?\n")).alias("_pos", "_line")
+    ).filter(F.trim("_line") != "")
+    parsed = lines.repartition("archive", "member", "_pos").select(
+        "archive",
+        "member",
+        *carry,
+        (F.col("_pos") + 1).cast("int").alias("line_number"),
+        F.from_json("_line", "map<string,string>").alias("_m"),
+    )
+    return parsed.select("archive", "member", *carry, "line_number", *[F.col("_m")[c].alias(c) for c in columns])
+
+
+def top_level_members(members: DataFrame) -> DataFrame:
+    """Per archive and base name, the member nearest the archive root (``csv/x.csv`` over ``csv/old/x.csv``)."""
+    depth = F.size(F.split("member", "/"))
+    w = Window.partitionBy("archive", "dataset").orderBy(depth.asc(), F.col("member").asc())
+    return members.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def read_bronze_table(
+    spark: SparkSession,
+    bronze_root: str,
+    dataset: str,
+    columns: Sequence[str],
+    month: str | None = None,
+    upto: bool = False,
+    fmt: str = "csv",
+) -> tuple[DataFrame, DataFrame | None]:
+    """A landed dataset as an all-text table with its ``ingest_date``.
+
+    ``month`` selects one load, or every load up to it with ``upto``; the
+    filter is on the partition column, so other months are never listed.
+    Only the top-level member of each base name is read. CSV returns the
+    quarantined lines as well; JSON lines returns ``None`` for them.
+    """
+    members = read_bronze(spark, bronze_root, dataset=dataset)
+    if month is not None:
+        members = members.filter((F.col("ingest_date") <= month) if upto else (F.col("ingest_date") == month))
+    members = top_level_members(members)
+    if fmt == "csv":
+        return parse_csv_members(members, columns, carry=["ingest_date"])
+    if fmt == "json":
+        return parse_json_members(members, columns, carry=["ingest_date"]), None
+    raise ValueError(f"unsupported bronze format {fmt!r}")
