@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.contracts import SILVER_PLAYER
+from courtside.contracts import SILVER_PLAYER, names
+
+# Columns of the raw player totals (the silver contract's names, as text).
+SILVER_PLAYER_RAW_COLUMNS = names(SILVER_PLAYER)
 from courtside.functions.codes import CURRENT_TEAMS, MARKERS
 from courtside.operators import audit, checks, cleanse, players, roster
 from courtside.plans.layers import silver_player_rows
@@ -236,6 +239,28 @@ def late_corrections_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audit.late_corrections(read_raw(spark, raw_dir, "player_totals"))
 
 
+def _late_corrections_sql() -> str:
+    cols = sorted(c for c in SILVER_PLAYER_RAW_COLUMNS if c != "ingest_date")
+    flags = ", ".join(
+        f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in cols
+    )
+    return f"""
+WITH v AS (SELECT DISTINCT * FROM player_totals),
+l AS (
+  SELECT seas_id, ingest_date, season, player_id, team, lag(ingest_date) OVER w AS prev_ingest_date,
+         list_filter([{flags}], lambda x: x IS NOT NULL) AS changed
+  FROM v WINDOW w AS (PARTITION BY seas_id ORDER BY ingest_date)
+)
+SELECT CAST(seas_id AS BIGINT) AS seas_id, ingest_date, CAST(season AS INTEGER) AS season, player_id, team,
+       prev_ingest_date, array_to_string(list_sort(changed), ',') AS changed_columns
+FROM l
+WHERE prev_ingest_date IS NOT NULL AND season < (SELECT max(season) FROM player_totals)
+"""
+
+
+LATE_CORRECTIONS_AUDIT_SQL = _late_corrections_sql()
+
+
 def approx_distinct_players_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated number of distinct players per season, from the raw rows."""
     return players.approx_distinct_players(read_raw(spark, raw_dir, "player_totals"))

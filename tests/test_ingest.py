@@ -90,3 +90,19 @@ def test_player_csv_rows_and_quarantine(spark, tiny):
             assert got[k][c] == v
     quarantined = {(r.archive, r.member, r.line_number) for r in ingest.player_csv_quarantine(spark, tiny).collect()}
     assert quarantined == bad
+
+
+def test_exclusion_on_a_built_archive(spark):
+    # A made-up archive: two wanted datasets and the six unused ones.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name in ["csv/players.csv", "csv/teams.csv", *[f"csv/{n}" for n in UNUSED_DATASETS]]:
+            zf.writestr(name, "a,b\n1,2\n")
+        zf.writestr("csv/", "")
+    files = spark.createDataFrame(
+        [("landing/ingest_month=2026-01/export.zip", bytearray(buf.getvalue())), ("landing/ingest_month=2026-01/cut.zip", bytearray(buf.getvalue()[:40]))],
+        "path string, content binary",
+    )
+    landed, unreadable = archives.bronze_members(files)
+    assert sorted(r.member for r in landed.collect()) == ["csv/players.csv", "csv/teams.csv"]
+    assert [r.archive for r in unreadable.collect()] == ["landing/ingest_month=2026-01/cut.zip"]
