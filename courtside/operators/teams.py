@@ -84,7 +84,7 @@ def team_standings(gold_team: DataFrame) -> DataFrame:
     )
 
 
-def points_trend(gold_team: DataFrame, n: int = 10) -> DataFrame:
+def team_scoring_trend(gold_team: DataFrame, n: int = 10) -> DataFrame:
     """Points per game of every team over the last ``n`` seasons present.
 
     The season list is at most ``n`` rows, so it is broadcast for the

@@ -30,7 +30,7 @@ def unpack_archive_members(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unreadable_archive_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Landed files that are not complete ZIP archives, with the reason."""
-    return archives.unreadable_archives(archives.unpack(_files(spark, raw_dir)))
+    return archives.unreadable_archives(archives.unpack_archives(_files(spark, raw_dir)))
 
 
 def archive_base_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:

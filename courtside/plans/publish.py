@@ -202,6 +202,15 @@ def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: s
     return path, missing
 
 
+def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str, dataset: str, month: str):
+    """Cleanse one month of a landed dataset (``playerdata`` or ``teamdata``) into silver."""
+    if dataset == "playerdata":
+        return bronze_to_silver_players(spark, bronze_root, silver_root, month)
+    if dataset == "teamdata":
+        return bronze_to_silver_teams(spark, bronze_root, silver_root, month)
+    raise ValueError(f"unknown dataset {dataset!r}")
+
+
 # ------------------------------------------------------ named queries ------
 
 

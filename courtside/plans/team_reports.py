@@ -13,7 +13,7 @@ TEAMS_WITH = gold_teams_sql_with()
 
 def team_points_trend_last_ten(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
     """Points per game of every team over the last ``n`` seasons present."""
-    return teams.points_trend(gold_team_rows(spark, raw_dir), n)
+    return teams.team_scoring_trend(gold_team_rows(spark, raw_dir), n)
 
 
 TEAM_POINTS_TREND_LAST_TEN_SQL = TEAMS_WITH + """

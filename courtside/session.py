@@ -20,6 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters (hundreds of terabytes): bigger scan splits
+# and shuffle targets keep task counts manageable, a high initial shuffle
+# partition count lets adaptive execution coalesce instead of spilling, and
+# skewed partitions are split above the given size.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+
 def build_session(app: str = "courtside", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app)

@@ -40,7 +40,7 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=cols)
 
 
-def unpack(files: DataFrame, spread: bool = True) -> DataFrame:
+def unpack_archives(files: DataFrame, spread: bool = True) -> DataFrame:
     """Every file member of every archive, plus one error row per unreadable file.
 
     An archive counts as readable only when all of its members read back with
@@ -57,7 +57,7 @@ def unpack(files: DataFrame, spread: bool = True) -> DataFrame:
 
 def archive_members(files: DataFrame) -> DataFrame:
     """Members of readable archives: ``archive, member, n_bytes, content``."""
-    return unpack(files).filter(F.col("error").isNull()).drop("error")
+    return unpack_archives(files).filter(F.col("error").isNull()).drop("error")
 
 
 def unreadable_archives(unpacked: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def bronze_members(files: DataFrame, names: Sequence[str] = UNUSED_DATASETS) ->
     Only ``.zip`` files are considered; the month comes from the path.
     """
     zips = files.filter(F.col("path").endswith(".zip")).withColumn("ingest_date", ingest_month("path"))
-    unpacked = unpack(zips)
+    unpacked = unpack_archives(zips)
     months = zips.select(F.col("path").alias("archive"), "ingest_date")
     good = exclude_datasets(unpacked.filter(F.col("error").isNull()), names)
     landed = good.join(months, "archive").select(
