@@ -25,22 +25,27 @@ def teammate_components(gold: DataFrame, checkpoint_every: int = 3, max_rounds:
     edges = gold.select("player_id", F.concat_ws("|", F.col("season").cast("string"), "team").alias("roster")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("player_id").distinct().withColumn("label", F.col("player_id"))
+    kept = None
     for round_no in range(1, max_rounds + 1):
-        roster_label = edges.join(labels, "player_id").groupBy("roster").agg(F.min("label").alias("rl"))
-        via_roster = edges.join(roster_label, "roster").groupBy("player_id").agg(F.min("rl").alias("nl"))
-        step = labels.join(via_roster, "player_id", "left").select(
-            "player_id", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
+        with_old = edges.join(labels, "player_id")
+        roster_label = with_old.groupBy("roster").agg(F.min("label").alias("rl"))
+        # A player belongs to each of its rosters, so the roster minimum never
+        # exceeds the player's own label: it is the new label directly.
+        step = (
+            with_old.join(roster_label, "roster")
+            .groupBy("player_id")
+            .agg(F.min("rl").alias("label"), F.min("label").alias("old"))
         )
         # Pointer jumping: follow the label to that player's own label.
         hop = step.select(F.col("player_id").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, "label", "left").select(
             "player_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist()
+        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist()
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        if kept is not None:
+            kept.unpersist()
+        kept = jumped
         labels = jumped.select("player_id", "label")
         if changed == 0:
             break
