@@ -98,6 +98,17 @@ def shooting_percentages(gold: DataFrame, by: Sequence[str] = ("player_id", "sea
     )
 
 
+def true_shooting(gold: DataFrame, by: Sequence[str] = ("player_id", "season")) -> DataFrame:
+    """True shooting percentage, points per shooting possession: pts / (2 * (fga + 0.44 * fta)).
+
+    Sums over ``by`` first; NULL when there were no shots.
+    """
+    s = gold.groupBy(*by).agg(F.sum("pts").alias("pts"), F.sum("fga").alias("fga"), F.sum("fta").alias("fta"))
+    return s.select(
+        *by, "pts", "fga", "fta", ratio("pts", F.lit(2.0) * (F.col("fga") + F.lit(0.44) * F.col("fta"))).alias("ts_pct")
+    )
+
+
 def _ranked(df: DataFrame, order: Sequence, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank``.
 

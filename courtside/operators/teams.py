@@ -92,3 +92,20 @@ def team_scoring_trend(gold_team: DataFrame, n: int = 10) -> DataFrame:
     """
     last = gold_team.select("season").distinct().orderBy(F.desc("season")).limit(n)
     return gold_team.join(F.broadcast(last), "season", "left_semi").select("abbreviation", "season", "pts_per_game")
+
+
+def league_pace_trend(gold_team: DataFrame) -> DataFrame:
+    """League pace and scoring per season: means of team values weighted by games played.
+
+    Pace was not kept in early seasons, so those seasons have a NULL pace.
+    """
+    def weighted(c: str):
+        ok = F.col(c).isNotNull() & F.col("g").isNotNull()
+        return ratio(F.sum(F.when(ok, F.col(c) * F.col("g"))), F.sum(F.when(ok, F.col("g"))))
+
+    return gold_team.groupBy("season").agg(
+        F.count(F.lit(1)).alias("teams"),
+        weighted("pace").alias("pace"),
+        weighted("pts_per_game").alias("pts_per_game"),
+        weighted("o_rtg").alias("o_rtg"),
+    )

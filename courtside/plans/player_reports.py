@@ -319,3 +319,14 @@ def teammate_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Connected networks of teammates, labelled by their smallest player id."""
     return network.teammate_components(gold_player_rows(spark, raw_dir))
 
+
+
+def true_shooting_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """True shooting percentage per player and season, stints merged."""
+    return players.true_shooting(gold_player_rows(spark, raw_dir))
+
+
+TRUE_SHOOTING_BY_SEASON_SQL = GOLD_WITH + f"""
+, s AS (SELECT player_id, season, sum(pts) AS pts, sum(fga) AS fga, sum(fta) AS fta FROM gold_players GROUP BY player_id, season)
+SELECT player_id, season, pts, fga, fta, {ratio_sql('pts', '2.0 * (fga + 0.44 * fta)')} AS ts_pct FROM s
+"""

@@ -85,3 +85,20 @@ SELECT season, abbreviation, w, l, win_pct,
        playoffs
 FROM s
 """
+
+
+def league_pace_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """League pace, scoring and offensive rating per season, weighted by games."""
+    return teams.league_pace_trend(gold_team_rows(spark, raw_dir))
+
+
+def _weighted_sql(c: str) -> str:
+    ok = f"{c} IS NOT NULL AND g IS NOT NULL"
+    return ratio_sql(f"sum(CASE WHEN {ok} THEN {c} * g END)", f"sum(CASE WHEN {ok} THEN g END)")
+
+
+LEAGUE_PACE_TREND_SQL = TEAMS_WITH + f"""
+SELECT season, count(*) AS teams, {_weighted_sql('pace')} AS pace, {_weighted_sql('pts_per_game')} AS pts_per_game,
+       {_weighted_sql('o_rtg')} AS o_rtg
+FROM gold_teams GROUP BY season
+"""
