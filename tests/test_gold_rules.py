@@ -148,3 +148,16 @@ def test_shooting_is_a_ratio_of_sums(spark):
         gold = gold.withColumn(c, F.lit(0.0))
     got = {r.player_id: r.fg_pct for r in shooting_percentages(gold).collect()}
     assert got == {"a": 0.2, "b": None}
+
+
+def test_scan_latest_file_reads_the_newest_parquet(spark, tmp_path):
+    old_dir, new_dir = str(tmp_path / "a"), str(tmp_path / "b")
+    spark.createDataFrame([(1,)], "v int").coalesce(1).write.parquet(old_dir)
+    spark.createDataFrame([(2,)], "v int").coalesce(1).write.parquet(new_dir)
+    for folder, stamp in ((old_dir, 1_700_000_000), (new_dir, 1_700_000_500)):
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (stamp, stamp))
+    note = tmp_path / "b" / "notes.txt"
+    note.write_text("made up note for the test, newer than every data file")
+    os.utime(note, (1_800_000_000, 1_800_000_000))
+    assert [r.v for r in lake.scan_latest_file(spark, str(tmp_path)).collect()] == [2]
