@@ -237,14 +237,22 @@ def silver_teams_from_bronze(spark: SparkSession, raw_dir: str, month: str | Non
     return lake.read_silver_teams(spark, root, month)
 
 
-def _newest_season(silver: DataFrame) -> int:
-    return int(silver.agg(F.max("season")).first()[0])
+def _newest_season(raw: DataFrame, month: str | None, keys: tuple[str, ...]) -> int:
+    """The newest season with any usable row up to ``month``: a max over the raw rows, no de-duplication."""
+    df = raw if month is None else raw.filter(F.col("ingest_date") <= F.lit(month))
+    for k in keys:
+        df = df.filter(F.col(k).isNotNull())
+    value = df.agg(F.max("season")).first()[0]
+    if value is None:
+        raise ValueError("no rows to publish")
+    return int(value)
 
 
 def gold_players_for_season(spark: SparkSession, raw_dir: str, season: int | None = None, month: str | None = None) -> DataFrame:
     """Publish one season of gold player rows (the newest by default) and read it back."""
-    silver = silver_players(read_raw(spark, raw_dir, "player_totals"), month)
-    season = season if season is not None else _newest_season(silver)
+    raw = read_raw(spark, raw_dir, "player_totals")
+    silver = silver_players(raw, month)
+    season = season if season is not None else _newest_season(raw, month, ("season", "player_id", "team"))
     root = new_work_folder(spark, "gold-players")
     publish_gold_players(silver, root, [season])
     return lake.read_gold_players(spark, root).filter(F.col("season") == season)
@@ -252,8 +260,9 @@ def gold_players_for_season(spark: SparkSession, raw_dir: str, season: int | Non
 
 def gold_teams_for_season(spark: SparkSession, raw_dir: str, season: int | None = None, month: str | None = None) -> DataFrame:
     """Publish one season of gold team rows (the newest by default) and read it back."""
-    teams = silver_teams(read_raw(spark, raw_dir, "team_summaries"), read_raw(spark, raw_dir, "team_per_game"), month)
-    season = season if season is not None else _newest_season(teams)
+    summaries = read_raw(spark, raw_dir, "team_summaries")
+    teams = silver_teams(summaries, read_raw(spark, raw_dir, "team_per_game"), month)
+    season = season if season is not None else _newest_season(summaries, month, ("season", "abbreviation"))
     root = new_work_folder(spark, "gold-teams")
     publish_gold_teams(teams, root, [season])
     return lake.read_gold_teams(spark, root).filter(F.col("season") == season)
