@@ -169,6 +169,24 @@ CLEAN_GAME_LOG_SQL = GAME_PAIR_MISMATCHES_SQL.replace(
 )
 
 
+def publish_game_log(spark: SparkSession, raw_dir: str, root: str) -> dict[str, str]:
+    """Write the current game log split in two: clean games, and problem games quarantined.
+
+    Both tables are partitioned by season; the quarantine keeps the problem
+    found for each game beside its sides.
+    """
+    from courtside.sources import lake
+
+    current = current_game_sides(spark, raw_dir)
+    problems = games.game_pair_problems(current)
+    clean = current.join(problems, "game_id", "left_anti")
+    quarantined = current.join(problems, "game_id", "inner")
+    paths = {"clean": f"{root}/clean", "quarantine": f"{root}/quarantine"}
+    lake.write_partitions(clean, paths["clean"], ["season"])
+    lake.write_partitions(quarantined, paths["quarantine"], ["season"])
+    return paths
+
+
 def approx_team_score_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of team points per season."""
     return games.score_quantiles(scored_game_sides(spark, raw_dir))

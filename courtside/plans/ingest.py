@@ -64,9 +64,33 @@ def player_csv_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return archives.parse_csv_members(csv, PLAYER_CSV_COLUMNS)[1]
 
 
+def land_archives(files: DataFrame, bronze_root: str) -> dict[str, str]:
+    """Land archive members in bronze and write the run's reports beside them.
+
+    Members go to ``ingest_date=/dataset=`` folders (only the landed months
+    are replaced). Unreadable archives and base-name collisions are written
+    to ``_reports/<month-range>/`` under the bronze root, a folder that
+    readers of the members skip.
+    """
+    landed, unreadable = archives.bronze_members(files)
+    landed = landed.persist()
+    try:
+        months = sorted(r[0] for r in landed.select("ingest_date").distinct().collect())
+        archives.land_bronze(landed, bronze_root)
+        tag = f"{months[0]}_{months[-1]}" if months else "empty"
+        reports = {
+            "unreadable": f"{bronze_root}/_reports/{tag}/unreadable",
+            "collisions": f"{bronze_root}/_reports/{tag}/collisions",
+        }
+        unreadable.coalesce(1).write.mode("overwrite").parquet(reports["unreadable"])
+        archives.base_name_collisions(landed).coalesce(1).write.mode("overwrite").parquet(reports["collisions"])
+    finally:
+        landed.unpersist()
+    return reports
+
+
 def land_archives_to_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land every month's archives in a fresh bronze folder and read the members back."""
-    landed, _unreadable = archives.bronze_members(_files(spark, raw_dir))
     root = new_work_folder(spark, "bronze")
-    archives.land_bronze(landed, root)
+    land_archives(_files(spark, raw_dir), root)
     return archives.read_bronze(spark, root)

@@ -58,14 +58,17 @@ def publish_silver_players(raw: DataFrame, silver_root: str, month: str | None =
     if month is None:
         raise ValueError("no player rows to publish")
     upto = raw.filter(F.col("ingest_date") <= F.lit(month))
-    quality = schema_check_report(upto, SILVER_PLAYER)
     silver = silver_players(upto).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_rows(silver, None, f"silver player rows up to {month}")
         path = lake.write_silver(silver, silver_root, "playerdata", month, ["season", "team"])
     finally:
         silver.unpersist()
-    return SilverResult(path, month, quality)
+    # The per-column counts of values that failed to cast sit beside the snapshot,
+    # in a folder readers of the dataset skip.
+    quality_path = f"{lake.silver_path(silver_root, '_quality', month)}/playerdata"
+    schema_check_report(upto, SILVER_PLAYER).coalesce(1).write.mode("overwrite").parquet(quality_path)
+    return SilverResult(path, month, raw.sparkSession.read.parquet(quality_path))
 
 
 def publish_silver_teams(summaries: DataFrame, per_game: DataFrame, silver_root: str, month: str | None = None) -> str:

@@ -123,3 +123,12 @@ def test_split_game_log_separates_problem_games(spark, odd):
     problems = games.game_pair_problems(cur)
     assert clean.count() + quarantined.count() == cur.count()
     assert clean.join(problems, "game_id").count() == 0
+
+
+def test_published_game_log_splits_clean_and_quarantine(spark, odd, tmp_path):
+    paths = game_reports.publish_game_log(spark, odd, str(tmp_path / "games"))
+    clean = spark.read.parquet(paths["clean"])
+    quarantine = spark.read.parquet(paths["quarantine"])
+    total = current_game_sides(spark, odd).count()
+    assert clean.count() + quarantine.count() == total
+    assert quarantine.select("problem").distinct().count() >= 2

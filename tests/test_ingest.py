@@ -106,3 +106,13 @@ def test_exclusion_on_a_built_archive(spark):
     landed, unreadable = archives.bronze_members(files)
     assert sorted(r.member for r in landed.collect()) == ["csv/players.csv", "csv/teams.csv"]
     assert [r.archive for r in unreadable.collect()] == ["landing/ingest_month=2026-01/cut.zip"]
+
+
+def test_landing_writes_its_reports(spark, tiny, tmp_path):
+    root = str(tmp_path / "bronze")
+    reports = ingest.land_archives(spark.read.parquet(f"{tiny}/source_archives.parquet"), root)
+    # Only .zip files are landed, so the truncated archive is the one unreadable file.
+    unreadable = [r.archive for r in spark.read.parquet(reports["unreadable"]).collect()]
+    assert len(unreadable) == 1 and unreadable[0].endswith(".zip")
+    assert spark.read.parquet(reports["collisions"]).count() > 0
+    assert archives.read_bronze(spark, root).filter("member LIKE '%README%'").count() > 0
