@@ -77,18 +77,41 @@ def ratings_from_games(sides: DataFrame) -> DataFrame:
 def streaks(sides: DataFrame) -> DataFrame:
     """Maximal runs of wins or losses per team and season (gaps and islands).
 
-    A run starts where the outcome differs from the previous game's; a running
-    count of starts numbers the runs. The grouping that follows reuses the
-    window's partitioning by ``(abbreviation, season)``, so it adds no shuffle.
+    A team-season's games are split by game date so that no single task has
+    to hold a whole team-season in order:
+
+    1. inside each ``(team, season, day)`` the day's games are numbered into
+       local runs (a run starts where the outcome changes);
+    2. one small row per team-season-day (first and last outcome, number of
+       local runs) is ordered per team-season - at most one row per calendar
+       day - to find where a day's first run continues the previous day's
+       last run, and to offset the local run numbers into season-wide ones;
+    3. the runs are aggregated by their season-wide number, which Spark
+       reduces map-side.
     """
-    w = Window.partitionBy("abbreviation", "season").orderBy(*SIDE_ORDER)
+    day = ["abbreviation", "season", "game_date"]
     outcome = F.when(_won(), "W").otherwise("L")
-    flagged = sides.select("abbreviation", "season", "game_date", "game_id", outcome.alias("outcome")).withColumn(
-        "_start", F.coalesce((F.lag("outcome").over(w) != F.col("outcome")).cast("int"), F.lit(1))
+    w_day = Window.partitionBy(*day).orderBy("game_id")
+    local = sides.select(*day, "game_id", outcome.alias("outcome")).withColumn(
+        "_start", F.coalesce((F.lag("outcome").over(w_day) != F.col("outcome")).cast("int"), F.lit(1))
+    ).withColumn("_local_no", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = local.groupBy(*day).agg(
+        F.min_by("outcome", "game_id").alias("_first"),
+        F.max_by("outcome", "game_id").alias("_last"),
+        F.max("_local_no").alias("_runs"),
+    )
+    w_season = Window.partitionBy("abbreviation", "season").orderBy("game_date")
+    merged = F.coalesce((F.lag("_last").over(w_season) == F.col("_first")).cast("int"), F.lit(0))
+    before = F.coalesce(
+        F.sum("_runs").over(w_season.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    numbered = flagged.withColumn(
-        "streak_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    offsets = days.withColumn("_merged", merged).select(
+        *day,
+        (before - F.sum("_merged").over(w_season.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias(
+            "_offset"
+        ),
     )
+    numbered = local.join(offsets, day).withColumn("streak_no", (F.col("_offset") + F.col("_local_no")).cast("int"))
     return numbered.groupBy("abbreviation", "season", "streak_no").agg(
         F.first("outcome").alias("outcome"),
         F.min("game_date").alias("start_date"),
@@ -145,15 +168,28 @@ def head_to_head(sides: DataFrame) -> DataFrame:
 
 
 def back_to_back(sides: DataFrame) -> DataFrame:
-    """Results in the second game of back-to-back days versus all other games."""
-    w = Window.partitionBy("abbreviation", "season").orderBy(*SIDE_ORDER)
+    """Results in the second game of back-to-back days versus all other games.
+
+    Only a day's first game can follow a game on the previous day (a later
+    game the same day follows one on the same day), so the work is one
+    aggregation per team-season-day and a lag over those day rows - at most
+    one per calendar day per team-season - never a window over every game.
+    """
+    day = ["abbreviation", "season", "game_date"]
+    per_day = sides.groupBy(*day).agg(
+        F.min_by(_won(), "game_id").alias("_first_won"),
+        F.count(F.lit(1)).alias("_games"),
+        F.count_if(_won()).alias("_wins"),
+    )
+    w = Window.partitionBy("abbreviation", "season").orderBy("game_date")
     b2b = F.coalesce(F.datediff("game_date", F.lag("game_date").over(w)) == 1, F.lit(False))
-    flagged = sides.select("season", "abbreviation", _won().alias("_won"), b2b.alias("_b2b"))
+    flagged = per_day.withColumn("_b2b", b2b)
+    first_win = F.col("_first_won").cast("int")
     agg = flagged.groupBy("season", "abbreviation").agg(
         F.count_if(F.col("_b2b")).alias("b2b_games"),
-        F.count_if(F.col("_b2b") & F.col("_won")).alias("b2b_wins"),
-        F.count_if(~F.col("_b2b")).alias("other_games"),
-        F.count_if(~F.col("_b2b") & F.col("_won")).alias("other_wins"),
+        F.sum(F.when(F.col("_b2b"), first_win).otherwise(0)).cast("bigint").alias("b2b_wins"),
+        F.sum(F.col("_games") - F.col("_b2b").cast("int")).cast("bigint").alias("other_games"),
+        F.sum(F.col("_wins") - F.when(F.col("_b2b"), first_win).otherwise(0)).cast("bigint").alias("other_wins"),
     )
     return agg.withColumn("b2b_win_pct", ratio("b2b_wins", "b2b_games")).withColumn(
         "other_win_pct", ratio("other_wins", "other_games")
