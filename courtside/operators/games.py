@@ -141,18 +141,52 @@ def home_away_splits(sides: DataFrame) -> DataFrame:
 
 
 def rolling_margin(sides: DataFrame, window: int = 10) -> DataFrame:
-    """Mean margin of each game and up to ``window - 1`` games before it, per team-season."""
-    w = Window.partitionBy("abbreviation", "season").orderBy(*SIDE_ORDER)
+    """Mean margin of each game and up to ``window - 1`` games before it, per team-season.
+
+    The rolling sum is the running total of margins minus the running total
+    ``window`` games earlier. Game numbers and running totals are built from
+    per-day offsets (one row per team-season-day, ordered per team-season),
+    and "``window`` games earlier" is an equi-join on ``(team, season,
+    game_no)``, whose keys are unique - so no task ever holds a whole
+    team-season. Margins are integers, so the sums are exact.
+    """
+    day = ["abbreviation", "season", "game_date"]
     margin = (F.col("pts") - F.col("opp_pts")).cast("int")
-    df = sides.select("abbreviation", "season", "game_id", "game_date", margin.alias("margin"))
-    return df.select(
+    w_day = Window.partitionBy(*day).orderBy("game_id")
+    base = sides.select(*day, "game_id", margin.alias("margin")).withColumn(
+        "_pos", F.row_number().over(w_day)
+    ).withColumn(
+        "_day_sum", F.sum(F.col("margin").cast("bigint")).over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    days = base.groupBy(*day).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("margin").cast("bigint")).alias("_total"))
+    earlier = Window.partitionBy("abbreviation", "season").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(
+        *day,
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_games_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_margin_before"),
+    )
+    numbered = base.join(offsets, day).select(
+        "abbreviation",
+        "season",
+        "game_id",
+        "game_date",
+        (F.col("_games_before") + F.col("_pos")).cast("int").alias("game_no"),
+        "margin",
+        (F.col("_margin_before") + F.col("_day_sum")).alias("_prefix"),
+    )
+    back = numbered.select(
+        "abbreviation", "season", (F.col("game_no") + window).alias("game_no"), F.col("_prefix").alias("_prefix_back")
+    )
+    rolled = numbered.join(back, ["abbreviation", "season", "game_no"], "left")
+    total = F.col("_prefix") - F.coalesce(F.col("_prefix_back"), F.lit(0))
+    return rolled.select(
         "abbreviation",
         "season",
         "game_id",
         "game_date",
-        F.row_number().over(w).cast("int").alias("game_no"),
+        "game_no",
         "margin",
-        F.avg("margin").over(w.rowsBetween(-(window - 1), Window.currentRow)).alias("rolling_margin"),
+        (total.cast("double") / F.least(F.col("game_no"), F.lit(window))).alias("rolling_margin"),
     )
 
 
