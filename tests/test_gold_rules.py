@@ -161,3 +161,27 @@ def test_scan_latest_file_reads_the_newest_parquet(spark, tmp_path):
     note.write_text("made up note for the test, newer than every data file")
     os.utime(note, (1_800_000_000, 1_800_000_000))
     assert [r.v for r in lake.scan_latest_file(spark, str(tmp_path)).collect()] == [2]
+
+
+def test_schema_check_blocks_missing_columns_and_reports_them(spark):
+    from courtside.contracts import SILVER_PLAYER
+    from courtside.operators.checks import assert_schema, schema_check_report
+    from tests.rows import player_row, raw_players
+
+    raw = raw_players(spark, [player_row(2025, "a", "BOS", g="12.0", pts="x1")]).drop("pf")
+    with pytest.raises(ValueError, match="pf"):
+        assert_schema(raw, SILVER_PLAYER)
+    report = {r.column_name: r for r in schema_check_report(raw, SILVER_PLAYER).collect()}
+    assert report["pf"].present is False
+    assert report["g"].n_uncastable == 0 and report["pts"].n_uncastable == 1
+    assert report["ast"].n_null == 1
+
+
+def test_silver_publish_writes_its_quality_report(spark, tiny, tmp_path):
+    from courtside.plans.publish import publish_silver_players
+    from courtside.sources.raw import read_raw
+
+    result = publish_silver_players(read_raw(spark, tiny, "player_totals"), str(tmp_path / "silver"))
+    quality = {r.column_name: r.n_rows for r in result.quality.collect()}
+    assert len(quality) == 36 and len(set(quality.values())) == 1
+    assert os.path.isdir(str(tmp_path / "silver" / f"ingest_date={result.month}" / "_quality" / "playerdata"))
