@@ -79,17 +79,24 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     )
 
 
-def start_game_upsert(spark: SparkSession, source_dir: str, current_table: str, checkpoint: str) -> StreamingQuery:
+def start_game_upsert(
+    spark: SparkSession, source_dir: str, current_table: str, checkpoint: str, files_per_batch: int = 1
+) -> StreamingQuery:
     """Keep the current game table up to date as game rows arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_game_batch(batch, current_table)
 
-    return _run(game_row_stream(spark, source_dir), handle, checkpoint)
+    return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
 
 def start_game_streaks(
-    spark: SparkSession, source_dir: str, current_table: str, result_table: str, checkpoint: str
+    spark: SparkSession,
+    source_dir: str,
+    current_table: str,
+    result_table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep every team-season's win and loss streaks current.
 
@@ -102,11 +109,16 @@ def start_game_streaks(
         touched = incoming.select("abbreviation", "season").distinct()
         replace_groups(_scored(read_current_games(spark, current_table)), touched, games.streaks, result_table, ["season"])
 
-    return _run(game_row_stream(spark, source_dir), handle, checkpoint)
+    return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
 
 def start_daily_points(
-    spark: SparkSession, source_dir: str, current_table: str, result_table: str, checkpoint: str
+    spark: SparkSession,
+    source_dir: str,
+    current_table: str,
+    result_table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep daily league totals (sides, games, points) current; late rows are never dropped."""
 
@@ -119,11 +131,16 @@ def start_daily_points(
         current = _scored(read_current_games(spark, current_table)).withColumn("game_month", month_of("game_date"))
         replace_groups(current, touched, compute, result_table, ["game_month"])
 
-    return _run(game_row_stream(spark, source_dir), handle, checkpoint)
+    return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
 
 def start_team_standings(
-    spark: SparkSession, source_dir: str, current_table: str, result_table: str, checkpoint: str
+    spark: SparkSession,
+    source_dir: str,
+    current_table: str,
+    result_table: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep season records of every team current; a re-sent row changes, never adds, a result."""
 
@@ -138,7 +155,7 @@ def start_team_standings(
             ["season"],
         )
 
-    return _run(game_row_stream(spark, source_dir), handle, checkpoint)
+    return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
 
 STREAK_COLUMNS = ["abbreviation", "season", "streak_no", "outcome", "start_date", "end_date", "length"]

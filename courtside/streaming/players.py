@@ -38,14 +38,16 @@ def merge_player_load(batch: DataFrame, silver_table: str) -> DataFrame:
     return merge_latest(incoming, silver_table, STINT_KEY, ["ingest_date", "seas_id"], ["season", "team"])
 
 
-def start_player_landing(spark: SparkSession, source_dir: str, silver_table: str, checkpoint: str) -> StreamingQuery:
+def start_player_landing(
+    spark: SparkSession, source_dir: str, silver_table: str, checkpoint: str, files_per_batch: int = 1
+) -> StreamingQuery:
     """Land player loads as they arrive, keeping the silver table current."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_player_load(batch, silver_table)
 
     return (
-        player_load_stream(spark, source_dir)
+        player_load_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
