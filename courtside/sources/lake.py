@@ -92,19 +92,21 @@ def scan_partition(spark: SparkSession, root: str, contract=GOLD_PLAYER, **value
 def snapshot_months(spark: SparkSession, root: str) -> list[str]:
     """The months present under a silver root, oldest first.
 
-    The folders are listed with the ``binaryFile`` source restricted to file
-    paths (file contents are never read).
+    Only the one folder level ``ingest_date=<YYYY-MM>`` is listed, through
+    the file system that holds the root; the snapshots' files are not.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select(F.regexp_extract("path", r"ingest_date=(\d{4}-\d{2})", 1).alias("m"))
-        .filter(F.col("m") != "")
-        .distinct()
-    )
-    return sorted(r["m"] for r in listing.collect())
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/ingest_date=*")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    months = []
+    for status in statuses:
+        name = status.getPath().getName()
+        value = name.split("=", 1)[1] if "=" in name else ""
+        if status.isDirectory() and len(value) == 7 and value[4] == "-":
+            months.append(value)
+    return sorted(months)
 
 
 def scan_snapshot(spark: SparkSession, root: str, dataset: str = "playerdata", month: str | None = None) -> DataFrame:
