@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm.decontaminate import find_contamination
 from courtside.llm.exact_duplicates import exact_duplicates
+from courtside.llm.id_sets import counted_ids
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.quality import fit_quality, held_out
 from courtside.llm.source_mix import mix_sources
@@ -29,18 +30,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with identical texts."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(counted_ids(exact_duplicates(docs).where("NOT kept").select("doc_id")), "doc_id", "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies (five-word shingles, similarity 0.8 or more)."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(counted_ids(near_duplicates(docs).where("NOT kept").select("doc_id")), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(counted_ids(found.select("doc_id")), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

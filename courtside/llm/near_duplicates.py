@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
+from courtside.llm.id_sets import counted_ids
 from courtside.llm.words import list_column, mix, shingle_sets, text_blocks, word_hashes
 from courtside.session import ensure_checkpoint_dir
 
@@ -136,7 +137,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
 
     pairs = _estimated(_candidates(nodes, similarity), nodes, similarity).checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = counted_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), f"id {id_type}, shingles array<long>")
     sets = sets.checkpoint()
     compared = _compared(pairs, sets, percent).checkpoint()
