@@ -34,16 +34,32 @@ LISTED = 8  # of these, the values that list every document; a pair at 0.8 misse
 SHORT_LIST = 24  # documents in a list that proposes all its pairs
 
 
+def _fingerprint(shingles: np.ndarray) -> int:
+    """Four bits of the smallest hash in each of 16 parts of a sorted set, in one number."""
+    parts, first = np.unique(shingles & 15, return_index=True)
+    return int(np.bitwise_or.reduce(((shingles[first] >> 4) & 15) << (4 * parts))) if len(parts) else 0
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """At least 6 of the 16 parts agree: true for one random pair in 250, false for one in 50,000 at similarity 0.8."""
+    other = F.col(a).bitwiseXOR(F.col(b))
+    for shift in (1, 2):
+        other = other.bitwiseOR(F.shiftrightunsigned(other, shift))
+    return F.bit_count(other.bitwiseAND(F.lit(0x1111111111111111))) <= 10
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, sketches = [], [], []
+        sizes, keys, marks, sketches = [], [], [], []
         for _, data, offsets in text_blocks(batch.column(1)):
             for s in shingle_sets(*word_hashes(data, offsets), width):
                 sizes.append(len(s))
                 u = s.view(np.uint64)
                 keys.append(np.array([mix(u).sum(dtype=np.uint64), mix(u ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)]).tobytes())
+                marks.append(_fingerprint(s))
                 sketches.append(s[:SKETCH])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_column(sketches)], ["id", "n", "set_key", "sketch"])
+        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(marks, pa.int64()), list_column(sketches)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "mark", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -54,21 +70,22 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _listed(nodes: DataFrame, values: Column, similarity: float) -> DataFrame:
-    """``(id, key)`` for each node and value, apart by set size.
+    """``(id, mark, key)`` for each node and value, apart by set size.
 
     Sets of similar documents differ in size by at most the similarity, so they
     lie in the same or in neighbouring size classes and share one of two keys.
     """
     size_class = F.floor(F.log(F.col("n")) / -log(similarity))
-    return nodes.select("id", size_class.alias("size"), F.explode(values).alias("value")).select(
-        "id", F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))).alias("key")
+    return nodes.select("id", "mark", size_class.alias("size"), F.explode(values).alias("value")).select(
+        "id", "mark", F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))).alias("key")
     )
 
 
 def _pairs_of_short_lists(listed: DataFrame) -> DataFrame:
     short = listed.where(F.col("documents") <= SHORT_LIST)
-    other = short.select("key", F.col("id").alias("b"))
-    return short.select("key", F.col("id").alias("a")).join(other, "key").where("a < b").select("a", "b").distinct()
+    other = short.select("key", F.col("id").alias("b"), F.col("mark").alias("mark_b"))
+    pairs = short.select("key", F.col("id").alias("a"), "mark").join(other, "key").where(F.col("a") < F.col("b"))
+    return pairs.where(_may_be_similar("mark", "mark_b")).select("a", "b").distinct()
 
 
 def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
@@ -133,8 +150,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     similarity = percent / 100
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    profiles = texts.mapInArrow(partial(_profiles, width=width), f"id {id_type}, n long, set_key binary, sketch array<long>").checkpoint()
-    nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
+    profiles = texts.mapInArrow(partial(_profiles, width=width), f"id {id_type}, n long, set_key binary, mark long, sketch array<long>").checkpoint()
+    nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("mark").alias("mark"), F.first("sketch").alias("sketch")).checkpoint()
 
     pairs = _estimated(_candidates(nodes, similarity), nodes, similarity).checkpoint()
     needed = counted_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
