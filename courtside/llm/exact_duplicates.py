@@ -49,24 +49,23 @@ def chunks(text: bytes) -> list[bytes]:
     return out + [text[start:]] if start < len(text) else out
 
 
-def _texts(column: pa.Array) -> Iterator[list[bytes]]:
+def _texts(column: pa.Array) -> Iterator[list[list[bytes]]]:
+    """Chunks of every text, in lists of about one block."""
     for _, data, offsets in text_blocks(column):
-        for lo, hi in zip(offsets[:-1], offsets[1:], strict=True):
-            yield chunks(data[lo:hi].tobytes())
+        yield [chunks(data[lo:hi].tobytes()) for lo, hi in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
 def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        recipes = [b"".join(sha256(c).digest() for c in text) for text in _texts(batch.column(1))]
+        recipes = [b"".join(sha256(c).digest() for c in text) for block in _texts(batch.column(1)) for text in block]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(recipes, pa.binary()), batch.column(2)], ["doc_id", "recipe", "text_sha256"])
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[bytes, bytes] = {}
-        for text in _texts(batch.column(0)):
-            rows |= {sha256(c).digest(): c for c in text}
-        yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.binary()), pa.array(rows.values(), pa.binary())], ["chunk_id", "chunk"])
+        for block in _texts(batch.column(0)):
+            rows = {sha256(c).digest(): c for text in block for c in text}
+            yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.binary()), pa.array(rows.values(), pa.binary())], ["chunk_id", "chunk"])
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
