@@ -49,8 +49,8 @@ def read_bronze_player_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Player totals CSV members parsed into all-text rows; malformed lines left out."""
     members = archives.archive_members(_files(spark, raw_dir))
     csv = members.filter(archives.base_name("member") == "Player Totals.csv").select(
-        "archive", "member", F.decode("content", "UTF-8").alias("content")
-    )
+        "archive", "member", archives.member_text().alias("content")
+    ).filter(F.col("content").isNotNull())
     rows, _quarantine = archives.parse_csv_members(csv, PLAYER_CSV_COLUMNS)
     return rows
 
@@ -59,8 +59,8 @@ def player_csv_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines of the player totals CSV members whose field count differs from the header."""
     members = archives.archive_members(_files(spark, raw_dir))
     csv = members.filter(archives.base_name("member") == "Player Totals.csv").select(
-        "archive", "member", F.decode("content", "UTF-8").alias("content")
-    )
+        "archive", "member", archives.member_text().alias("content")
+    ).filter(F.col("content").isNotNull())
     return archives.parse_csv_members(csv, PLAYER_CSV_COLUMNS)[1]
 
 
@@ -82,8 +82,8 @@ def land_archives(files: DataFrame, bronze_root: str) -> dict[str, str]:
             "unreadable": f"{bronze_root}/_reports/{tag}/unreadable",
             "collisions": f"{bronze_root}/_reports/{tag}/collisions",
         }
-        unreadable.coalesce(1).write.mode("overwrite").parquet(reports["unreadable"])
-        archives.base_name_collisions(landed).coalesce(1).write.mode("overwrite").parquet(reports["collisions"])
+        unreadable.repartition(1).write.mode("overwrite").parquet(reports["unreadable"])
+        archives.base_name_collisions(landed).repartition(1).write.mode("overwrite").parquet(reports["collisions"])
     finally:
         landed.unpersist()
     return reports

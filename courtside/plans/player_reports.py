@@ -47,15 +47,21 @@ FROM p ORDER BY x3p_pct DESC NULLS LAST, x3pa DESC, player_id LIMIT 10
 """
 
 
-def compare_top_scorers(spark: SparkSession, raw_dir: str, n: int = 3) -> DataFrame:
-    """Side-by-side season lines of the ``n`` leading scorers since 2016.
-
-    The players to compare are chosen from the data itself (the current
-    leaderboard), and passed to the comparison as a DataFrame of ids.
+def compare_top_scorers(
+    spark: SparkSession,
+    raw_dir: str,
+    n: int = 3,
+    ids: list[str] | None = None,
+    seasons: list[int] | None = None,
+    teams: list[str] | None = None,
+) -> DataFrame:
+    """Side-by-side season lines of chosen players, optionally of some seasons and teams.
+
+    Without ``ids`` the players are the ``n`` leading scorers since 2016.
     """
     gold = gold_player_rows(spark, raw_dir)
-    ids = players.top_scorers(gold, 2016, n).select("player_id")
-    return players.compare_players(gold, ids)
+    chosen = players.top_scorers(gold, 2016, n).select("player_id") if ids is None else ids
+    return players.compare_players(gold, chosen, seasons, teams)
 
 
 COMPARE_TOP_SCORERS_SQL = GOLD_WITH + f"""

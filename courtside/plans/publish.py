@@ -152,11 +152,9 @@ def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str,
     """
     ensure_checkpoint_dir(spark)
     incoming = silver_players(raw.filter(F.col("ingest_date") == F.lit(month)))
-    touched = incoming.select("season", "team").distinct()
     if lake.path_exists(spark, silver_table):
         existing = lake.read_table(spark, silver_table, SILVER_PLAYER)
-        # The semi-join on partition columns lets Spark prune untouched folders at run time.
-        combined = existing.join(touched, ["season", "team"], "left_semi").unionByName(incoming)
+        combined = lake.in_partitions(existing, incoming, ["season", "team"]).unionByName(incoming)
     else:
         combined = incoming
     merged = latest_per_key(combined, STINT_KEY, ["ingest_date", "seas_id"]).checkpoint()

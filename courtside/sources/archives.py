@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -34,7 +35,8 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         for info in zf.infolist()
                         if not info.is_dir()
                     ]
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError) as err:
+            # Corrupt data, encrypted members and unknown compression each raise their own kind of error.
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, KeyError, RuntimeError) as err:
                 rows = [(path, None, None, None, f"{type(err).__name__}: {err}")]
             if rows:
                 yield pd.DataFrame(rows, columns=cols)
@@ -82,24 +84,24 @@ def ingest_month(path: str | F.Column = "path") -> F.Column:
     return F.regexp_extract(c, r"ingest_month=(\d{4}-\d{2})", 1)
 
 
+def member_text() -> F.Column:
+    """The ``content`` of a member as text; NULL if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col("content").cast("string"))
+
+
 def bronze_members(files: DataFrame, names: Sequence[str] = UNUSED_DATASETS) -> tuple[DataFrame, DataFrame]:
     """Members to land (decoded text, unused datasets skipped) and the unreadable archives.
 
-    Only ``.zip`` files are considered; the month comes from the path.
+    Only ``.zip`` files are considered; the month comes from the path. A member
+    that is not UTF-8 text is reported among the unreadable; the others land.
     """
-    zips = files.filter(F.col("path").endswith(".zip")).withColumn("ingest_date", ingest_month("path"))
-    unpacked = unpack_archives(zips)
-    months = zips.select(F.col("path").alias("archive"), "ingest_date")
-    good = exclude_datasets(unpacked.filter(F.col("error").isNull()), names)
-    landed = good.join(months, "archive").select(
-        "ingest_date",
-        "archive",
-        "member",
-        "dataset",
-        F.decode("content", "UTF-8").alias("content"),
-        "n_bytes",
+    unpacked = unpack_archives(files.filter(F.col("path").endswith(".zip")))
+    good = exclude_datasets(unpacked.filter(F.col("error").isNull()), names).withColumn("text", member_text())
+    landed = good.filter(F.col("text").isNotNull()).select(
+        ingest_month("archive").alias("ingest_date"), "archive", "member", "dataset", F.col("text").alias("content"), "n_bytes"
     )
-    return landed, unreadable_archives(unpacked)
+    garbled = good.filter(F.col("text").isNull()).select("archive", F.concat("member", F.lit(": not UTF-8 text")).alias("error"))
+    return landed, unreadable_archives(unpacked).unionByName(garbled)
 
 
 def base_name_collisions(landed: DataFrame) -> DataFrame:
@@ -114,17 +116,20 @@ def base_name_collisions(landed: DataFrame) -> DataFrame:
 def land_bronze(landed: DataFrame, bronze_root: str) -> str:
     """Write members under ``ingest_date=<month>/dataset=<base name>`` folders.
 
-    Dynamic overwrite replaces the folders of the months being landed and
-    leaves every other month as it is; nested members sharing a base name
-    are kept apart by their full member path.
+    Each month being landed is replaced as a whole, so a dataset that left the
+    archive leaves bronze too; every other month stays as it is. Nested members
+    sharing a base name are kept apart by their full member path.
     """
-    (
-        landed.repartition("ingest_date", "dataset")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date", "dataset")
-        .parquet(bronze_root)
-    )
+    for (month,) in landed.select("ingest_date").distinct().collect():
+        (
+            landed.filter(F.col("ingest_date") == F.lit(month))
+            .drop("ingest_date")
+            .hint("rebalance", "dataset")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("dataset")
+            .parquet(f"{bronze_root}/ingest_date={month}")
+        )
     return bronze_root
 
 

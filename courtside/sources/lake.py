@@ -154,7 +154,22 @@ def scan_latest_file(spark: SparkSession, prefix: str, suffix: str = ".parquet")
     )
     if not listing:
         raise ValueError(f"no {suffix} file under {prefix}")
-    return spark.read.parquet(listing[0]["path"])
+    # With the base path, columns that only the folders name are kept.
+    return spark.read.option("basePath", prefix).parquet(listing[0]["path"])
+
+
+def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``touched`` names; other folders are not read.
+
+    The partition values (at most seasons times team codes, or months) are
+    passed as literals, since only those prune folders before the scan.
+    """
+    values = touched.select(*partition_cols).distinct().collect()
+    for i, name in enumerate(partition_cols):
+        known = sorted({r[i] for r in values if r[i] is not None})
+        match = F.col(name).isin(known)
+        table = table.filter(match | F.col(name).isNull() if any(r[i] is None for r in values) else match)
+    return table.join(touched.select(*partition_cols).distinct(), list(partition_cols), "left_semi")
 
 
 def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:

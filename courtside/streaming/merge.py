@@ -50,8 +50,7 @@ def merge_latest(
     existing = _read_existing(spark, table, incoming.schema)
     combined = incoming
     if existing is not None:
-        touched = incoming.select(*partition_cols).distinct()
-        combined = existing.select(*incoming.columns).join(touched, list(partition_cols), "left_semi").unionByName(incoming)
+        combined = lake.in_partitions(existing.select(*incoming.columns), incoming, partition_cols).unionByName(incoming)
     merged = latest_per_key(combined, keys, order).checkpoint()
     lake.write_partitions(merged, table, partition_cols)
     return merged
@@ -77,12 +76,7 @@ def replace_groups(
     existing = _read_existing(spark, table, fresh.schema)
     rows = fresh
     if existing is not None:
-        parts = touched.select(*partition_cols).distinct()
-        kept = (
-            existing.select(*fresh.columns)
-            .join(parts, list(partition_cols), "left_semi")
-            .join(touched, keys, "left_anti")
-        )
+        kept = lake.in_partitions(existing.select(*fresh.columns), touched, partition_cols).join(touched, keys, "left_anti")
         rows = kept.unionByName(fresh)
     rows = rows.checkpoint()
     lake.write_partitions(rows, table, partition_cols)

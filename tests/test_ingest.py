@@ -116,3 +116,47 @@ def test_landing_writes_its_reports(spark, tiny, tmp_path):
     assert len(unreadable) == 1 and unreadable[0].endswith(".zip")
     assert spark.read.parquet(reports["collisions"]).count() > 0
     assert archives.read_bronze(spark, root).filter("member LIKE '%README%'").count() > 0
+
+
+def _zip(members: dict[str, bytes]) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, data in members.items():
+            zf.writestr(name, data)
+    return out.getvalue()
+
+
+def _bad_archives() -> dict[str, bytes]:
+    """Deliberately damaged archives: a broken deflate stream, the encryption flag, an unknown compression."""
+    good = _zip({"a.csv": b"x,y\n" * 500})
+    start = 30 + len("a.csv")
+    corrupt = good[:start] + b"\xff" * 12 + good[start + 12 :]
+    central = good.index(b"PK\x01\x02")
+    encrypted, packed = bytearray(good), bytearray(good)
+    encrypted[6] |= 1
+    encrypted[central + 8] |= 1
+    packed[8], packed[central + 10] = 97, 97
+    return {"corrupt": corrupt, "encrypted": bytes(encrypted), "packed": bytes(packed)}
+
+
+def test_damaged_archives_are_reported_and_the_rest_lands(spark):
+    files = {**_bad_archives(), "good": _zip({"a.csv": "é".encode(), "b.csv": "é".encode("latin-1")})}
+    rows = [(f"/in/ingest_month=2026-01/{name}.zip", bytearray(data)) for name, data in files.items()]
+    landed, unreadable = archives.bronze_members(spark.createDataFrame(rows, "path string, content binary"))
+    assert [(r.ingest_date, r.dataset, r.content) for r in landed.collect()] == [("2026-01", "a.csv", "é")]
+    reported = {r.archive.rsplit("/", 1)[-1]: r.error for r in unreadable.collect()}
+    assert set(reported) == {"corrupt.zip", "encrypted.zip", "packed.zip", "good.zip"}
+    assert reported["good.zip"] == "b.csv: not UTF-8 text"
+
+
+def test_landing_a_month_again_replaces_exactly_that_month(spark, tmp_path):
+    def land(month, names):
+        rows = [(month, "z", f"csv/{n}", n, "text", 4) for n in names]
+        columns = "ingest_date string, archive string, member string, dataset string, content string, n_bytes bigint"
+        archives.land_bronze(spark.createDataFrame(rows, columns), str(tmp_path / "bronze"))
+
+    land("2026-01", ["a.csv", "b.csv"])
+    land("2026-02", ["a.csv", "b.csv"])
+    land("2026-02", ["a.csv"])
+    got = {(r.ingest_date, r.dataset) for r in archives.read_bronze(spark, str(tmp_path / "bronze")).collect()}
+    assert got == {("2026-01", "a.csv"), ("2026-01", "b.csv"), ("2026-02", "a.csv")}
