@@ -9,8 +9,9 @@ documents proposes all its pairs. A list with many (a passage that countless
 documents share, or a large group of edited copies) proposes only links to its
 most typical document, then to the nearest neighbour of that one (edited copies
 all lie around their original, so this step finds it), and its members are also listed under every other value
-of their sketches, where documents that share edits meet in short lists. So no
-group is ever expanded into all its pairs.
+of their sketches, where documents that share edits meet in short lists. What
+stays apart after that although nearly all of it stands in long lists is compared
+with the whole group, in blocks. So no group is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from courtside.session import ensure_checkpoint_dir
 SKETCH = 64  # retained hashes per document
 LISTED = 8  # of these, the values that list every document; a pair at 0.8 misses all with chance 0.2 ** 8
 SHORT_LIST = 24  # documents in a list that proposes all its pairs
+BLOCK_SHINGLES = 1_000_000  # shingles on each side of a block comparison (8 MB)
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -70,14 +72,15 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _listed(nodes: DataFrame, values: Column, similarity: float) -> DataFrame:
-    """``(id, mark, key)`` for each node and value, apart by set size.
+    """``(id, mark, side, key)`` for each node and value, apart by set size.
 
     Sets of similar documents differ in size by at most the similarity, so they
-    lie in the same or in neighbouring size classes and share one of two keys.
+    lie in the same or in neighbouring size classes and share one of two keys,
+    told apart by ``side``.
     """
     size_class = F.floor(F.log(F.col("n")) / -log(similarity))
     return nodes.select("id", "mark", size_class.alias("size"), F.explode(values).alias("value")).select(
-        "id", "mark", F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))).alias("key")
+        "id", "mark", F.posexplode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))).alias("side", "key")
     )
 
 
@@ -88,7 +91,17 @@ def _pairs_of_short_lists(listed: DataFrame) -> DataFrame:
     return pairs.where(_may_be_similar("mark", "mark_b")).select("a", "b").distinct()
 
 
-def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
+def _least_estimate(similarity: float) -> float:
+    """Five standard deviations of a sketch's estimate below the threshold."""
+    return similarity - 5 * sqrt(similarity * (1 - similarity) / SKETCH)
+
+
+def _candidates(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Proposed pairs ``(a, b, hub)``, and ``(hub, id)`` for documents that may have neighbours in long lists only.
+
+    Similar documents share most values. If none of the shared ones stands in a
+    short list, most values of both documents stand in long ones.
+    """
     def with_length(listed: DataFrame) -> DataFrame:
         return listed.join(listed.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1"), "key")
 
@@ -97,13 +110,20 @@ def _candidates(nodes: DataFrame, similarity: float) -> DataFrame:
     every = with_length(_listed(nodes.join(crowded, "id", "left_semi"), F.col("sketch"), similarity)).checkpoint()
     # A typical document shares most of its values with most others.
     typical = every.groupBy("id").agg(F.sum("documents").alias("shared"))
-    long_lists = every.where(F.col("documents") > SHORT_LIST).select("key", "id").join(typical, "id")
+    long = every.where(F.col("documents") > SHORT_LIST)
+    long_lists = long.select("key", "id").join(typical, "id")
     # Four of the most typical documents serve a group's lists in turn: a single one could lie off centre.
     rank = F.struct(F.floor(20 * F.log("shared")), F.xxhash64("id", F.pmod("key", F.lit(4))), "id")
     hubs = long_lists.groupBy("key").agg(F.max(rank).alias("hub")).select("key", F.col("hub.id").alias("hub"))
     spokes = long_lists.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"), "hub")
     short = _pairs_of_short_lists(first).union(_pairs_of_short_lists(every)).withColumn("hub", F.lit(None))
-    return short.union(spokes).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+    pairs = short.union(spokes).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+
+    retained = F.least(F.col("n"), F.lit(SKETCH))
+    common = long.groupBy("id", "side").count().join(nodes.select("id", "n"), "id")
+    common = common.where(F.col("count") >= _least_estimate(similarity) * retained).select("id").distinct()
+    members = long.select("key", "id").join(common, "id", "left_semi").join(hubs, "key").select("hub", "id").distinct()
+    return pairs, members
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -112,9 +132,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     joined = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    # Five standard deviations of the estimate below the threshold.
-    least = similarity - 5 * sqrt(similarity * (1 - similarity) / SKETCH)
-    return joined.where(shared >= least * F.size(union)).select("a", "b", "hub")
+    return joined.where(shared >= _least_estimate(similarity) * F.size(union)).select("a", "b", "hub")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,6 +155,53 @@ def _towards_centres(compared: DataFrame) -> DataFrame:
     return apart.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _links_of_blocks(apart: pa.Table, members: pa.Table, percent: int) -> pa.Table:
+    """Components that similar documents of the two blocks connect."""
+    sets = apart["shingles"].combine_chunks()
+    lengths = sets.value_lengths().to_numpy()
+    values, owners = sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), lengths)
+    order = np.argsort(values)
+    values, owners = values[order], owners[order]
+    components, links = apart["component_id"].to_pylist(), set()
+    for component, shingles in zip(members["component_id"].to_pylist(), members["shingles"], strict=True):
+        other = shingles.values.to_numpy()
+        first = np.searchsorted(values, other)
+        hits = np.searchsorted(values, other, "right") - first
+        at = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+        shared = np.bincount(owners[at], minlength=len(sets))
+        similar = np.flatnonzero(100 * shared >= percent * (lengths + len(other) - shared))
+        links.update((components[i], component) for i in similar if components[i] != component)
+    kind = apart.schema.field("component_id").type
+    return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+
+
+def _links_of_left_out(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components that share a hub but were not connected yet.
+
+    A missing link has an end outside the hub's component. Only such documents
+    are compared with all members, on full sets and in blocks of bounded size.
+    """
+    of = lambda name: components.toDF(name, f"{name}_component")
+    placed = members.join(of("hub"), "hub", "left").join(of("id"), "id", "left").select(
+        F.coalesce("hub_component", "hub").alias("group"), "id", F.coalesce("id_component", "id").alias("component_id")
+    ).distinct()
+    placed = placed.join(sets.select("id", F.size("shingles").alias("n")), "id").withColumn("apart", F.col("group") != F.col("component_id")).checkpoint()
+    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    sizes = placed.groupBy("group").agg(blocks(F.sum("n")).alias("blocks"), blocks(F.sum(F.when(F.col("apart"), F.col("n")))).alias("apart_blocks"))
+    placed = placed.join(sizes.where("apart_blocks > 0"), "group")
+
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    apart = placed.where("apart").select("group", block("apart_blocks").alias("i"), every("blocks").alias("j"), "id", "component_id")
+    others = placed.select("group", every("apart_blocks").alias("i"), block("blocks").alias("j"), "id", "component_id")
+    # New column names: Spark takes the two sides for one table otherwise.
+    columns = ["group", "i", "j", "component_id", "shingles"]
+    apart, others = (side.join(sets, "id").select(columns).toDF(*columns).groupBy("group", "i", "j") for side in (apart, others))
+    kind = members.schema["id"].dataType.simpleString()
+    compare = lambda left, right: _links_of_blocks(left, right, percent)
+    return apart.cogroup(others).applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -153,16 +218,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     profiles = texts.mapInArrow(partial(_profiles, width=width), f"id {id_type}, n long, set_key binary, mark long, sketch array<long>").checkpoint()
     nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("mark").alias("mark"), F.first("sketch").alias("sketch")).checkpoint()
 
-    pairs = _estimated(_candidates(nodes, similarity), nodes, similarity).checkpoint()
-    needed = counted_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    pairs, members = _candidates(nodes, similarity)
+    pairs, members = _estimated(pairs, nodes, similarity).checkpoint(), members.checkpoint()
+    needed = counted_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")))
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), f"id {id_type}, shingles array<long>")
     sets = sets.checkpoint()
     compared = _compared(pairs, sets, percent).checkpoint()
     further = _compared(_towards_centres(compared), sets, percent)
     links = compared.where("linked").select("a", "b").union(further.where("linked").select("a", "b"))
 
-    groups = nodes.select("set_key", "id").join(connected_components(links), "id", "left")
-    groups = groups.select("set_key", F.coalesce("component_id", "id").alias("component_id"))
+    components = connected_components(links)
+    joined = connected_components(_links_of_left_out(members, components, sets, percent)).toDF("component_id", "joined_id")
+    groups = nodes.select("set_key", "id").join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    groups = groups.join(joined, "component_id", "left").select("set_key", F.coalesce("joined_id", "component_id").alias("component_id"))
     component = F.coalesce("component_id", "id")
     return profiles.join(groups, "set_key", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept")

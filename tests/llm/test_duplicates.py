@@ -6,7 +6,7 @@ import random
 from itertools import combinations
 
 from courtside.llm.exact_duplicates import chunks, exact_duplicates
-from courtside.llm.near_duplicates import near_duplicates
+from courtside.llm.near_duplicates import _links_of_left_out, near_duplicates
 
 
 def _docs():
@@ -46,6 +46,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_documents_left_out_of_a_group_are_compared_with_all_members(spark):
+    sets = {1: range(0, 100), 2: range(8, 108), 3: range(16, 116), 4: range(500, 600)}
+    sets = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<long>")
+    members = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 4)], "hub long, id long")
+    components = spark.createDataFrame([(1, 1), (2, 1)], "id long, component_id long")
+    found = {frozenset(r) for r in _links_of_left_out(members, components, sets, 85).collect()}
+    assert found == {frozenset((1, 3))}  # 3 is close to 2, which is in the component of 1, but not to 1
+
+
 def test_exact_duplicates_keep_the_largest_id(spark):
     docs = _docs() + [(1000 + i, t) for i, t in _docs()[::3]]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, recipe string")
