@@ -16,7 +16,7 @@ with the whole group, in blocks. So no group is ever expanded into all its pairs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import log, sqrt
 
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
 from courtside.llm.id_sets import counted_ids
+from courtside.llm.scratch import scratch_tables
 from courtside.llm.words import list_column, mix, shingle_sets, text_blocks, word_hashes
-from courtside.session import ensure_checkpoint_dir
 
 SKETCH = 64  # retained hashes per document
 LISTED = 8  # of these, the values that list every document; a pair at 0.8 misses all with chance 0.2 ** 8
@@ -96,7 +96,7 @@ def _least_estimate(similarity: float) -> float:
     return similarity - 5 * sqrt(similarity * (1 - similarity) / SKETCH)
 
 
-def _candidates(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+def _candidates(nodes: DataFrame, similarity: float, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Proposed pairs ``(a, b, hub)``, and ``(hub, id)`` for documents that may have neighbours in long lists only.
 
     Similar documents share most values. If none of the shared ones stands in a
@@ -107,7 +107,7 @@ def _candidates(nodes: DataFrame, similarity: float) -> tuple[DataFrame, DataFra
 
     first = with_length(_listed(nodes, F.slice("sketch", 1, LISTED), similarity))
     crowded = first.where(F.col("documents") > SHORT_LIST).select("id").distinct()
-    every = with_length(_listed(nodes.join(crowded, "id", "left_semi"), F.col("sketch"), similarity)).checkpoint()
+    every = keep(with_length(_listed(nodes.join(crowded, "id", "left_semi"), F.col("sketch"), similarity)), "lists")
     # A typical document shares most of its values with most others.
     typical = every.groupBy("id").agg(F.sum("documents").alias("shared"))
     long = every.where(F.col("documents") > SHORT_LIST)
@@ -211,19 +211,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     (the row is that document). Null, empty and blank texts have no shingles
     and stay alone. A text of fewer than ``width`` words is one shingle.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    with scratch_tables(docs.sparkSession) as keep:
+        return _grouped(docs.select("doc_id", "text"), width, percent, keep).checkpoint()
+
+
+def _grouped(texts: DataFrame, width: int, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     similarity = percent / 100
-    texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    profiles = texts.mapInArrow(partial(_profiles, width=width), f"id {id_type}, n long, set_key binary, mark long, sketch array<long>").checkpoint()
-    nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("mark").alias("mark"), F.first("sketch").alias("sketch")).checkpoint()
+    profiles = keep(texts.mapInArrow(partial(_profiles, width=width), f"id {id_type}, n long, set_key binary, mark long, sketch array<long>"), "profiles")
+    nodes = profiles.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("mark").alias("mark"), F.first("sketch").alias("sketch"))
+    nodes = keep(nodes, "nodes")
 
-    pairs, members = _candidates(nodes, similarity)
-    pairs, members = _estimated(pairs, nodes, similarity).checkpoint(), members.checkpoint()
+    with scratch_tables(texts.sparkSession) as keep_lists:
+        pairs, members = _candidates(nodes, similarity, keep_lists)
+        pairs, members = keep(_estimated(pairs, nodes, similarity), "pairs"), keep(members, "members")
     needed = counted_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(members.select("id")))
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), f"id {id_type}, shingles array<long>")
-    sets = sets.checkpoint()
-    compared = _compared(pairs, sets, percent).checkpoint()
+    sets = keep(sets, "sets")
+    compared = keep(_compared(pairs, sets, percent), "compared")
     further = _compared(_towards_centres(compared), sets, percent)
     links = compared.where("linked").select("a", "b").union(further.where("linked").select("a", "b"))
 
