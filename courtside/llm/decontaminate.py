@@ -2,8 +2,9 @@
 
 A seed covers a few words in a row, but its mask ignores some of them, so a
 changed word spoils only the seeds that look at it. Seeds of documents and of
-benchmark items meet in an equi-join; around every hit the whole item is then
-compared with the document word by word.
+benchmark items meet in an equi-join; every hit is then extended in both
+directions for as long as the item and the document mostly agree, also past
+words that only one of them has.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 #: Which words of a window count; each mask ignores others.
 MASKS = ("11101011", "11011101", "10110111")
 SPAN = 8
-#: Share of an item's words that a document must repeat in place.
+#: Share of an item's words that a document must repeat, and of the words that agree within a passage.
 SIMILARITY = 0.8
+#: A passage with so many words of an item counts even if the rest of the item is missing.
+LEAST_PASSAGE = 13
+#: So many words in a row may be added or missing inside a passage.
+MOST_SHIFT = 2
 #: Up to this many benchmark seeds are broadcast (about 50 MB); beyond it both sides are shuffled.
 MOST_BROADCAST_SEEDS = 1_000_000
 
@@ -38,12 +43,32 @@ def _seeds(texts: DataFrame) -> DataFrame:
     return windows.select(*texts.columns, "at", F.explode(F.array(*masked)).alias("seed"))
 
 
+def _agreeing() -> Column:
+    """Places in the item whose word stands in the document where a hit puts it.
+
+    Two neighbouring words may also stand up to ``MOST_SHIFT`` words earlier or later.
+    """
+
+    def agrees(i: Column, shift: int) -> Column:
+        return F.coalesce(F.get("words", F.col("first") + i + shift) == F.get("item_words", i), F.lit(False))
+
+    def found(i: Column) -> Column:
+        here = agrees(i, 0)
+        for shift in (s * way for s in range(1, MOST_SHIFT + 1) for way in (1, -1)):
+            here = here | agrees(i, shift) & (agrees(i - 1, shift) | agrees(i + 1, shift))
+        return here
+
+    return F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), found)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, item, similarity)`` for each document that repeats a benchmark item.
+    """``(doc_id, item, similarity)`` for each document that repeats a benchmark item or a passage of one.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. ``similarity`` is the share of the
-    item's words that stand in the document in the same order and distance.
+    item's words that stand close together in the document, in passages of
+    which about that share agrees. A pair is reported from the given share on,
+    or with a passage of ``LEAST_PASSAGE`` agreeing words, whatever its share.
     Case and punctuation do not count. Items of fewer than ``SPAN`` words are
     too short to tell a copy from chance and are not searched for; null and
     empty texts match nothing. Repeated rows give one result.
@@ -54,12 +79,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
         items = F.broadcast(items)
 
     hits = _seeds(docs.select("doc_id", _words("text").alias("words"))).join(items, "seed")
-    first = F.col("at") - F.col("item_at")
-    in_place = lambda word, i: F.when(first + i >= 0, F.get("words", F.greatest(first + i, F.lit(0))) == word)
-    agreeing = F.size(F.filter("item_words", lambda word, i: F.coalesce(in_place(word, i), F.lit(False))))
-    found = hits.select("doc_id", "item", (agreeing / F.size("item_words")).alias("similarity"))
-    # Filtered after the aggregation: earlier, the comparison would become part of the join and stop its generated loop.
-    return found.groupBy("doc_id", "item").agg(F.max("similarity").alias("similarity")).where(F.col("similarity") >= similarity)
+    hits = hits.withColumn("first", F.col("at") - F.col("item_at"))
+    hits = hits.select("doc_id", "item", "item_at", "first", F.size("item_words").alias("size"), _agreeing().alias("places"))
+    # A word belongs to the passage if enough of the words between it and the hit agree.
+    hit = F.array_position("places", F.col("item_at"))
+    near = F.filter("places", lambda place, i: F.abs(i + 1 - hit) + 1 >= similarity * (F.abs(place - F.col("item_at")) + 1))
+    passage = F.when(F.size("places") >= similarity * F.col("size"), F.col("places")).otherwise(near)
+    # Passages up to an item's length apart share one of two overlapping stretches of the document.
+    stretch = lambda shift: F.floor((F.col("first") + shift) / (2 * F.col("size")))
+    stretches = F.explode(F.array(2 * stretch(F.lit(0)), 2 * stretch(F.col("size")) + 1))
+    joined = hits.select("doc_id", "item", "size", passage.alias("passage"), stretches.alias("stretch")).groupBy("doc_id", "item", "size", "stretch").agg(
+        F.max(F.size("passage")).alias("longest"), F.size(F.array_distinct(F.flatten(F.collect_set("passage")))).alias("covered")
+    )
+    found = joined.select("doc_id", "item", "longest", (F.col("covered") / F.col("size")).alias("similarity"))
+    found = found.where((F.col("similarity") >= similarity) | (F.col("longest") >= LEAST_PASSAGE))
+    return found.groupBy("doc_id", "item").agg(F.max("similarity").alias("similarity"))
 
 
 def contaminated_documents(spark: SparkSession, raw_dir: str) -> DataFrame:

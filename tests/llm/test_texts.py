@@ -60,6 +60,23 @@ def test_contamination_tolerates_substitutions(spark):
     assert got == {0: "7", 1: "7"}
 
 
+def test_contamination_finds_parts_and_shifted_copies(spark):
+    item = [f"word{i}" for i in range(59)]
+    short = [f"term{i}" for i in range(20)]
+    docs = {
+        "part": item[19:], "start missing": item[40:], "word added": [*item[:30], "new", *item[30:]], "word dropped": item[:30] + item[31:],
+        "short, word added": [*short[:10], "new", *short[10:]], "sentence added": [*short[:9], *["new"] * 8, *short[9:]],
+        "too little": item[:12], "far apart": [*short[:9], *["new"] * 99, *short[9:]],
+    }
+    rows = [(name, " ".join(words)) for name, words in docs.items()]
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id int, text string")
+    got = {(r.doc_id, r.item): round(r.similarity, 2) for r in find_contamination(spark.createDataFrame(rows, "doc_id string, text string"), bench).collect()}
+    assert got == {
+        ("part", "1"): 0.68, ("start missing", "1"): 0.32, ("word added", "1"): 1, ("word dropped", "1"): 0.98,
+        ("short, word added", "2"): 1, ("sentence added", "2"): 1,
+    }
+
+
 def test_pages_lose_what_surrounds_the_article():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'><p>We, use, cookies</p></div>"
