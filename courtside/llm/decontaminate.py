@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Which words of a window count; each mask ignores others.
-MASKS = ("11101011", "11011101", "10110111")
+#: Items of fewer words than this are only found whole and unchanged.
 SPAN = 8
+#: Which words of a window count, and the least and greatest number of words of the items that need the mask.
+#: Wherever a fifth of an item's words is changed, one of its masks fits between the changes.
+MASKS = (
+    *(("1" * n, n, n) for n in range(1, SPAN)),
+    *((mask, SPAN, None) for mask in ("11101011", "11011101", "10110111", "11111")),
+    ("1111001", 10, 10),
+)
 #: Share of an item's words that a document must repeat, and of the words that agree within a passage.
 SIMILARITY = 0.8
 #: A passage with so many words of an item counts even if the rest of the item is missing.
@@ -31,16 +37,26 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """One row for every window of ``SPAN`` words and mask: its place ``at`` and its hash ``seed``.
+def _needed(size: Column, least: int, greatest: int | None) -> Column:
+    return size >= least if greatest is None else size.between(least, greatest)
 
-    The windows are exploded first and hashed then, all in one generated loop;
-    it holds the word array by reference and copies it for no window.
+
+def _seeds(texts: DataFrame, masks: dict[int, Column]) -> DataFrame:
+    """One row for every word and mask that fits there: its place ``at`` and its hash ``seed``.
+
+    ``masks`` has the numbers of the masks and which texts each is for. The
+    windows are exploded first and hashed then, all in one generated loop; it
+    holds the word array by reference and copies it for no window.
     """
-    word = lambda k: F.get("words", F.col("at") + k)
-    masked = [F.xxhash64(*(word(k) for k, used in enumerate(mask) if used == "1"), F.lit(n)) for n, mask in enumerate(MASKS)]
-    windows = texts.select("*", F.posexplode("words").alias("at", "word")).where(F.col("at") <= F.size("words") - SPAN)
-    return windows.select(*texts.columns, "at", F.explode(F.array(*masked)).alias("seed"))
+
+    def seed(n: int, texts_for: Column) -> Column:
+        mask = MASKS[n][0]
+        words = (F.get("words", F.col("at") + k) for k, used in enumerate(mask) if used == "1")
+        return F.when(texts_for & (F.col("at") + len(mask) <= F.size("words")), F.xxhash64(*words, F.lit(n)))
+
+    windows = texts.select("*", F.posexplode("words").alias("at", "word"))
+    hashed = windows.select(*texts.columns, "at", F.explode(F.array(*(seed(n, texts_for) for n, texts_for in masks.items()))).alias("seed"))
+    return hashed.where(F.col("seed").isNotNull())
 
 
 def _agreeing() -> Column:
@@ -69,16 +85,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     item's words that stand close together in the document, in passages of
     which about that share agrees. A pair is reported from the given share on,
     or with a passage of ``LEAST_PASSAGE`` agreeing words, whatever its share.
-    Case and punctuation do not count. Items of fewer than ``SPAN`` words are
-    too short to tell a copy from chance and are not searched for; null and
-    empty texts match nothing. Repeated rows give one result.
+    Case and punctuation do not count. Items of fewer than ``SPAN`` words must
+    stand in the document as they are; null and empty texts match nothing.
+    Repeated rows give one result.
     """
-    items = _seeds(benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("words")))
+    texts = benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("words"))
+    needed = {n: _needed(F.size("words"), *sizes) for n, (_, *sizes) in enumerate(MASKS)}
+    used = texts.agg(*(F.coalesce(F.bool_or(texts_for), F.lit(False)) for texts_for in needed.values())).first()
+    needed = {n: texts_for for n, texts_for in needed.items() if used[n]} or {0: F.lit(False)}
+    items = _seeds(texts, needed)
     items = items.select("item", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed")
     if items.count() <= MOST_BROADCAST_SEEDS:
         items = F.broadcast(items)
 
-    hits = _seeds(docs.select("doc_id", _words("text").alias("words"))).join(items, "seed")
+    hits = _seeds(docs.select("doc_id", _words("text").alias("words")), dict.fromkeys(needed, F.lit(True))).join(items, "seed")
     hits = hits.withColumn("first", F.col("at") - F.col("item_at"))
     hits = hits.select("doc_id", "item", "item_at", "first", F.size("item_words").alias("size"), _agreeing().alias("places"))
     # A word belongs to the passage if enough of the words between it and the hit agree.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm.chat_format import format_chats
-from courtside.llm.decontaminate import find_contamination
+from courtside.llm.decontaminate import MASKS, find_contamination
 from courtside.llm.html_text import main_text
 from courtside.llm.personal_data import find_personal_data
 from courtside.llm.quality import quality_scores
@@ -77,6 +78,24 @@ def test_contamination_finds_parts_and_shifted_copies(spark):
     }
 
 
+def test_some_mask_fits_between_any_allowed_changes():
+    for size in range(8, 25):
+        masks = [mask for mask, least, greatest in MASKS if least <= size <= (greatest or size)]
+        seeds = [sum(1 << at + k for k, used in enumerate(mask) if used == "1") for mask in masks for at in range(size - len(mask) + 1)]
+        for places in combinations(range(size), size // 5):
+            changed = sum(1 << place for place in places)
+            assert any(not seed & changed for seed in seeds), (size, places)
+
+
+def test_contamination_finds_short_items(spark):
+    eight = "one two three four five six seven eight"
+    docs = [(0, "x " + eight.replace("one", "1") + " y"), (1, eight.replace("eight", "8")), (2, "Is it so? 今日は晴れです。"), (3, "it is so, 今日は"), (4, "so is it")]
+    bench = spark.createDataFrame([(1, eight), (2, "is it so"), (3, "今日は晴れです"), (4, "")], "item_id int, text string")
+    docs = spark.createDataFrame(docs, "doc_id int, text string")
+    assert sorted((r.doc_id, r.item) for r in find_contamination(docs, bench).collect()) == [(0, "1"), (1, "1"), (2, "2"), (2, "3")]
+    assert find_contamination(docs, bench.where("item_id = 4")).count() == 0
+
+
 def test_pages_lose_what_surrounds_the_article():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'><p>We, use, cookies</p></div>"
