@@ -2,9 +2,10 @@
 
 Every paragraph-like block earns points for its length and commas and passes
 them to its ancestors, half as much with each level. A container's points are
-discounted by the share of its text inside links. The best container is kept,
-with siblings that score well or read like prose; navigation, adverts, forms,
-notices and reader comments are left out by element and by class name.
+discounted by the share of its text inside links. The best container shows where
+the article is; all of the article, main element or page around it is kept.
+Navigation, adverts, forms, notices and reader comments are left out by element
+and by class name, and so are groups of links beside the best container.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that can group links; a single linked heading, paragraph or list item is text.
+GROUPS = frozenset("div dl ol section table ul".split())
 #: Roles and words of class and id names that mark what surrounds an article.
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 SKIPPED_NAMES = frozenset(
@@ -154,26 +157,43 @@ def _blocks(top: list[Element]) -> list[str]:
     return out
 
 
+def _value(e: Element) -> float:
+    return e.points * (1 - e.linked / max(e.chars, 1))
+
+
+def _article(best: Element) -> Element:
+    """All that belongs together around the best container."""
+    above = [best]
+    while above[-1].parent is not None:
+        above.append(above[-1].parent)
+    top = next((e for e in reversed(above) if e.name in ("article", "main")), above[-1])
+
+    def belongs(e: Element | str) -> bool:
+        if isinstance(e, str) or e.skipped or e is top:
+            return False
+        return _value(e) >= max(10, _value(best) / 5) or e.name in ("p", "h1", "h2") and 0 <= e.linked < e.chars / 4
+
+    while top.parent is not None and any(map(belongs, top.parent.children)):
+        top = top.parent
+
+    todo = [top] if top is not best else []
+    while todo:
+        for e in todo.pop().children:
+            if isinstance(e, Element) and not e.skipped and e is not best:
+                e.skipped = e.name in GROUPS and e.linked > e.chars / 2 and e not in above
+                if not e.skipped:
+                    todo.append(e)
+    return top
+
+
 def main_text(html: str) -> str:
     """The article of a page, one block per line; empty if there is none."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
     _score(tree.root)
-    value = lambda e: e.points * (1 - e.linked / max(e.chars, 1))
     containers = [e for e, over in _walk(tree.root) if over and e.points > 0]
-    if not containers:
-        return "\n".join(_blocks([tree.root]))
-    best = max(containers, key=value)
-    if best.parent is None:
-        return "\n".join(_blocks([best]))
-    kept = []
-    for e in best.parent.children:
-        if isinstance(e, Element) and not e.skipped:
-            density = e.linked / max(e.chars, 1)
-            if e is best or value(e) >= max(10, value(best) / 5) or e.name in ("p", "h1", "h2") and e.chars and density < 0.25:
-                kept.append(e)
-    return "\n".join(_blocks(kept))
+    return "\n".join(_blocks([_article(max(containers, key=_value)) if containers else tree.root]))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -107,6 +107,17 @@ def test_pages_lose_what_surrounds_the_article():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_pages_keep_every_part_of_the_article():
+    long, short = "a, b, c, " + "word " * 80, "word " * 60
+    parts = [f"<section>{f'<p>{long}</p>' * 10}</section>", f"<section><h3>End</h3><p>{short}</p></section>", "<h3>List</h3><ul><li>one<li><a href=/>two</a><li>three</ul>", "<table><tr><td>cell</table>", "<blockquote>quote</blockquote>"]
+    links = "<ul><li><a href=/>Other page</a><li><a href=/>Another</a></ul>"
+    want = [" ".join(long.split())] * 10 + ["End", short.strip(), "List", "one", "two", "three", "cell", "quote"]
+    for start, end in (("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div>", "</div>"), ("", "")):
+        assert main_text(f"<body>{start}{''.join(parts)}{links}{end}<footer>f</footer>").split("\n") == want
+    two = f"<article><p>{long}</article><article><h3>Second</h3><p>{long}</article>"
+    assert main_text(f"<h1>Title</h1>{two}").split("\n") == ["Title", want[0], "Second", want[0]]
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://example.net/fr/", "https://example.com/de/a#b", "http://x.org/fr/", "http://notexample.com/de/", "http://net", "no scheme", None]
     rules = spark.createDataFrame(DEFAULT_RULES, "action string, host string, path string")
