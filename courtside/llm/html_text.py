@@ -5,12 +5,14 @@ them to its ancestors, half as much with each level. A container's points are
 discounted by the share of its text inside links. The best container shows where
 the article is; all of the article, main element or page around it is kept.
 Navigation, adverts, forms, notices and reader comments are left out by element
-and by class name, and so are groups of links beside the best container.
+and by class name, and so are groups of links beside the best container. A class
+name does not count where it marks the article itself or much of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +37,9 @@ SKIPPED_NAMES = frozenset(
     "header footer masthead sidebar widget related recommended share sharing social subscribe newsletter signup login search pagination pager "
     "cookie cookies consent gdpr notice alert popup modal overlay comment comments disqus respond replies".split()
 )
+#: Share of the page's unlinked text from which a class or id name is no mark of surroundings:
+#: if all its words are SKIPPED_NAMES ("comments"), and if only some are ("has-sidebar").
+MOST_SKIPPED = {True: 0.8, False: 0.2}
 _NAME = re.compile(r"[A-Za-z]+")
 _CLOSES = {  # an opening element ends these open ones
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -44,11 +49,12 @@ _CLOSES = {  # an opening element ends these open ones
 class Element:
     """An element with its children (elements and pieces of text) in page order."""
 
-    __slots__ = ("chars", "children", "linked", "name", "parent", "points", "skipped")
+    __slots__ = ("chars", "children", "linked", "marks", "name", "parent", "points", "skipped")
 
     def __init__(self, name: str, parent: Element | None, skipped: bool) -> None:
         self.name, self.parent, self.skipped = name, parent, skipped
         self.children: list[Element | str] = []
+        self.marks: dict[str, bool] = {}
         self.points = self.chars = self.linked = 0.0
 
 
@@ -56,6 +62,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("", None, False)
+        self.marked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -63,6 +70,8 @@ class _Tree(HTMLParser):
         if tag in _CLOSES:
             self._close(_CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
         child = Element(tag, self.at, _is_skipped(tag, attrs))
+        child.marks = _marks(tag, attrs)
+        self.marked = self.marked or bool(child.marks)
         self.at.children.append(child)
         if tag not in VOID:
             self.at = child
@@ -94,11 +103,20 @@ def _is_skipped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
         if name == "hidden" or name == "role" and value in SKIPPED_ROLES or name == "aria-hidden" and value == "true":
             return True
-        if name in ("class", "id") and value and tag not in ("html", "body", "article", "main") and SKIPPED_NAMES.intersection(w.lower() for w in _NAME.findall(value)):
-            return True
     return False
 
 
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> dict[str, bool]:
+    """Class and id names with words that mark surroundings, and whether all their words do."""
+    marks = {}
+    if tag not in ("html", "body", "article", "main"):
+        for name in (n for attr, value in attrs if attr in ("class", "id") and value for n in value.lower().split()):
+            words = _NAME.findall(name)
+            if not SKIPPED_NAMES.isdisjoint(words):
+                marks[name] = SKIPPED_NAMES.issuperset(words)
+    return marks
+
+
 def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
     """Kept elements with False before and True after their children; deep trees need no recursion."""
     stack = [(root, False)]
@@ -110,14 +128,49 @@ def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
             stack += [(c, False) for c in reversed(e.children) if isinstance(c, Element) and not c.skipped]
 
 
+def _measure(e: Element) -> tuple[str, list[Element]]:
+    """Count the element's text after that of its children; returns its own text and the kept children."""
+    own = "".join(c for c in e.children if isinstance(c, str))
+    inner = [c for c in e.children if isinstance(c, Element) and not c.skipped]
+    e.chars = len(own.strip()) + sum(c.chars for c in inner)
+    e.linked = e.chars if e.name == "a" else sum(c.linked for c in inner)
+    return own, inner
+
+
+def _skip_marked(root: Element) -> None:
+    """Skip what class and id names mark as surroundings, but not the article or much of the page."""
+    kept, marked = [], []
+    for e, over in _walk(root):
+        if over:
+            _measure(e)
+            if e.name in ("article", "main"):
+                kept.append(e)
+            if e.marks:
+                marked.append(e)
+    unlinked = lambda e: e.chars - e.linked
+    articles = [e for e in kept if e.name == "article"]
+    around = set()
+    for e in [e for e in kept if e.name == "main"] + ([max(articles, key=unlinked)] if articles else []):
+        while e is not None and e not in around:
+            around.add(e)
+            e = e.parent
+
+    # Blocks of the same name count together, nested ones once.
+    text, within = Counter(), Counter()
+    for e, over in _walk(root):
+        for name in e.marks:
+            if not over and not within[name]:
+                text[name] += unlinked(e)
+            within[name] += -1 if over else 1
+    for e in marked:
+        e.skipped = e not in around and any(text[name] <= MOST_SKIPPED[whole] * unlinked(root) for name, whole in e.marks.items())
+
+
 def _score(root: Element) -> None:
     for e, over in _walk(root):
         if not over:
             continue
-        own = "".join(c for c in e.children if isinstance(c, str))
-        inner = [c for c in e.children if isinstance(c, Element) and not c.skipped]
-        e.chars = len(own.strip()) + sum(c.chars for c in inner)
-        e.linked = e.chars if e.name == "a" else sum(c.linked for c in inner)
+        own, inner = _measure(e)
         inline = [c for c in inner if c.name not in BLOCKS]
         prose = own.strip() or any(c.chars for c in inline)
         if e.name in BLOCKS and prose:
@@ -191,6 +244,8 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    if tree.marked:
+        _skip_marked(tree.root)
     _score(tree.root)
     containers = [e for e, over in _walk(tree.root) if over and e.points > 0]
     return "\n".join(_blocks([_article(max(containers, key=_value)) if containers else tree.root]))

@@ -118,6 +118,15 @@ def test_pages_keep_every_part_of_the_article():
     assert main_text(f"<h1>Title</h1>{two}").split("\n") == ["Title", want[0], "Second", want[0]]
 
 
+def test_class_names_do_not_hide_the_article():
+    parts = [f"Part {i}, " + "word " * 50 + "end" for i in range(9)]
+    text = "".join(f"<p>{p}</p>" for p in parts)
+    around = "<div class='site-footer'><p>Imprint, contact</p></div><div id=comments><p>Nice, " + "very " * 99 + "nice</p></div>"
+    blocks = "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts)
+    for page in (f"<div class='content has-sidebar'>{text}</div>", f"<div class='page no-comments'>{text}{around}</div>", blocks, f"<div class=modal><article>{text}</article></div>"):
+        assert main_text(f"<body>{page}{around}").split("\n") == parts
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://example.net/fr/", "https://example.com/de/a#b", "http://x.org/fr/", "http://notexample.com/de/", "http://net", "no scheme", None]
     rules = spark.createDataFrame(DEFAULT_RULES, "action string, host string, path string")
