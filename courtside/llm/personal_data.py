@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have formats of
 their own. They are the seeds of a bootstrap: the words before them become
 lexical patterns, a pattern's score for a kind is the confidence of the
-instances it introduces, and an instance's score is that of its patterns. After
-a few rounds over this graph, numbers that no format covers count as personal
-data where only reliable patterns introduce them.
+instances it introduces, and an instance's score is that of its patterns. A
+number that scores well is known from then on, wherever it stands, and teaches
+further patterns, until nothing new is found. Numbers that no format covers
+count as personal data where only reliable patterns introduce them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _NUMBER = r"(?<![A-Za-z0-9+])[A-Z]{0,3}+[0-9](?:[-./\x20]?[0-9]){6,}+"
 #: A character that every match holds; texts without it are not searched.
 _NEEDED = {"email": "@", "phone": "+"}
 
+#: So often scores pass between patterns and instances before well-scored numbers become known.
 ROUNDS = 3
 #: A pattern counts once it has introduced so many known instances.
 LEAST_SUPPORT = 5
@@ -76,24 +78,48 @@ def _known(text: Column, kind: str) -> Column:
     return F.filter(_matches(text, FORMATS[kind], kind), lambda s: _valid(kind, s["value"]))
 
 
+def _learn_patterns(places: DataFrame) -> DataFrame:
+    """``(pattern, kind, score)`` of all patterns with enough support, from ``(kind, value, patterns)`` of every match."""
+    # One row per value and context, however often it occurs.
+    contexts = places.groupBy("kind", "value", "patterns").agg(F.count("*").cast("double").alias("n")).checkpoint()
+    edges = contexts.withColumn("pattern", F.explode("patterns"))
+    totals = edges.groupBy("pattern").agg(F.sum("n").alias("all"))
+    seeds = edges.where("kind <> 'number'").groupBy("pattern", "kind").agg(F.sum("n").alias("weight"))
+    numbers = edges.where("kind = 'number'").drop("kind")
+    known = contexts.where("kind IN ('phone', 'card')").groupBy("value").agg(F.min("kind").alias("kind"))
+    known = known.join(contexts.where("kind = 'number'"), "value", "left_semi").checkpoint()
+    n_known = known.count()
+    while True:
+        taught = numbers.join(known, "value").groupBy("pattern", "kind").agg(F.sum("n").alias("weight"))
+        sure = seeds.unionByName(taught).groupBy("pattern", "kind").agg(F.sum("weight").alias("weight"))
+        support = sure.groupBy("pattern").agg(F.sum("weight").alias("known")).where(F.col("known") >= LEAST_SUPPORT)
+        support = support.join(totals, "pattern").select("pattern", "all").checkpoint()
+        sure = sure.join(support, "pattern").checkpoint()
+        unsure = numbers.join(support, "pattern").join(known, "value", "left_anti").checkpoint()
+        learned = sure
+        for _ in range(ROUNDS):
+            patterns = learned.groupBy("pattern", "all", "kind").agg((F.sum("weight") / F.col("all")).alias("score")).checkpoint()
+            # An instance is as reliable as the weakest pattern that introduces it.
+            scores = unsure.join(patterns.drop("all"), "pattern").groupBy("value", "patterns", "kind").agg(F.min("score").alias("score"))
+            gained = unsure.join(scores, ["value", "patterns"]).groupBy("pattern", "all", "kind").agg(F.sum(F.col("n") * F.col("score")).alias("weight"))
+            learned = sure.unionByName(gained)
+        new = scores.where(F.col("score") >= CONFIDENCE).groupBy("value").agg(F.max_by("kind", "score").alias("kind"))
+        known, before = known.unionByName(new).checkpoint(), n_known
+        n_known = known.count()
+        if n_known == before:
+            return patterns.select("pattern", "kind", "score")
+
+
 def _by_context(found: DataFrame) -> DataFrame:
     """``(doc_id, start)`` of the numbers that reliable patterns introduce."""
-    spans = found.select("doc_id", F.explode(F.concat("known", "numbers")).alias("s")).select("doc_id", "s.start", "s.kind", "s.before")
+    spans = found.select("doc_id", F.explode(F.concat("known", "numbers")).alias("s")).select("doc_id", "s.start", "s.kind", "s.value", "s.before")
     words = F.filter(F.split(F.lower("before"), r"[^\p{L}]+"), lambda w: w != "")
     phrases = F.array_compact(F.array(*(F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " ")) for n in (1, 2))))
-    edges = spans.select("doc_id", "start", "kind", F.explode(phrases).alias("pattern"))
-    # Patterns that introduce too few known instances never score: leave them out from the start.
-    support = edges.groupBy("pattern").agg(F.count("*").alias("all"), F.count_if(F.col("kind") != "number").alias("known")).where(F.col("known") >= LEAST_SUPPORT)
-    edges = edges.join(support.select("pattern", "all"), "pattern").checkpoint()
-    unseen = edges.where("kind = 'number'").select("doc_id", "start", "pattern")
-    seeds = edges.where("kind <> 'number'").groupBy("pattern", "all", "kind").agg(F.count("*").cast("double").alias("weight"))
-    learned, scores = seeds, None
-    for _ in range(ROUNDS):
-        patterns = learned.groupBy("pattern", "all", "kind").agg((F.sum("weight") / F.col("all")).alias("score"))
-        # An instance is as reliable as the weakest pattern that introduces it.
-        scores = unseen.join(patterns, "pattern").groupBy("doc_id", "start", "kind").agg(F.min("score").alias("score")).checkpoint()
-        gained = edges.where("kind = 'number'").drop("kind").join(scores, ["doc_id", "start"]).groupBy("pattern", "all", "kind").agg(F.sum("score").alias("weight"))
-        learned = seeds.unionByName(gained)
+    value = F.when(F.col("kind").isin("email", "ip"), F.lower("value")).otherwise(F.regexp_replace("value", "[^A-Z0-9]", ""))
+    places = spans.select("doc_id", "start", "kind", value.alias("value"), phrases.alias("patterns"))
+    learned = _learn_patterns(places.drop("doc_id", "start"))
+    numbers = places.where("kind = 'number'").select("doc_id", "start", F.explode("patterns").alias("pattern"))
+    scores = numbers.join(learned, "pattern").groupBy("doc_id", "start", "kind").agg(F.min("score").alias("score"))
     return scores.where(F.col("score") >= CONFIDENCE).select("doc_id", "start").distinct()
 
 

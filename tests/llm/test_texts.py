@@ -44,6 +44,14 @@ def test_personal_data_positions_and_context(spark):
     assert got[102] == [("number", 17, 29)] and got[104] == [("card", 0, 19)]
 
 
+def test_known_numbers_teach_new_patterns(spark):
+    # Made-up numbers: "ring" never introduces a formatted one, only numbers that "telephone" introduces elsewhere.
+    texts = [f"telephone +1 555 010 {1000 + i}" for i in range(20)] + [f"telephone 555 020 {1000 + i}" for i in range(8)]
+    texts += [f"ring 555-020-{1000 + i}" for i in range(8)] + ["ring 555 030 4000", "order 555 030 4001", "order 555 020 1000"]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).where("size(spans) = 0").collect()
+    assert sorted(r.doc_id for r in got) == [37, 38]
+
+
 def test_secrets_need_the_right_checksum(spark):
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"  # made up
     good = f"ghp_{body}{base62_crc32(body)}"
