@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.contracts import GAME_SIDE, names, struct_type
 from courtside.operators import games
-from courtside.streaming.merge import merge_latest, month_of, read_current, replace_groups
+from courtside.streaming.merge import drop_placeholders, merge_latest, month_of, read_current, replace_groups
 
 # Schema of arriving game rows (the raw game log).
 GAME_ROW_SCHEMA = T.StructType(
@@ -55,15 +55,14 @@ def game_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 
 def upsert_game_batch(batch: DataFrame, current_table: str) -> DataFrame:
-    """Merge one batch of raw game rows into the current game table; returns the batch's sides."""
+    """Merge one batch of raw game rows into the current game table; returns the batch's sides and the versions they meet."""
     incoming = games.current_sides(batch).withColumn("game_month", month_of("game_date"))
-    merge_latest(incoming, current_table, games.SIDE_KEY, ["loaded_at"], ["season", "game_month"])
-    return incoming
+    return merge_latest(incoming, current_table, games.SIDE_KEY, ["loaded_at"], ["season", "game_month"])
 
 
 def read_current_games(spark: SparkSession, current_table: str) -> DataFrame:
     """The current game table with the game-side columns."""
-    return read_current(spark, current_table, _CURRENT_SCHEMA, names(GAME_SIDE))
+    return read_current(spark, current_table, _CURRENT_SCHEMA, names(GAME_SIDE), ["season", "game_month"])
 
 
 def _scored(current: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def start_game_streaks(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = upsert_game_batch(batch, current_table)
-        touched = incoming.select("abbreviation", "season").distinct()
+        changed = upsert_game_batch(batch, current_table)
+        touched = changed.select("abbreviation", "season").distinct()
         replace_groups(_scored(read_current_games(spark, current_table)), touched, games.streaks, result_table, ["season"])
 
     return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
@@ -126,8 +125,8 @@ def start_daily_points(
         return games.daily_points(sides).withColumn("game_month", month_of("game_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = upsert_game_batch(batch, current_table)
-        touched = incoming.select("game_date").distinct().withColumn("game_month", month_of("game_date"))
+        changed = upsert_game_batch(batch, current_table)
+        touched = changed.select("game_date").distinct().withColumn("game_month", month_of("game_date"))
         current = _scored(read_current_games(spark, current_table)).withColumn("game_month", month_of("game_date"))
         replace_groups(current, touched, compute, result_table, ["game_month"])
 
@@ -145,8 +144,8 @@ def start_team_standings(
     """Keep season records of every team current; a re-sent row changes, never adds, a result."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = upsert_game_batch(batch, current_table)
-        touched = incoming.select("season", "abbreviation").distinct()
+        changed = upsert_game_batch(batch, current_table)
+        touched = changed.select("season", "abbreviation").distinct()
         replace_groups(
             _scored(read_current_games(spark, current_table)),
             touched,
@@ -165,4 +164,5 @@ STANDINGS_COLUMNS = ["season", "abbreviation", "wins", "losses", "win_pct"]
 
 def read_result(spark: SparkSession, result_table: str, columns: list[str]) -> DataFrame:
     """A derived result table read back with its own column order."""
-    return spark.read.option("basePath", result_table).parquet(result_table).select(*columns)
+    rows = spark.read.option("basePath", result_table).parquet(result_table)
+    return drop_placeholders(rows, ["season", "game_month"]).select(*columns)

@@ -9,8 +9,10 @@ table when repeated:
 * :func:`replace_groups` - recompute a derived result for the groups a
   batch touched and replace exactly those groups.
 
-Both rewrite only the partitions the batch touches (dynamic overwrite). The
-rows to write are checkpointed to the session's work folder first, so the
+Both rewrite only the partitions the batch touches (dynamic overwrite), also
+those that a row leaves. Overwriting keeps a partition for which there are no
+rows, so one that lost its last row gets a row of nulls, which is never read
+back. The rows to write are checkpointed to the session's work folder first, so the
 write never reads files it is replacing.
 """
 
@@ -32,6 +34,17 @@ def _read_existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).option("basePath", table).parquet(table)
 
 
+def drop_placeholders(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``rows`` without those that only keep the place of an emptied partition."""
+    return rows.dropna("all", subset=[c for c in rows.columns if c not in partition_cols])
+
+
+def _with_placeholders(rows: DataFrame, replaced: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``rows`` and a row of nulls for each partition of ``replaced`` that has none left."""
+    emptied = replaced.select(*partition_cols).distinct().dropna().join(rows.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+    return rows.unionByName(emptied, allowMissingColumns=True)
+
+
 def merge_latest(
     incoming: DataFrame,
     table: str,
@@ -41,19 +54,23 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``incoming`` into ``table``: per key the row greatest in ``order`` wins.
 
-    ``incoming`` must carry the partition columns. Only partitions present in
-    ``incoming`` are read and rewritten. Returns the merged rows of the
-    touched partitions.
+    ``incoming`` must carry the partition columns. Earlier versions are found
+    by key in the whole table; only their partitions and those of ``incoming``
+    are then read in full and rewritten. Returns the incoming rows and the
+    versions that the table held before.
     """
     spark = incoming.sparkSession
     ensure_checkpoint_dir(spark)
     existing = _read_existing(spark, table, incoming.schema)
-    combined = incoming
-    if existing is not None:
-        combined = lake.in_partitions(existing.select(*incoming.columns), incoming, partition_cols).unionByName(incoming)
-    merged = latest_per_key(combined, keys, order).checkpoint()
-    lake.write_partitions(merged, table, partition_cols)
-    return merged
+    if existing is None:
+        lake.write_partitions(latest_per_key(incoming, keys, order).checkpoint(), table, partition_cols)
+        return incoming
+    places = existing.select(*keys, *partition_cols).join(incoming.select(*keys), list(keys), "left_semi").select(*partition_cols)
+    touched = places.unionByName(incoming.select(*partition_cols)).distinct().checkpoint()
+    replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), touched, partition_cols), partition_cols).checkpoint()
+    merged = latest_per_key(replaced.unionByName(incoming), keys, order).checkpoint()
+    lake.write_partitions(_with_placeholders(merged, replaced, partition_cols), table, partition_cols)
+    return incoming.unionByName(replaced.join(incoming.select(*keys), list(keys), "left_semi"))
 
 
 def replace_groups(
@@ -76,16 +93,17 @@ def replace_groups(
     existing = _read_existing(spark, table, fresh.schema)
     rows = fresh
     if existing is not None:
-        kept = lake.in_partitions(existing.select(*fresh.columns), touched, partition_cols).join(touched, keys, "left_anti")
-        rows = kept.unionByName(fresh)
+        replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
+        rows = _with_placeholders(replaced.join(touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
     rows = rows.checkpoint()
     lake.write_partitions(rows, table, partition_cols)
     return rows
 
 
-def read_current(spark: SparkSession, table: str, schema, columns: Sequence[str]) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema, columns: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:
     """A merged table read back with a fixed schema and column order."""
-    return spark.read.schema(schema).option("basePath", table).parquet(table).select(*columns)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(table)
+    return drop_placeholders(rows, partition_cols).select(*columns)
 
 
 def month_of(date_col: str) -> F.Column:

@@ -57,4 +57,4 @@ def start_player_landing(
 
 def read_silver(spark: SparkSession, silver_table: str) -> DataFrame:
     """The current silver table in contract order."""
-    return read_current(spark, silver_table, struct_type(SILVER_PLAYER), names(SILVER_PLAYER))
+    return read_current(spark, silver_table, struct_type(SILVER_PLAYER), names(SILVER_PLAYER), ["season", "team"])

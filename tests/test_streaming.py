@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from courtside.operators import games
 from courtside.operators.cleanse import silver_players
 from courtside.sources.raw import read_raw
@@ -52,3 +54,13 @@ def test_player_landing_equals_silver(spark, tiny, tmp_path):
         _land(raw.filter(raw.ingest_date == m), landing, i)
     player_streams.start_player_landing(spark, landing, f"{work}/silver", f"{work}/ck").awaitTermination()
     assert _rows(player_streams.read_silver(spark, f"{work}/silver")) == _rows(silver_players(raw))
+
+
+def test_game_moved_to_another_month_leaves_no_old_row(spark, tmp_path):
+    side = lambda day, hour: (1, date(*day), 2024, "BOS", "NYK", True, 100, 90, 0, 95, datetime(2024, 3, 1, hour), "2024-03")
+    landing, current, result = (str(tmp_path / name) for name in ("landing", "current", "daily"))
+    for n, day in enumerate([(2024, 1, 31), (2024, 2, 1)]):
+        _land(spark.createDataFrame([side(day, n)], game_streams.GAME_ROW_SCHEMA), landing, n)
+        game_streams.start_daily_points(spark, landing, current, result, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r.game_date for r in game_streams.read_current_games(spark, current).collect()] == [date(2024, 2, 1)]
+    assert [r.game_date for r in game_streams.read_result(spark, result, game_streams.DAILY_COLUMNS).collect()] == [date(2024, 2, 1)]
