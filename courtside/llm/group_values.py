@@ -11,19 +11,19 @@ MOST_BROADCAST_GROUPS = 1_000_000
 SALTS = 64
 
 
-def join_group_values(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, most_broadcast: int = MOST_BROADCAST_GROUPS) -> DataFrame:
+def join_group_values(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner", most_broadcast: int = MOST_BROADCAST_GROUPS) -> DataFrame:
     """``rows`` with the columns of ``groups``, which has one row for each value of ``key``, null included.
 
-    Few groups are broadcast. Otherwise both sides are shuffled: the rows of a
+    Rows without a group go, or get nulls if ``how`` is ``left``. Few groups are broadcast. Otherwise both sides are shuffled: the rows of a
     group are dealt by ``spread_by`` into ``SALTS`` parts, each of which meets its own copy
     of the group's one row. ``groups`` is read twice, so it should be a stored table.
     """
     values = [c for c in groups.columns if c != key]
     same_key = F.col(f"rows.{key}").eqNullSafe(F.col(f"groups.{key}"))
     if groups.count() <= most_broadcast:
-        joined = rows.alias("rows").join(F.broadcast(groups).alias("groups"), same_key)
+        joined = rows.alias("rows").join(F.broadcast(groups).alias("groups"), same_key, how)
     else:
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
         copies = groups.withColumn("_salt", F.explode(F.array(*(F.lit(n).cast("long") for n in range(SALTS)))))
-        joined = salted.alias("rows").join(copies.alias("groups"), same_key & (F.col("rows._salt") == F.col("groups._salt")))
+        joined = salted.alias("rows").join(copies.alias("groups"), same_key & (F.col("rows._salt") == F.col("groups._salt")), how)
     return joined.select(*(F.col(f"rows.{c}") for c in rows.columns), *(F.col(f"groups.{c}") for c in values))

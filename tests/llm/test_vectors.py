@@ -66,7 +66,7 @@ def test_codes_of_few_and_of_no_vectors(spark):
 def test_group_values_reach_every_row(spark, most_broadcast):
     rows = spark.createDataFrame([(i, None if i % 3 else i % 5) for i in range(200)], "id int, k int")
     groups = rows.groupBy("k").count()
-    got = join_group_values(rows, groups, "k", "id", most_broadcast).collect()
+    got = join_group_values(rows, groups, "k", "id", most_broadcast=most_broadcast).collect()
     sizes = {r.k: r["count"] for r in groups.collect()}
     assert len(got) == 200 and all(r["count"] == sizes[r.k] for r in got)
 
