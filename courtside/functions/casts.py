@@ -4,7 +4,9 @@ Source measures arrive as text: padded with spaces, written ``12.0``, empty,
 or ``NA`` for statistics that were not kept. Typing must never fail a job,
 so every cast is a ``try_cast``: a value that does not parse becomes NULL.
 Integer columns parse through double first so that ``'82.0'`` keeps its whole
-part (82) instead of becoming NULL.
+part (82) instead of becoming NULL. Only decimal digits, signs, a point and an
+exponent make a number; type suffixes and hexadecimal forms that a cast would accept (``12d``,
+``0x1p3``) do not.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ def _col(c: str | Column) -> Column:
 
 def text_to_double(c: str | Column) -> Column:
     """Trimmed text as a double; 'NA', empty or unparsable text gives NULL."""
-    return F.trim(_col(c).cast("string")).try_cast("double")
+    t = F.trim(_col(c).cast("string"))
+    return F.when(~t.rlike("[^0-9.eE+-]"), t.try_cast("double"))
 
 
 def text_to_int(c: str | Column) -> Column:

@@ -299,45 +299,27 @@ _SRS_SCHEMA = "season int, abbreviation string, games bigint, mov double, sos do
 
 
 def _solve_srs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve one season: r_t - mean(r over t's opponents) = mov_t, sum r = 0 per component.
+    """Solve one season: r_t - mean(r over t's opponents) = mov_t for every team t with a side.
 
+    A team seen only as an opponent has a rating but no equation. Contradicting
+    equations get the least-squares solution; of several solutions the one with the least sum of
+    squares is taken, so ratings sum to 0 within each connected group of teams.
     Input rows are (team, opponent, games between them, the team's games and
     mean margin), so the size is bounded by teams squared, not by games.
     """
     teams = sorted(set(pdf["abbreviation"]) | set(pdf["opp_abbreviation"]))
     idx = {t: i for i, t in enumerate(teams)}
     n = len(teams)
-    a = np.zeros((n, n))
+    system = np.eye(n)
     mov = np.zeros(n)
     games = np.zeros(n)
     for row in pdf.itertuples(index=False):
         i, j = idx[row.abbreviation], idx[row.opp_abbreviation]
-        a[i, j] += row.n_pair
+        system[i, j] -= row.n_pair / row.games
         games[i] = row.games
         mov[i] = row.mov
-    # Connected components of the schedule graph.
-    adj = (a + a.T) > 0
-    comp = -np.ones(n, dtype=int)
-    for start in range(n):
-        if comp[start] >= 0:
-            continue
-        stack = [start]
-        comp[start] = start
-        while stack:
-            u = stack.pop()
-            for v in np.nonzero(adj[u])[0]:
-                if comp[v] < 0:
-                    comp[v] = start
-                    stack.append(v)
-    ratings = np.zeros(n)
-    for c in np.unique(comp):
-        members = np.nonzero(comp == c)[0]
-        sub = a[np.ix_(members, members)]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            avg = np.where(games[members][:, None] > 0, sub / games[members][:, None], 0.0)
-        system = np.vstack([np.eye(len(members)) - avg, np.ones((1, len(members)))])
-        rhs = np.concatenate([mov[members], [0.0]])
-        ratings[members] = np.linalg.lstsq(system, rhs, rcond=None)[0]
+    known = games > 0
+    ratings = np.linalg.lstsq(system[known], mov[known], rcond=1e-10)[0]
     out = pd.DataFrame({"abbreviation": teams, "rating": ratings, "games": games, "mov": mov})
     out = out[out["games"] > 0]
     out.insert(0, "season", int(pdf["season"].iloc[0]))

@@ -16,6 +16,8 @@ a rerun with the same input converges to the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,6 +160,12 @@ def scan_latest_file(spark: SparkSession, prefix: str, suffix: str = ".parquet")
     return spark.read.option("basePath", prefix).parquet(listing[0]["path"])
 
 
+def match_rows(table: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``table`` whose ``keys`` are among those of ``others`` (or are not, with ``left_anti``); NULL equals NULL."""
+    wanted = others.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
+    return table.join(wanted, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys)), how)
+
+
 def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows of ``table`` in the partitions that ``touched`` names; other folders are not read.
 
@@ -169,7 +177,7 @@ def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence
         known = sorted({r[i] for r in values if r[i] is not None})
         match = F.col(name).isin(known)
         table = table.filter(match | F.col(name).isNull() if any(r[i] is None for r in values) else match)
-    return table.join(touched.select(*partition_cols).distinct(), list(partition_cols), "left_semi")
+    return match_rows(table, touched, partition_cols)
 
 
 def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def drop_placeholders(rows: DataFrame, partition_cols: Sequence[str]) -> DataFra
 
 def _with_placeholders(rows: DataFrame, replaced: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """``rows`` and a row of nulls for each partition of ``replaced`` that has none left."""
-    emptied = replaced.select(*partition_cols).distinct().dropna().join(rows.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+    emptied = lake.match_rows(replaced.select(*partition_cols).distinct(), rows, partition_cols, "left_anti")
     return rows.unionByName(emptied, allowMissingColumns=True)
 
 
@@ -65,12 +65,12 @@ def merge_latest(
     if existing is None:
         lake.write_partitions(latest_per_key(incoming, keys, order).checkpoint(), table, partition_cols)
         return incoming
-    places = existing.select(*keys, *partition_cols).join(incoming.select(*keys), list(keys), "left_semi").select(*partition_cols)
+    places = lake.match_rows(existing.select(*dict.fromkeys([*keys, *partition_cols])), incoming, keys).select(*partition_cols)
     touched = places.unionByName(incoming.select(*partition_cols)).distinct().checkpoint()
     replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), touched, partition_cols), partition_cols).checkpoint()
     merged = latest_per_key(replaced.unionByName(incoming), keys, order).checkpoint()
     lake.write_partitions(_with_placeholders(merged, replaced, partition_cols), table, partition_cols)
-    return incoming.unionByName(replaced.join(incoming.select(*keys), list(keys), "left_semi"))
+    return incoming.unionByName(lake.match_rows(replaced, incoming, keys))
 
 
 def replace_groups(
@@ -89,12 +89,12 @@ def replace_groups(
     spark = source.sparkSession
     ensure_checkpoint_dir(spark)
     keys = touched.columns
-    fresh = compute(source.join(touched, keys, "left_semi"))
+    fresh = compute(lake.match_rows(source, touched, keys))
     existing = _read_existing(spark, table, fresh.schema)
     rows = fresh
     if existing is not None:
         replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
-        rows = _with_placeholders(replaced.join(touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
+        rows = _with_placeholders(lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
     rows = rows.checkpoint()
     lake.write_partitions(rows, table, partition_cols)
     return rows

@@ -6,30 +6,28 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from courtside.operators import games, network
 from courtside.plans import game_reports, player_reports, silver_reports
 from courtside.plans.layers import current_game_sides, gold_player_rows, scored_game_sides
 
 
-def test_srs_solves_its_equations(spark, tiny):
-    sides = scored_game_sides(spark, tiny).toPandas()
-    got = game_reports.team_srs_ratings(spark, tiny).toPandas()
-    rating = {(r.season, r.abbreviation): r.rating for r in got.itertuples()}
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_srs_is_the_least_squares_solution(spark, request, folder):
+    raw_dir = request.getfixturevalue(folder)
+    sides = scored_game_sides(spark, raw_dir).toPandas()
+    got = {(r.season, r.abbreviation): r.rating for r in game_reports.team_srs_ratings(spark, raw_dir).collect()}
+    want = {}
     for season, part in sides.groupby("season"):
-        teams = sorted(set(part.abbreviation))
-        # Every team's rating minus the mean rating of its opponents is its mean margin,
-        # when every opponent also has its own sides (then the system is consistent).
-        if not set(part.opp_abbreviation) <= set(teams):
-            continue
-        margins = (part.pts - part.opp_pts).groupby(part.abbreviation).mean()
-        n_sides = part.groupby("abbreviation").size()
-        if (margins * n_sides).sum() != 0:
-            continue
-        for t in teams:
-            mine = part[part.abbreviation == t]
-            opp = np.mean([rating[(season, o)] for o in mine.opp_abbreviation])
-            assert math.isclose(rating[(season, t)] - opp, margins[t], abs_tol=1e-6)
+        own = sorted(set(part.abbreviation))
+        teams = own + sorted(set(part.opp_abbreviation) - set(own))  # some teams are only seen as opponents
+        equations = np.array([[float(t == u) - (part.opp_abbreviation[part.abbreviation == t] == u).mean() for u in teams] for t in own])
+        margins = [(part.pts - part.opp_pts)[part.abbreviation == t].mean() for t in own]
+        ratings = np.linalg.pinv(equations, rcond=1e-10) @ margins
+        want |= {(season, t): r for t, r in zip(own, ratings)}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-6) for k in want)
 
 
 def test_elo_matches_a_sequential_walk(spark, odd):

@@ -43,3 +43,9 @@ def test_casts_match_python(spark, values):
         else:
             assert math.isclose(row.d, want_d, rel_tol=1e-15) or (math.isinf(row.d) and math.isinf(want_d)), row.v
         assert row.i == python_int(row.v), row.v
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    values = {"82.0": 82.0, ".456": 0.456, "1e2": 100.0, " -3 ": -3.0, "+7.": 7.0, "12d": None, "12f": None, "0x1p3": None, "NaN": None, "Infinity": None, "1 2": None, "1-2": None, "": None}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.v: r.d for r in df.select("v", text_to_double("v").alias("d")).collect()} == values

@@ -64,3 +64,17 @@ def test_game_moved_to_another_month_leaves_no_old_row(spark, tmp_path):
         game_streams.start_daily_points(spark, landing, current, result, str(tmp_path / "checkpoint")).awaitTermination()
     assert [r.game_date for r in game_streams.read_current_games(spark, current).collect()] == [date(2024, 2, 1)]
     assert [r.game_date for r in game_streams.read_result(spark, result, game_streams.DAILY_COLUMNS).collect()] == [date(2024, 2, 1)]
+
+
+def test_games_without_a_date_or_season_stay(spark, tmp_path):
+    def side(game, day, season):
+        return (game, day, season, "BOS", "NYK", True, 100, 90, 0, 95, datetime(2024, 3, 1), "2024-03")
+
+    rows = [side(1, None, 2024), side(2, None, 2024), side(3, None, None), side(4, date(2024, 3, 1), None), side(1, None, 2024)]
+    landing, current, result = (str(tmp_path / name) for name in ("landing", "current", "daily"))
+    for n, row in enumerate(rows):  # the last delivery repeats the first
+        _land(spark.createDataFrame([row], game_streams.GAME_ROW_SCHEMA), landing, n)
+    game_streams.start_daily_points(spark, landing, current, result, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.game_id for r in game_streams.read_current_games(spark, current).collect()) == [1, 2, 3, 4]
+    daily = game_streams.read_result(spark, result, game_streams.DAILY_COLUMNS).collect()
+    assert {(r.game_date, r.games) for r in daily} == {(None, 3), (date(2024, 3, 1), 1)}
