@@ -123,6 +123,14 @@ def silver_players(raw: DataFrame, month: str | None = None) -> DataFrame:
     return type_columns(newest, SILVER_PLAYER)
 
 
+def update_silver_players(previous: DataFrame, loads: DataFrame) -> DataFrame:
+    """Silver with the ``loads`` that arrived after the snapshot ``previous``.
+
+    A snapshot holds the newest version of every stint, so the earlier loads are not needed again.
+    """
+    return latest_per_key(previous.unionByName(silver_players(loads)), STINT_KEY, ["ingest_date", "seas_id"])
+
+
 def _newest_team_rows(df: DataFrame, month: str | None) -> DataFrame:
     df = df.withColumn("abbreviation", clean_code("abbreviation"))
     if month is not None:

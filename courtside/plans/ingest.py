@@ -8,12 +8,12 @@ Each function takes ``(spark, raw_dir)`` and reads the archive listing table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.contracts import SILVER_PLAYER, names
 from courtside.session import new_work_folder
 from courtside.sources import archives
 from courtside.sources.raw import read_raw
+from courtside.sources.staging import staged
 
 # Text columns of the player totals CSV, in file order.
 PLAYER_CSV_COLUMNS = [c for c in names(SILVER_PLAYER) if c != "ingest_date"]
@@ -35,7 +35,7 @@ def unreadable_archive_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def archive_base_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Months in which two landed members share a base name, such as an old copy of a dataset."""
-    landed, _unreadable = archives.bronze_members(_files(spark, raw_dir))
+    landed, _unreadable = archives.bronze_members(_files(spark, raw_dir), contents=False)
     return archives.base_name_collisions(landed)
 
 
@@ -45,23 +45,19 @@ def exclude_unused_datasets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return archives.exclude_datasets(members).select("archive", "member", "dataset")
 
 
+def _player_csv(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    slices = archives.text_slices(_files(spark, raw_dir))
+    return archives.parse_csv_members(slices.filter(archives.base_name("member") == "Player Totals.csv"), PLAYER_CSV_COLUMNS)
+
+
 def read_bronze_player_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Player totals CSV members parsed into all-text rows; malformed lines left out."""
-    members = archives.archive_members(_files(spark, raw_dir))
-    csv = members.filter(archives.base_name("member") == "Player Totals.csv").select(
-        "archive", "member", archives.member_text().alias("content")
-    ).filter(F.col("content").isNotNull())
-    rows, _quarantine = archives.parse_csv_members(csv, PLAYER_CSV_COLUMNS)
-    return rows
+    return _player_csv(spark, raw_dir)[0]
 
 
 def player_csv_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines of the player totals CSV members whose field count differs from the header."""
-    members = archives.archive_members(_files(spark, raw_dir))
-    csv = members.filter(archives.base_name("member") == "Player Totals.csv").select(
-        "archive", "member", archives.member_text().alias("content")
-    ).filter(F.col("content").isNotNull())
-    return archives.parse_csv_members(csv, PLAYER_CSV_COLUMNS)[1]
+    return _player_csv(spark, raw_dir)[1]
 
 
 def land_archives(files: DataFrame, bronze_root: str) -> dict[str, str]:
@@ -72,9 +68,8 @@ def land_archives(files: DataFrame, bronze_root: str) -> dict[str, str]:
     to ``_reports/<month-range>/`` under the bronze root, a folder that
     readers of the members skip.
     """
-    landed, unreadable = archives.bronze_members(files)
-    landed = landed.persist()
-    try:
+    with staged(archives.text_slices(archives.zip_files(files))) as unpacked:
+        landed, unreadable = archives.split_members(unpacked)
         months = sorted(r[0] for r in landed.select("ingest_date").distinct().collect())
         archives.land_bronze(landed, bronze_root)
         tag = f"{months[0]}_{months[-1]}" if months else "empty"
@@ -84,8 +79,6 @@ def land_archives(files: DataFrame, bronze_root: str) -> dict[str, str]:
         }
         unreadable.repartition(1).write.mode("overwrite").parquet(reports["unreadable"])
         archives.base_name_collisions(landed).repartition(1).write.mode("overwrite").parquet(reports["collisions"])
-    finally:
-        landed.unpersist()
     return reports
 
 

@@ -1,9 +1,9 @@
 """Publishing jobs: raw loads to silver, silver to gold, and season backfills.
 
-Every job checks before it writes: required columns and types, and rows for
-every requested season. A failed check raises ``ValueError`` and writes
-nothing. Each gold table is written once per run, whatever the number of
-seasons, with dynamic partition overwrite (see ``courtside.sources.lake``).
+Every job checks before it publishes: required columns and types, and rows for
+every requested season, counted while the result is written to a staging folder. A failed check raises
+``ValueError`` and leaves the published tables as they were. Gold tables are then written by
+partition, with dynamic partition overwrite (see ``courtside.sources.lake``).
 
 The ``(spark, raw_dir)`` functions at the end run a job into a fresh folder
 under the session's work folder and return the published table read back.
@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.contracts import SILVER_PLAYER, SILVER_TEAM, STINT_KEY
+from courtside.contracts import GOLD_PLAYER, GOLD_TEAM, SILVER_PLAYER, SILVER_TEAM, STINT_KEY
 from courtside.operators.audit import newest_month
-from courtside.operators.checks import assert_schema, require_rows, schema_check_report
-from courtside.operators.cleanse import latest_per_key, silver_players, silver_teams
+from courtside.operators.checks import assert_schema, schema_check_report
+from courtside.operators.cleanse import latest_per_key, silver_players, silver_teams, update_silver_players
+from courtside.functions.casts import clean_code
 from courtside.operators.roster import gold_players, gold_teams
 from courtside.plans.layers import gold_player_rows, gold_team_rows
 from courtside.plans.sql_common import gold_players_sql_with, silver_players_cte, silver_teams_cte
@@ -28,6 +28,7 @@ from courtside.session import ensure_checkpoint_dir, new_work_folder
 from courtside.sources import archives, lake
 from courtside.sources.archives import read_bronze_table
 from courtside.sources.raw import read_raw
+from courtside.sources.staging import staged
 
 # Raw text columns the team inputs must carry (types are checked as text or numbers).
 _TEAM_SUMMARY_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string")] + [
@@ -39,6 +40,10 @@ _TEAM_PER_GAME_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_
 ]
 
 
+#: A stopped backfill loses the work on at most so many seasons.
+SEASONS_PER_WRITE = 20
+
+
 @dataclass
 class SilverResult:
     """Where a silver snapshot was written, and its data-quality report."""
@@ -48,9 +53,13 @@ class SilverResult:
     quality: DataFrame
 
 
-def publish_silver_players(raw: DataFrame, silver_root: str, month: str | None = None) -> SilverResult:
+def publish_silver_players(
+    raw: DataFrame, silver_root: str, month: str | None = None, previous: DataFrame | None = None
+) -> SilverResult:
     """Cleanse player totals up to ``month`` and write that month's silver snapshot.
 
+    With ``previous``, an earlier snapshot, ``raw`` needs only the loads since then.
+
     The input must carry every contract column as text or numbers; the
     per-column report counts values that fail to cast. The snapshot replaces
     only the folder of ``month`` and is partitioned by season and team.
@@ -60,12 +69,9 @@ def publish_silver_players(raw: DataFrame, silver_root: str, month: str | None =
     if month is None:
         raise ValueError("no player rows to publish")
     upto = raw.filter(F.col("ingest_date") <= F.lit(month))
-    silver = silver_players(upto).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_rows(silver, None, f"silver player rows up to {month}")
+    silver = silver_players(upto) if previous is None else update_silver_players(previous, upto)
+    with staged(silver, what=f"silver player rows up to {month}") as silver:
         path = lake.write_silver(silver, silver_root, "playerdata", month, ["season", "team"])
-    finally:
-        silver.unpersist()
     # The per-column counts of values that failed to cast sit beside the snapshot,
     # in a folder readers of the dataset skip.
     quality_path = f"{lake.silver_path(silver_root, '_quality', month)}/playerdata"
@@ -80,38 +86,22 @@ def publish_silver_teams(summaries: DataFrame, per_game: DataFrame, silver_root:
     month = month or newest_month(summaries)
     if month is None:
         raise ValueError("no team rows to publish")
-    teams = silver_teams(summaries, per_game, month).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_rows(teams, None, f"silver team rows up to {month}")
+    with staged(silver_teams(summaries, per_game, month), what=f"silver team rows up to {month}") as teams:
         return lake.write_silver(teams, silver_root, "teamdata", month, ["season"])
-    finally:
-        teams.unpersist()
 
 
-def publish_gold_players(silver: DataFrame, gold_root: str, seasons) -> DataFrame:
-    """Publish gold player rows of ``seasons``; every season must have rows.
-
-    Gold is computed once, kept for the check and the write, and released.
-    """
+def publish_gold_players(silver: DataFrame, gold_root: str, seasons) -> None:
+    """Publish gold player rows of ``seasons``; every season must have rows."""
     seasons = sorted({int(s) for s in seasons})
-    gold = gold_players(silver, seasons).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_rows(gold, seasons, "gold player rows")
+    with staged(gold_players(silver, seasons), seasons, "gold player rows") as gold:
         lake.write_gold_player(gold, gold_root)
-    finally:
-        gold.unpersist()
-    return gold
 
 
 def publish_gold_teams(silver_teams_df: DataFrame, gold_root: str, seasons) -> None:
     """Publish gold team rows of ``seasons``, replacing only those seasons."""
     seasons = sorted({int(s) for s in seasons})
-    gold = gold_teams(silver_teams_df, seasons).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_rows(gold, seasons, "gold team rows")
+    with staged(gold_teams(silver_teams_df, seasons), seasons, "gold team rows") as gold:
         lake.write_gold_team(gold, gold_root)
-    finally:
-        gold.unpersist()
 
 
 def backfill_gold(
@@ -121,24 +111,23 @@ def backfill_gold(
     gold_team_root: str,
     first: int,
     last: int,
-) -> None:
-    """Rebuild both gold tables for the inclusive range ``first..last`` in one run.
-
-    Both tables are checked for every season before either is written; then
-    each is written once. Partitions of other seasons are untouched. A run
-    stopped part way can simply be started again with the same arguments.
+    seasons_per_write: int = SEASONS_PER_WRITE,
+) -> int:
+    """Rebuild both gold tables for the inclusive range ``first..last``; returns how many partitions were written.
+
+    Both tables are checked for every season before either is written. They are then
+    written ``seasons_per_write`` seasons at a time, leaving out partitions that already hold the same rows.
+    A run that was stopped can simply be started again: what it had finished is compared but not written
+    again. Partitions of other seasons are untouched.
     """
     seasons = list(range(int(first), int(last) + 1))
-    players = gold_players(silver_player_df, seasons).persist(StorageLevel.MEMORY_AND_DISK)
-    teams = gold_teams(silver_team_df, seasons).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_rows(players, seasons, "gold player rows")
-        require_rows(teams, seasons, "gold team rows")
-        lake.write_gold_player(players, gold_player_root)
-        lake.write_gold_team(teams, gold_team_root)
-    finally:
-        players.unpersist()
-        teams.unpersist()
+    steps = [seasons[i : i + seasons_per_write] for i in range(0, len(seasons), seasons_per_write)]
+    with (
+        staged(gold_players(silver_player_df, seasons), seasons, "gold player rows") as players,
+        staged(gold_teams(silver_team_df, seasons), seasons, "gold team rows") as teams,
+    ):
+        written = sum(lake.write_changed(players, gold_player_root, GOLD_PLAYER, ["season", "team"], step) for step in steps)
+        return written + sum(lake.write_changed(teams, gold_team_root, GOLD_TEAM, ["season"], step) for step in steps)
 
 
 def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str, month: str) -> DataFrame:
@@ -162,22 +151,39 @@ def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str,
     return merged
 
 
-def bronze_to_silver_players(spark: SparkSession, bronze_root: str, silver_root: str, month: str) -> SilverResult:
+def _typed_ids(rows: DataFrame) -> DataFrame:
+    """Parsed text rows with ``season`` (and ``seas_id``) as numbers and empty fields as NULL."""
+    text = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" and c != "ingest_date" else F.col(c) for c, t in rows.dtypes]
+    rows = rows.select(*text).withColumn("season", F.trim("season").try_cast("int"))
+    return rows.withColumn("seas_id", F.trim("seas_id").try_cast("bigint")) if "seas_id" in rows.columns else rows
+
+
+def bronze_to_silver_players(
+    spark: SparkSession, bronze_root: str, silver_root: str, month: str, rebuild: bool = False
+) -> SilverResult:
     """Publish the player silver snapshot of ``month`` from the landed CSV members.
 
-    Every load up to ``month`` is parsed from bronze (malformed lines are
-    quarantined, never guessed at), ids and season are typed, and the rows go
-    through the same cleansing and checks as :func:`publish_silver_players`.
+    The newest earlier snapshot is taken over, and only the loads landed since then are parsed from bronze
+    (malformed lines are quarantined, never guessed at); ids and season are typed, and the rows go
+    through the same cleansing and checks as :func:`publish_silver_players`. With ``rebuild``, as after a change to
+    an earlier load, every load up to ``month`` is parsed instead; the result is the same.
     """
     columns = [c for c, _ in SILVER_PLAYER if c != "ingest_date"]
-    rows, _quarantine = read_bronze_table(spark, bronze_root, "Player Totals.csv", columns, month, upto=True)
-    raw = rows.select(
-        F.trim("seas_id").try_cast("bigint").alias("seas_id"),
-        F.trim("season").try_cast("int").alias("season"),
-        *[F.col(c) for c in columns if c not in ("seas_id", "season")],
-        "ingest_date",
-    )
-    return publish_silver_players(raw, silver_root, month)
+    earlier = [] if rebuild else [
+        m for m in lake.snapshot_months(spark, silver_root)
+        if m < month and lake.path_exists(spark, lake.silver_path(silver_root, "playerdata", m))
+    ]
+    since = max(earlier, default=None)
+    rows, _quarantine = read_bronze_table(spark, bronze_root, "Player Totals.csv", columns, month, upto=True, since=since)
+    raw = _typed_ids(rows.select(*columns, "ingest_date"))
+    previous = None if since is None else lake.read_silver_players(spark, silver_root, since)
+    return publish_silver_players(raw, silver_root, month, previous)
+
+
+def _one_line_per_team(rows: DataFrame) -> DataFrame:
+    """Of a month's lines for one team and season, the last one of the last archive; lines without either go."""
+    rows = rows.filter("season IS NOT NULL AND abbreviation IS NOT NULL").withColumn("_code", clean_code("abbreviation"))
+    return latest_per_key(rows, ["ingest_date", "season", "_code"], ["archive", "line_number"]).drop("_code")
 
 
 def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: str, month: str) -> tuple[str, list[str]]:
@@ -195,9 +201,7 @@ def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: s
         empty = [c for c in df.columns if c not in ("archive", "member", "line_number", "ingest_date")]
         nulls = df.select(*[F.count_if(F.col(c).isNotNull()).alias(c) for c in empty]).first().asDict()
         missing += [f"{df_name}.{c}" for c, n in nulls.items() if n == 0]
-    summaries = summaries.withColumn("season", F.trim("season").try_cast("int"))
-    per_game = per_game.withColumn("season", F.trim("season").try_cast("int"))
-    path = publish_silver_teams(summaries, per_game, silver_root, month)
+    path = publish_silver_teams(*(_one_line_per_team(_typed_ids(df)) for df in (summaries, per_game)), silver_root, month)
     return path, missing
 
 

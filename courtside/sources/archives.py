@@ -1,26 +1,50 @@
 """Source archives: unpacking, landing in bronze, and parsing landed CSV text.
 
-Archives arrive as ZIP files, listed one row per file with their bytes
-(``path``, ``content``) - the shape of Spark's ``binaryFile`` source. A ZIP
-cannot be split, so each archive is unpacked by one Python task
-(``mapInPandas``), which emits one archive's members at a time; Spark spreads
-the archives over the cluster. Everything after unpacking is DataFrame work.
+Archives arrive as ZIP files, listed one row per file (``path`` and, unless the
+path can be opened from the tasks, ``content``) - the shape of Spark's ``binaryFile`` source. A ZIP
+is read by one task, as a stream: each member is first checked to its end, then
+emitted in slices that end with a line. A slice knows its first line's number and
+the member's header, so from there on a member is spread over the cluster and any slice
+can be parsed alone.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import IO
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.codes import UNUSED_DATASETS
+from courtside.sources.lake import replace_folder
 
 _UNPACKED = "archive string, member string, n_bytes bigint, content binary, error string"
+_SLICES = "archive string, member string, slice int, first_line bigint, header string, content string, n_bytes bigint, error string"
+#: A slice of a member's text has about this size, or that of one line if it is longer.
+SLICE_BYTES = 8 << 20
+#: A header line is kept up to this length; longer first lines belong to members that are no tables.
+_MOST_HEADER = 1 << 16
+# Corrupt data, encrypted members and unknown compression each raise their own kind of error.
+_DAMAGE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, KeyError, RuntimeError)
+
+
+def _open_archive(path: str, content: bytes | None) -> IO[bytes]:
+    """The archive's bytes: those given, or a stream from the file system that the path names."""
+    if content is not None:
+        return io.BytesIO(content)
+    system, name = fs.FileSystem.from_uri(path)
+    return system.open_input_file(name)
+
+
+def _files_in(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [info for info in zf.infolist() if not info.is_dir()]
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -29,34 +53,107 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    rows = [
-                        (path, info.filename, info.file_size, zf.read(info), None)
-                        for info in zf.infolist()
-                        if not info.is_dir()
-                    ]
-            # Corrupt data, encrypted members and unknown compression each raise their own kind of error.
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, KeyError, RuntimeError) as err:
+                with zipfile.ZipFile(_open_archive(path, content)) as zf:
+                    rows = [(path, info.filename, info.file_size, zf.read(info), None) for info in _files_in(zf)]
+            except _DAMAGE as err:
                 rows = [(path, None, None, None, f"{type(err).__name__}: {err}")]
             if rows:
                 yield pd.DataFrame(rows, columns=cols)
 
 
 def unpack_archives(files: DataFrame, spread: bool = True) -> DataFrame:
-    """Every file member of every archive, plus one error row per unreadable file.
+    """Every file member of every archive with its bytes, plus one error row per unreadable file.
 
     An archive counts as readable only when all of its members read back with
     valid checksums, so a truncated or corrupted file yields no members.
     With ``spread`` the archives are first hashed by path over the cluster, so
     a listing stored in a few large partitions is still unpacked in parallel;
     a ``binaryFile`` read already gives one split per file and can skip it.
+    A member becomes one value here; :func:`text_slices` has no such bound.
     """
-    listing = files.select("path", "content")
-    if spread:
-        listing = listing.repartition("path")
+    listing = _listing(files, spread)
     return listing.mapInPandas(_unpack_batches, _UNPACKED)
 
 
+def _listing(files: DataFrame, spread: bool) -> DataFrame:
+    content = F.col("content") if "content" in files.columns else F.lit(None).cast("binary")
+    listing = files.select("path", content.alias("content"))
+    return listing.repartition("path") if spread else listing
+
+
+def _is_text(member: IO[bytes]) -> bool:
+    """Read a member to its end, which checks its checksum; whether it is UTF-8."""
+    decoder, text = codecs.getincrementaldecoder("utf-8")(), True
+    while piece := member.read(1 << 20):
+        try:
+            if text:
+                decoder.decode(piece)
+        except UnicodeDecodeError:
+            text = False
+    try:
+        return text and decoder.decode(b"", True) == ""
+    except UnicodeDecodeError:
+        return False
+
+
+def _cut(member: IO[bytes], slice_bytes: int) -> Iterator[bytes]:
+    """A member's bytes in slices that end with a line; at least one, which may be empty."""
+    held, empty = bytearray(), True
+    while piece := member.read(slice_bytes):
+        searched = len(held)
+        held += piece
+        end = held.rfind(b"\n", searched) + 1
+        if end:
+            yield bytes(held[:end])
+            del held[:end]
+            empty = False
+    if held or empty:
+        yield bytes(held)
+
+
+def _slice_rows(zf: zipfile.ZipFile, path: str, slice_bytes: int, contents: bool) -> Iterator[tuple]:
+    checked = []
+    for info in _files_in(zf):
+        with zf.open(info) as member:
+            checked.append((info, _is_text(member)))
+    for info, text in checked:
+        if not text:
+            yield path, info.filename, None, None, None, None, None, f"{info.filename}: not UTF-8 text"
+        elif not contents:
+            yield path, info.filename, 0, 1, None, None, info.file_size, None
+        else:
+            line, header = 1, None
+            with zf.open(info) as member:
+                for n, data in enumerate(_cut(member, slice_bytes)):
+                    if header is None:
+                        header = data[: data.find(b"\n") + 1 or None][:_MOST_HEADER].decode("utf-8", "ignore").rstrip("\r\n")
+                    yield path, info.filename, n, line, header, data.decode("utf-8"), len(data), None
+                    line += data.count(b"\n")
+
+
+def text_slices(files: DataFrame, spread: bool = True, slice_bytes: int = SLICE_BYTES, contents: bool = True) -> DataFrame:
+    """The text of every member in slices, plus one row with an ``error`` for each unreadable archive or member.
+
+    Columns: ``archive``, ``member``, ``slice`` (from 0), ``first_line`` (number of the slice's first
+    line in the member), ``header`` (the member's first line), ``content``, ``n_bytes`` and ``error``.
+    A task holds one slice of about ``slice_bytes`` at a time, whatever the member's size.
+    Without ``contents`` there is one row per member, with its size and no text.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0] for c in _SLICES.split(", ")]
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    with zipfile.ZipFile(_open_archive(path, content)) as zf:
+                        for row in _slice_rows(zf, path, slice_bytes, contents):
+                            yield pd.DataFrame([row], columns=names)
+                except _DAMAGE as err:
+                    yield pd.DataFrame([(path, *[None] * 6, f"{type(err).__name__}: {err}")], columns=names)
+
+    return _listing(files, spread).mapInPandas(run, _SLICES)
+
+
 def archive_members(files: DataFrame) -> DataFrame:
     """Members of readable archives: ``archive, member, n_bytes, content``."""
     return unpack_archives(files).filter(F.col("error").isNull()).drop("error")
@@ -75,7 +172,8 @@ def base_name(member: str | F.Column = "member") -> F.Column:
 
 def exclude_datasets(members: DataFrame, names: Sequence[str] = UNUSED_DATASETS) -> DataFrame:
     """Members whose base name is not one of ``names`` (exact, case-sensitive)."""
-    return members.withColumn("dataset", base_name("member")).filter(~F.col("dataset").isin(list(names)))
+    named = members.withColumn("dataset", F.coalesce(base_name("member"), F.lit("")))
+    return named.filter(~F.col("dataset").isin(list(names)))
 
 
 def ingest_month(path: str | F.Column = "path") -> F.Column:
@@ -84,24 +182,25 @@ def ingest_month(path: str | F.Column = "path") -> F.Column:
     return F.regexp_extract(c, r"ingest_month=(\d{4}-\d{2})", 1)
 
 
-def member_text() -> F.Column:
-    """The ``content`` of a member as text; NULL if it is not valid UTF-8."""
-    return F.try_validate_utf8(F.col("content").cast("string"))
-
-
-def bronze_members(files: DataFrame, names: Sequence[str] = UNUSED_DATASETS) -> tuple[DataFrame, DataFrame]:
-    """Members to land (decoded text, unused datasets skipped) and the unreadable archives.
+def split_members(unpacked: DataFrame, names: Sequence[str] = UNUSED_DATASETS) -> tuple[DataFrame, DataFrame]:
+    """Slices to land, without the unused datasets, and what could not be read, of :func:`text_slices`.
 
-    Only ``.zip`` files are considered; the month comes from the path. A member
-    that is not UTF-8 text is reported among the unreadable; the others land.
+    The month comes from the archive's path. A member that is not UTF-8 text is among the unreadable; the others land.
     """
-    unpacked = unpack_archives(files.filter(F.col("path").endswith(".zip")))
-    good = exclude_datasets(unpacked.filter(F.col("error").isNull()), names).withColumn("text", member_text())
-    landed = good.filter(F.col("text").isNotNull()).select(
-        ingest_month("archive").alias("ingest_date"), "archive", "member", "dataset", F.col("text").alias("content"), "n_bytes"
+    landed = exclude_datasets(unpacked.filter(F.col("error").isNull()), names).select(
+        ingest_month("archive").alias("ingest_date"), "archive", "member", "dataset", "slice", "first_line", "header", "content", "n_bytes"
     )
-    garbled = good.filter(F.col("text").isNull()).select("archive", F.concat("member", F.lit(": not UTF-8 text")).alias("error"))
-    return landed, unreadable_archives(unpacked).unionByName(garbled)
+    return landed, unreadable_archives(exclude_datasets(unpacked.filter(F.col("error").isNotNull()), names))
+
+
+def zip_files(files: DataFrame) -> DataFrame:
+    """The listed files that are named as archives; logs and notes lie among them."""
+    return files.filter(F.col("path").endswith(".zip"))
+
+
+def bronze_members(files: DataFrame, slice_bytes: int = SLICE_BYTES, contents: bool = True) -> tuple[DataFrame, DataFrame]:
+    """What to land of these archives, and what could not be read (see :func:`split_members`)."""
+    return split_members(text_slices(zip_files(files), slice_bytes=slice_bytes, contents=contents))
 
 
 def base_name_collisions(landed: DataFrame) -> DataFrame:
@@ -117,31 +216,32 @@ def land_bronze(landed: DataFrame, bronze_root: str) -> str:
     """Write members under ``ingest_date=<month>/dataset=<base name>`` folders.
 
     Each month being landed is replaced as a whole, so a dataset that left the
-    archive leaves bronze too; every other month stays as it is. Nested members
-    sharing a base name are kept apart by their full member path.
+    archive leaves bronze too; every other month stays as it is, and a stop before the
+    end leaves the earlier state. Nested members sharing a base name are kept apart by their full member path.
     """
-    for (month,) in landed.select("ingest_date").distinct().collect():
-        (
-            landed.filter(F.col("ingest_date") == F.lit(month))
-            .drop("ingest_date")
-            .hint("rebalance", "dataset")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("dataset")
-            .parquet(f"{bronze_root}/ingest_date={month}")
-        )
+    replace_folder(landed, bronze_root, ["ingest_date", "dataset"], whole="ingest_date")
     return bronze_root
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, month: str | None = None, dataset: str | None = None) -> DataFrame:
-    """Landed members, optionally of one month and dataset (partition-pruned)."""
-    schema = "archive string, member string, content string, n_bytes bigint, ingest_date string, dataset string"
-    df = spark.read.schema(schema).option("basePath", bronze_root).parquet(bronze_root)
+def read_slices(spark: SparkSession, bronze_root: str, month: str | None = None, dataset: str | None = None) -> DataFrame:
+    """Landed text in slices, optionally of one month and dataset (partition-pruned)."""
+    schema = (
+        "archive string, member string, slice int, first_line bigint, header string, content string, n_bytes bigint, "
+        "ingest_date string, dataset string"
+    )
+    df = spark.read.schema(schema).option("basePath", bronze_root).parquet(bronze_root).filter(F.col("member").isNotNull())
     if month is not None:
         df = df.filter(F.col("ingest_date") == month)
     if dataset is not None:
         df = df.filter(F.col("dataset") == dataset)
-    return df.select("ingest_date", "archive", "member", "dataset", "content", "n_bytes")
+    return df
+
+
+def read_bronze(spark: SparkSession, bronze_root: str, month: str | None = None, dataset: str | None = None) -> DataFrame:
+    """Landed members, one row each with its whole text; to parse large members, use :func:`read_slices`."""
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("slice", "content"))), lambda s: s["content"])
+    members = read_slices(spark, bronze_root, month, dataset).groupBy("ingest_date", "archive", "member", "dataset")
+    return members.agg(F.array_join(ordered, "").alias("content"), F.sum("n_bytes").alias("n_bytes"))
 
 
 # Commas that are not inside double quotes.
@@ -165,85 +265,56 @@ def split_csv_line(line: F.Column) -> F.Column:
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
+def _spread_lines(slices: DataFrame, extra: Sequence[F.Column | str]) -> DataFrame:
+    """One row per line, with its ``line_number``; slices are dealt over the cluster, lines stay where their slice is."""
+    spread = slices.repartition("archive", "member", "slice")
+    lines = spread.select("archive", "member", *extra, "first_line", F.posexplode(F.split("content", r"\r?\n")).alias("_pos", "_line"))
+    return lines.withColumn("line_number", (F.col("first_line") + F.col("_pos")).cast("int")).drop("first_line", "_pos")
+
+
 def parse_csv_members(
-    members: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()
+    slices: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Split landed CSV text into all-text rows; lines with a wrong field count are quarantined.
 
-    ``members`` holds ``archive, member, content`` with ``content`` as text.
+    ``slices`` come from :func:`text_slices` or :func:`read_slices`.
     A leading byte-order mark is dropped, lines end in LF or CRLF, the first
     line is the header, and quoted fields lose their quotes. Each output row
     carries ``line_number`` (1 is the header) and one text column per name in
     ``columns``, looked up by its position in the member's own header.
     Columns named in ``carry`` (such as ``ingest_date``) are copied from the
     member to each of its rows.
-
-    Each member's header is parsed once; the member is then exploded into
-    lines, which are hashed over the cluster before the per-line parsing so a
-    large member does not parse in a single task.
     """
-    text = F.regexp_replace("content", "^\ufeff", "")
     carry = list(carry)
-    lines = members.select("archive", "member", *carry, F.split(text, r"\r?\n").alias("_lines"))
-    headed = lines.select("archive", "member", *carry, split_csv_line(F.col("_lines")[0]).alias("_header"), "_lines")
-    exploded = headed.select(
-        "archive", "member", *carry, "_header", F.posexplode("_lines").alias("_pos", "_line")
-    ).filter(
-        (F.col("_pos") > 0) & (F.col("_line") != "")
-    )
-    spread = exploded.repartition("archive", "member", "_pos")
-    fields = spread.select(
-        "archive",
-        "member",
-        *carry,
-        (F.col("_pos") + 1).cast("int").alias("line_number"),
-        "_header",
-        split_csv_line(F.col("_line")).alias("_fields"),
-    )
-    ok = F.size("_fields") == F.size("_header")
-    position = {c: F.array_position("_header", c).cast("int") for c in columns}
+    header = slices.withColumn("_header", split_csv_line(F.regexp_replace("header", "^\ufeff", "")))
+    places = F.array(*[F.array_position("_header", c).cast("int") - 1 for c in columns])
+    lines = _spread_lines(header, [*carry, F.size("_header").alias("n_expected"), places.alias("_places")])
+    fields = lines.filter((F.col("line_number") > 1) & (F.col("_line") != "")).withColumn("_fields", split_csv_line(F.col("_line")))
+    ok = F.size("_fields") == F.col("n_expected")
     rows = fields.filter(ok).select(
-        "archive",
-        "member",
-        *carry,
-        "line_number",
-        *[F.when(position[c] > 0, F.element_at("_fields", position[c])).alias(c) for c in columns],
-    )
-    quarantine = fields.filter(~ok).select(
-        "archive",
-        "member",
-        "line_number",
-        F.size("_fields").alias("n_fields"),
-        F.size("_header").alias("n_expected"),
+        "archive", "member", *carry, "line_number", *[F.get("_fields", F.col("_places")[i]).alias(c) for i, c in enumerate(columns)]
     )
+    quarantine = fields.filter(~ok).select("archive", "member", "line_number", F.size("_fields").alias("n_fields"), "n_expected")
     return rows, quarantine
 
 
-def parse_json_members(members: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def parse_json_members(slices: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Split landed JSON-lines text into all-text rows, one per non-empty line.
 
     Each line is read as a map from field name to text, so every value stays
     text (numbers keep their written form); absent fields are NULL.
     """
     carry = list(carry)
-    lines = members.select(
-        "archive", "member", *carry, F.posexplode(F.split("content", r"\r?\n")).alias("_pos", "_line")
-    ).filter(F.trim("_line") != "")
-    parsed = lines.repartition("archive", "member", "_pos").select(
-        "archive",
-        "member",
-        *carry,
-        (F.col("_pos") + 1).cast("int").alias("line_number"),
-        F.from_json("_line", "map<string,string>").alias("_m"),
-    )
+    lines = _spread_lines(slices, carry).filter(F.trim("_line") != "")
+    parsed = lines.withColumn("_m", F.from_json("_line", "map<string,string>"))
     return parsed.select("archive", "member", *carry, "line_number", *[F.col("_m")[c].alias(c) for c in columns])
 
 
-def top_level_members(members: DataFrame) -> DataFrame:
+def top_level_members(slices: DataFrame) -> DataFrame:
     """Per archive and base name, the member nearest the archive root (``csv/x.csv`` over ``csv/old/x.csv``)."""
     depth = F.size(F.split("member", "/"))
-    w = Window.partitionBy("archive", "dataset").orderBy(depth.asc(), F.col("member").asc())
-    return members.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    top = slices.groupBy("archive", "dataset").agg(F.min(F.struct(depth.alias("depth"), "member"))["member"].alias("member"))
+    return slices.join(top, ["archive", "dataset", "member"], "left_semi")
 
 
 def read_bronze_table(
@@ -254,17 +325,20 @@ def read_bronze_table(
     month: str | None = None,
     upto: bool = False,
     fmt: str = "csv",
+    since: str | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """A landed dataset as an all-text table with its ``ingest_date``.
 
-    ``month`` selects one load, or every load up to it with ``upto``; the
+    ``month`` selects one load, or every load up to it with ``upto``, and ``since`` those after that month; the
     filter is on the partition column, so other months are never listed.
     Only the top-level member of each base name is read. CSV returns the
     quarantined lines as well; JSON lines returns ``None`` for them.
     """
-    members = read_bronze(spark, bronze_root, dataset=dataset)
+    members = read_slices(spark, bronze_root, dataset=dataset)
     if month is not None:
         members = members.filter((F.col("ingest_date") <= month) if upto else (F.col("ingest_date") == month))
+    if since is not None:
+        members = members.filter(F.col("ingest_date") > since)
     members = top_level_members(members)
     if fmt == "csv":
         return parse_csv_members(members, columns, carry=["ingest_date"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.contracts import GOLD_PLAYER, GOLD_TEAM, SILVER_PLAYER, SILVER_TEAM, names, struct_type
+from courtside.session import ensure_checkpoint_dir
 
 
 def _join(*parts: str) -> str:
@@ -39,21 +40,18 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _ordered_read(spark: SparkSession, path: str, contract, partition_cols: Sequence[str]) -> DataFrame:
-    """Read a partitioned table with the contract's types for data and partition columns.
+def read_table(spark: SparkSession, path: str, contract) -> DataFrame:
+    """A partitioned table read with the types and column order of ``contract``.
 
     Partition values are taken from folder names; the explicit schema stops
     Spark from guessing their types, and the final select restores the
-    contract's column order (partition columns otherwise come last).
+    contract's column order (partition columns otherwise come last). Rows without a player
+    or team code only keep the place of an emptied partition (see :func:`with_placeholders`).
     """
     schema = struct_type(contract)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*names(contract))
-
-
-def read_table(spark: SparkSession, path: str, contract) -> DataFrame:
-    """A partitioned table read with the types and column order of ``contract``."""
-    return _ordered_read(spark, path, contract, [])
+    key = "player_id" if "player_id" in names(contract) else "abbreviation"
+    return df.filter(F.col(key).isNotNull()).select(*names(contract))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,19 +62,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_gold_players(spark: SparkSession, root: str) -> DataFrame:
-    return _ordered_read(spark, root, GOLD_PLAYER, ["season", "team"])
+    return read_table(spark, root, GOLD_PLAYER)
 
 
 def read_gold_teams(spark: SparkSession, root: str) -> DataFrame:
-    return _ordered_read(spark, root, GOLD_TEAM, ["season"])
+    return read_table(spark, root, GOLD_TEAM)
 
 
 def read_silver_players(spark: SparkSession, root: str, month: str) -> DataFrame:
-    return _ordered_read(spark, silver_path(root, "playerdata", month), SILVER_PLAYER, ["season", "team"])
+    return read_table(spark, silver_path(root, "playerdata", month), SILVER_PLAYER)
 
 
 def read_silver_teams(spark: SparkSession, root: str, month: str) -> DataFrame:
-    return _ordered_read(spark, silver_path(root, "teamdata", month), SILVER_TEAM, ["season"])
+    return read_table(spark, silver_path(root, "teamdata", month), SILVER_TEAM)
 
 
 def scan_partition(spark: SparkSession, root: str, contract=GOLD_PLAYER, **values: object) -> DataFrame:
@@ -85,7 +83,7 @@ def scan_partition(spark: SparkSession, root: str, contract=GOLD_PLAYER, **value
     The filter is on partition columns, so Spark lists and reads only the
     matching folders. An absent partition gives an empty frame, not an error.
     """
-    df = _ordered_read(spark, root, contract, list(values))
+    df = read_table(spark, root, contract)
     for k, v in values.items():
         df = df.filter(F.col(k) == F.lit(v))
     return df
@@ -119,8 +117,7 @@ def scan_snapshot(spark: SparkSession, root: str, dataset: str = "playerdata", m
             raise ValueError(f"no silver snapshot under {root}")
         month = months[-1]
     contract = SILVER_PLAYER if dataset == "playerdata" else SILVER_TEAM
-    parts = ["season", "team"] if dataset == "playerdata" else ["season"]
-    return _ordered_read(spark, silver_path(root, dataset, month), contract, parts)
+    return read_table(spark, silver_path(root, dataset, month), contract)
 
 
 def latest_files(listing: DataFrame, suffix: str = ".parquet") -> DataFrame:
@@ -190,17 +187,35 @@ def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def with_placeholders(rows: DataFrame, replaced: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``rows`` and a row of nulls for each partition of ``replaced`` that has none left.
+
+    Overwriting partitions keeps those for which there are no rows; with such a row they are emptied as well.
+    """
+    emptied = match_rows(replaced.select(*partition_cols).distinct(), rows, partition_cols, "left_anti")
+    return rows.unionByName(emptied, allowMissingColumns=True)
+
+
+def replace_folder(df: DataFrame, path: str, partition_cols: Sequence[str], whole: str | None = None) -> str:
+    """Make ``df`` the content of a partitioned folder, or of those values of its partition column ``whole`` that ``df`` has.
+
+    Spark writes the new files beside the old ones and moves them into place at
+    the end, so a run that stops while writing leaves the folder as it was. Readers leave out rows of nulls,
+    which stand in partitions that lost all their rows.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        text = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*partition_cols).schema.fields)
+        replaced = spark.read.schema(text).option("basePath", path).parquet(path).distinct()
+        if whole is not None:
+            replaced = match_rows(replaced, df, [whole])
+        df = with_placeholders(df, replaced, partition_cols)
+    return write_partitions(df, path, partition_cols)
+
+
 def write_silver(df: DataFrame, root: str, dataset: str, month: str, partition_cols: Sequence[str]) -> str:
     """Write one monthly snapshot, replacing that month's folder and nothing else."""
-    path = silver_path(root, dataset, month)
-    (
-        _balanced(df, partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    return path
+    return replace_folder(df, silver_path(root, dataset, month), partition_cols)
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> str:
@@ -215,6 +230,43 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     return path
 
 
+def changed_partitions(rows: DataFrame, published: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Partition values for which the two tables do not hold the same rows.
+
+    Partitions are compared by their number of rows and the sum of the rows' hashes, which
+    are aggregated where the rows lie; no row is shuffled.
+    """
+    columns = rows.columns
+
+    def digests(table: DataFrame, side: int) -> DataFrame:
+        return table.select(*partition_cols, F.xxhash64(*columns).cast("decimal(38,0)").alias("_hash"), F.lit(side).alias("_side"))
+
+    both = digests(rows, 1).unionByName(digests(published, -1)).groupBy(*partition_cols)
+    found = both.agg(F.sum("_side").alias("_rows"), F.sum(F.col("_hash") * F.col("_side")).alias("_hash"))
+    return found.filter((F.col("_rows") != 0) | (F.col("_hash") != 0)).select(*partition_cols)
+
+
+def write_changed(df: DataFrame, path: str, contract, partition_cols: Sequence[str], seasons: Sequence[int]) -> int:
+    """Make ``df`` the content of these seasons of a table; partitions that already hold the same rows are not written.
+
+    A run that was stopped is thus continued by starting it again. Returns the number of partitions written or emptied.
+    ``df`` is read several times, so it should be a stored table.
+    """
+    spark = df.sparkSession
+    df = df.select(*names(contract)).filter(F.col("season").isin(list(seasons)))
+    if not path_exists(spark, path):
+        changed = df.select(*partition_cols).distinct()
+    else:
+        published = read_table(spark, path, contract).filter(F.col("season").isin(list(seasons)))
+        changed = changed_partitions(df, published, partition_cols)
+    ensure_checkpoint_dir(spark)
+    changed = changed.checkpoint()
+    count = changed.count()
+    if count:
+        write_partitions(with_placeholders(match_rows(df, changed, partition_cols), changed, partition_cols), path, partition_cols)
+    return count
+
+
 def write_gold_player(df: DataFrame, path: str) -> str:
     """Publish gold player rows, replacing only their ``(season, team)`` partitions."""
     return write_partitions(df.select(*names(GOLD_PLAYER)), path, ["season", "team"])

@@ -39,12 +39,6 @@ def drop_placeholders(rows: DataFrame, partition_cols: Sequence[str]) -> DataFra
     return rows.dropna("all", subset=[c for c in rows.columns if c not in partition_cols])
 
 
-def _with_placeholders(rows: DataFrame, replaced: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """``rows`` and a row of nulls for each partition of ``replaced`` that has none left."""
-    emptied = lake.match_rows(replaced.select(*partition_cols).distinct(), rows, partition_cols, "left_anti")
-    return rows.unionByName(emptied, allowMissingColumns=True)
-
-
 def merge_latest(
     incoming: DataFrame,
     table: str,
@@ -69,7 +63,7 @@ def merge_latest(
     touched = places.unionByName(incoming.select(*partition_cols)).distinct().checkpoint()
     replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), touched, partition_cols), partition_cols).checkpoint()
     merged = latest_per_key(replaced.unionByName(incoming), keys, order).checkpoint()
-    lake.write_partitions(_with_placeholders(merged, replaced, partition_cols), table, partition_cols)
+    lake.write_partitions(lake.with_placeholders(merged, replaced, partition_cols), table, partition_cols)
     return incoming.unionByName(lake.match_rows(replaced, incoming, keys))
 
 
@@ -94,7 +88,7 @@ def replace_groups(
     rows = fresh
     if existing is not None:
         replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
-        rows = _with_placeholders(lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
+        rows = lake.with_placeholders(lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
     rows = rows.checkpoint()
     lake.write_partitions(rows, table, partition_cols)
     return rows

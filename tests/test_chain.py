@@ -6,12 +6,13 @@ import csv
 import io
 import json
 import zipfile
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from courtside.contracts import PLAYER_CASTS
-from courtside.operators.cleanse import cast_in_place, cast_player, impute
+from courtside.operators.cleanse import cast_in_place, cast_player, impute, silver_players, silver_teams
 from courtside.plans import publish
 from courtside.sources import archives, lake
 from courtside.sources.raw import read_raw
@@ -60,8 +61,8 @@ def test_bronze_json_lines_read_as_text(spark, tmp_path):
     # Made-up rows for the test.
     lines = [json.dumps({"season": 2025, "team": "BOS", "w": "50"}), "", json.dumps({"season": "2024", "team": "MIA"})]
     landed = spark.createDataFrame(
-        [("2026-01", "a.zip", "json/teams.json", "teams.json", "\n".join(lines), 10)],
-        "ingest_date string, archive string, member string, dataset string, content string, n_bytes bigint",
+        [("2026-01", "a.zip", "json/teams.json", "teams.json", 0, 1, lines[0], "\n".join(lines), 10)],
+        "ingest_date string, archive string, member string, dataset string, slice int, first_line bigint, header string, content string, n_bytes bigint",
     )
     root = str(tmp_path / "bronze")
     archives.land_bronze(landed, root)
@@ -104,8 +105,6 @@ def test_snapshot_scan_reads_the_newest_month(spark, tiny, tmp_path):
 
 
 def test_query_gold_over_published_tables(spark, tiny, tmp_path):
-    from courtside.operators.cleanse import silver_players, silver_teams
-
     players = silver_players(read_raw(spark, tiny, "player_totals"))
     teams = silver_teams(read_raw(spark, tiny, "team_summaries"), read_raw(spark, tiny, "team_per_game"))
     proot, troot = str(tmp_path / "p"), str(tmp_path / "t")
@@ -132,3 +131,35 @@ def test_team_silver_from_bronze_reports_absent_measures(spark, tiny, tmp_path):
     assert teams.count() == keys.distinct().count() > 0
     assert teams.select("season", "abbreviation").distinct().count() == teams.count()
     assert "summaries.ts_percent" in missing and "summaries.w" not in missing
+
+
+def test_silver_continues_from_the_last_snapshot(spark, tiny, tmp_path):
+    landed, _ = archives.bronze_members(read_raw(spark, tiny, "source_archives"))
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    archives.land_bronze(landed, bronze)
+    months = sorted(r[0] for r in archives.read_slices(spark, bronze).select("ingest_date").distinct().collect())
+    publish.bronze_to_silver_players(spark, bronze, silver, months[-2])
+    publish.bronze_to_silver_players(spark, bronze, str(tmp_path / "full"), months[-1])
+    # What the earlier loads held no longer matters: they are landed again without a line.
+    emptied = landed.filter(F.col("ingest_date") <= months[-2]).withColumn("content", F.lit("")).withColumn("header", F.lit(""))
+    archives.land_bronze(emptied, bronze)
+    publish.bronze_to_silver_players(spark, bronze, silver, months[-1])
+    got, want = (sorted(map(tuple, lake.read_silver_players(spark, root, months[-1]).collect()), key=repr) for root in (silver, str(tmp_path / "full")))
+    assert got == want and len(want) > 0
+
+
+def test_backfill_continues_where_it_stopped(spark, tiny, tmp_path):
+    players = silver_players(read_raw(spark, tiny, "player_totals"))
+    teams = silver_teams(read_raw(spark, tiny, "team_summaries"), read_raw(spark, tiny, "team_per_game"))
+    roots = str(tmp_path / "p"), str(tmp_path / "t")
+    first = publish.backfill_gold(players, teams, *roots, 2023, 2024, seasons_per_write=1)
+    files = lambda: {p: p.stat().st_mtime_ns for root in roots for p in Path(root).rglob("*.parquet")}
+    before = files()
+    rest = publish.backfill_gold(players, teams, *roots, 2023, 2025, seasons_per_write=1)
+    assert before.items() <= files().items() and rest == len({p.parent for p in files()} - {p.parent for p in before}) > 0
+    assert first == len({p.parent for p in before}) and publish.backfill_gold(players, teams, *roots, 2023, 2025) == 0
+    # A player whose only season in a team is taken back leaves the table, with the partition if it was the last one.
+    gone = lake.read_gold_players(spark, roots[0]).filter("season = 2025").first().team
+    publish.backfill_gold(players.filter(~((F.col("season") == 2025) & (F.col("team") == gone))), teams, *roots, 2025, 2025)
+    left = lake.read_gold_players(spark, roots[0]).filter("season = 2025")
+    assert left.filter(F.col("team") == gone).count() == 0 and left.count() > 0

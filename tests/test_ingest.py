@@ -160,3 +160,22 @@ def test_landing_a_month_again_replaces_exactly_that_month(spark, tmp_path):
     land("2026-02", ["a.csv"])
     got = {(r.ingest_date, r.dataset) for r in archives.read_bronze(spark, str(tmp_path / "bronze")).collect()}
     assert got == {("2026-01", "a.csv"), ("2026-01", "b.csv"), ("2026-02", "a.csv")}
+
+
+def test_members_larger_than_a_slice_land_and_parse_the_same(spark, tmp_path):
+    lines = ["\ufeffseason,player", *(f'{2000 + i},"Pläyer, {i}"' for i in range(40)), "", "short", "2050,last"]
+    members = {"csv/x.csv": "\r\n".join(lines).encode(), "csv/empty.csv": b"", "csv/one line.csv": b"a" * 300}
+    path = tmp_path / "ingest_month=2026-01" / "export.zip"
+    path.parent.mkdir()
+    path.write_bytes(_zip(members))
+    by_path = spark.createDataFrame([(str(path),)], "path string")  # read as a stream; no content column
+    landed, unreadable = archives.bronze_members(by_path, slice_bytes=50)
+    assert landed.filter("member = 'csv/x.csv'").count() > 10 and unreadable.count() == 0
+    archives.land_bronze(landed, str(tmp_path / "bronze"))
+    got = {r.member: (r.content.encode(), r.n_bytes) for r in archives.read_bronze(spark, str(tmp_path / "bronze")).collect()}
+    assert got == {name: (data, len(data)) for name, data in members.items()}
+    slices = archives.read_slices(spark, str(tmp_path / "bronze"), dataset="x.csv")
+    rows, quarantine = archives.parse_csv_members(slices, ["player", "absent", "season"])
+    want = [(i + 2, f"Pläyer, {i}", None, str(2000 + i)) for i in range(40)] + [(44, "last", None, "2050")]
+    assert sorted((r.line_number, r.player, r.absent, r.season) for r in rows.collect()) == want
+    assert [(r.line_number, r.n_fields, r.n_expected) for r in quarantine.collect()] == [(43, 1, 2)]
