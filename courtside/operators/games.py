@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.contracts import GAME_SIDE, names
@@ -140,53 +140,67 @@ def home_away_splits(sides: DataFrame) -> DataFrame:
     )
 
 
-def rolling_margin(sides: DataFrame, window: int = 10) -> DataFrame:
-    """Mean margin of each game and up to ``window - 1`` games before it, per team-season.
+def rolling_total(sides: DataFrame, value: Column, window: int) -> DataFrame:
+    """Per team-season game: its number, its ``value`` and the ``total`` over it and up to ``window - 1`` games before it.
 
-    The rolling sum is the running total of margins minus the running total
+    The rolling sum is the running total minus the running total
     ``window`` games earlier. Game numbers and running totals are built from
     per-day offsets (one row per team-season-day, ordered per team-season),
     and "``window`` games earlier" is an equi-join on ``(team, season,
     game_no)``, whose keys are unique - so no task ever holds a whole
-    team-season. Margins are integers, so the sums are exact.
+    team-season. Values are integers, so the sums are exact.
     """
     day = ["abbreviation", "season", "game_date"]
-    margin = (F.col("pts") - F.col("opp_pts")).cast("int")
-    w_day = Window.partitionBy(*day).orderBy("game_id")
-    base = sides.select(*day, "game_id", margin.alias("margin")).withColumn(
+    w_day = Window.partitionBy(*day).orderBy("game_id", "is_home")
+    base = sides.select(*day, "game_id", "is_home", value.cast("int").alias("value")).withColumn(
         "_pos", F.row_number().over(w_day)
     ).withColumn(
-        "_day_sum", F.sum(F.col("margin").cast("bigint")).over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_day_sum", F.sum(F.col("value").cast("bigint")).over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    days = base.groupBy(*day).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("margin").cast("bigint")).alias("_total"))
+    days = base.groupBy(*day).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("value").cast("bigint")).alias("_total"))
     earlier = Window.partitionBy("abbreviation", "season").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(
         *day,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_games_before"),
-        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_margin_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_total_before"),
     )
     numbered = base.join(offsets, day).select(
         "abbreviation",
         "season",
         "game_id",
+        "is_home",
         "game_date",
         (F.col("_games_before") + F.col("_pos")).cast("int").alias("game_no"),
-        "margin",
-        (F.col("_margin_before") + F.col("_day_sum")).alias("_prefix"),
+        "value",
+        (F.col("_total_before") + F.col("_day_sum")).alias("_prefix"),
     )
     back = numbered.select(
         "abbreviation", "season", (F.col("game_no") + window).alias("game_no"), F.col("_prefix").alias("_prefix_back")
     )
     rolled = numbered.join(back, ["abbreviation", "season", "game_no"], "left")
-    total = F.col("_prefix") - F.coalesce(F.col("_prefix_back"), F.lit(0))
-    return rolled.select(
+    return rolled.withColumn("total", F.col("_prefix") - F.coalesce("_prefix_back", F.lit(0))).drop("_prefix", "_prefix_back")
+
+
+def rolling_margin(sides: DataFrame, window: int = 10) -> DataFrame:
+    """Mean margin of each game and up to ``window - 1`` games before it, per team-season."""
+    return rolling_total(sides, F.col("pts") - F.col("opp_pts"), window).select(
         "abbreviation",
         "season",
         "game_id",
         "game_date",
         "game_no",
-        "margin",
-        (total.cast("double") / F.least(F.col("game_no"), F.lit(window))).alias("rolling_margin"),
+        F.col("value").alias("margin"),
+        (F.col("total").cast("double") / F.least(F.col("game_no"), F.lit(window))).alias("rolling_margin"),
+    )
+
+
+def rolling_form(sides: DataFrame, gold_teams: DataFrame, window: int = 10) -> DataFrame:
+    """Share of wins in each game and up to ``window - 1`` games before it, beside the team's net rating of the season."""
+    games = F.least(F.col("game_no"), F.lit(window))
+    rated = rolling_total(sides, _won(), window).join(gold_teams.select("season", "abbreviation", "n_rtg"), ["season", "abbreviation"], "left")
+    return rated.select(
+        "season", "abbreviation", "game_id", "is_home", "game_date", "game_no", (F.col("value") == 1).alias("won"),
+        games.alias("form_games"), (F.col("total") / games).alias("form_win_pct"), "n_rtg",
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import games
-from courtside.plans.layers import current_game_sides, scored_game_sides
-from courtside.plans.sql_common import SIDES_WITH, ratio_sql
+from courtside.plans.layers import current_game_sides, gold_team_rows, scored_game_sides
+from courtside.plans.sql_common import SIDES_WITH, ratio_sql, silver_teams_cte
 from courtside.sources import lake
 
 
@@ -103,6 +103,20 @@ FROM sides WINDOW w AS (PARTITION BY abbreviation, season ORDER BY game_date, ga
 """
 
 
+def team_rolling_form(spark: SparkSession, raw_dir: str, window: int = 10) -> DataFrame:
+    """Ten-game rolling win percentage of every team, beside its season rating in the gold team table."""
+    return games.rolling_form(scored_game_sides(spark, raw_dir), gold_team_rows(spark, raw_dir), window)
+
+
+TEAM_ROLLING_FORM_SQL = SIDES_WITH + ", " + silver_teams_cte() + """
+SELECT season, abbreviation, game_id, is_home, game_date, CAST(row_number() OVER w AS INTEGER) AS game_no, pts > opp_pts AS won,
+       CAST(count(*) OVER last_ten AS INTEGER) AS form_games, avg(CAST(pts > opp_pts AS INTEGER)) OVER last_ten AS form_win_pct, n_rtg
+FROM sides LEFT JOIN (SELECT season, abbreviation, n_rtg FROM gold_teams) USING (season, abbreviation)
+WINDOW w AS (PARTITION BY season, abbreviation ORDER BY game_date, game_id, is_home),
+       last_ten AS (PARTITION BY season, abbreviation ORDER BY game_date, game_id, is_home ROWS 9 PRECEDING)
+"""
+
+
 def head_to_head_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Record of every team against every opponent, per season."""
     return games.head_to_head(scored_game_sides(spark, raw_dir))

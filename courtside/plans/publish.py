@@ -12,6 +12,7 @@ under the session's work folder and return the published table read back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,48 @@ def backfill_gold(
         return written + sum(lake.write_changed(teams, gold_team_root, GOLD_TEAM, ["season"], step) for step in steps)
 
 
+def publish_all_gold(silver_player_df: DataFrame, silver_team_df: DataFrame, gold_player_root: str, gold_team_root: str) -> int:
+    """Bring both gold tables up to date with silver, every season; returns how many partitions had to be written."""
+    written = 0
+    for gold, root, contract, partition_cols in (
+        (gold_players(silver_player_df), gold_player_root, GOLD_PLAYER, ["season", "team"]),
+        (gold_teams(silver_team_df), gold_team_root, GOLD_TEAM, ["season"]),
+    ):
+        with staged(gold, what="gold rows") as rows:
+            seasons = [r[0] for r in rows.select("season").distinct().collect()]
+            written += lake.write_changed(rows, root, contract, partition_cols, seasons)
+    return written
+
+
+def refresh_gold_players(silver: DataFrame, gold_root: str) -> DataFrame:
+    """Rewrite only those partitions of the gold player table whose rows differ from ``silver``'s, and report them.
+
+    Returns ``season``, ``team``, ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_changed``. Only keys and hashes are shuffled to compare the tables.
+    """
+    ensure_checkpoint_dir(silver.sparkSession)
+    with staged(gold_players(silver), what="gold player rows") as rows:
+        sides = [(rows, "after")]
+        if lake.path_exists(silver.sparkSession, gold_root):
+            sides.append((lake.read_gold_players(silver.sparkSession, gold_root), "before"))
+        hashed = reduce(DataFrame.unionByName, (
+            df.select("season", "team", "player_id", F.xxhash64(*df.columns).alias("hash"), F.lit(side).alias("side")) for df, side in sides
+        ))
+        version = lambda side: F.max(F.when(F.col("side") == side, F.col("hash"))).alias(side)
+        versions = hashed.groupBy("season", "team", "player_id").agg(version("before"), version("after"))
+        changes = versions.groupBy("season", "team").agg(
+            F.count("before").alias("rows_before"),
+            F.count("after").alias("rows_after"),
+            F.count_if(F.col("before").isNull()).alias("rows_added"),
+            F.count_if(F.col("before") != F.col("after")).alias("rows_changed"),
+            F.count_if(F.col("after").isNull()).alias("_removed"),
+        )
+        changes = changes.filter("rows_added + rows_changed + _removed > 0").drop("_removed").checkpoint()
+        if changes.count():
+            changed = lake.match_rows(rows, changes, ["season", "team"])
+            lake.write_gold_player(lake.with_placeholders(changed, changes, ["season", "team"]), gold_root)
+    return changes
+
+
 def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str, month: str) -> DataFrame:
     """Merge one monthly load into a current silver table; each stint keeps its newest version.
 
@@ -174,7 +217,7 @@ def bronze_to_silver_players(
         if m < month and lake.path_exists(spark, lake.silver_path(silver_root, "playerdata", m))
     ]
     since = max(earlier, default=None)
-    rows, _quarantine = read_bronze_table(spark, bronze_root, "Player Totals.csv", columns, month, upto=True, since=since)
+    rows, _quarantine = read_bronze_table(spark, bronze_root, "csv/Player Totals.csv", columns, month, upto=True, since=since)
     raw = _typed_ids(rows.select(*columns, "ingest_date"))
     previous = None if since is None else lake.read_silver_players(spark, silver_root, since)
     return publish_silver_players(raw, silver_root, month, previous)
@@ -194,8 +237,8 @@ def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: s
     """
     summary_cols = [c for c, _ in _TEAM_SUMMARY_INPUT if c != "ingest_date"] + ["lg"]
     per_game_cols = [c for c, _ in _TEAM_PER_GAME_INPUT if c != "ingest_date"] + ["lg", "team"]
-    summaries, _ = read_bronze_table(spark, bronze_root, "Team Summaries.csv", summary_cols, month, upto=True)
-    per_game, _ = read_bronze_table(spark, bronze_root, "Team Stats Per Game.csv", per_game_cols, month, upto=True)
+    summaries, _ = read_bronze_table(spark, bronze_root, "csv/Team Summaries.csv", summary_cols, month, upto=True)
+    per_game, _ = read_bronze_table(spark, bronze_root, "csv/Team Stats Per Game.csv", per_game_cols, month, upto=True)
     missing = []
     for df_name, df in (("summaries", summaries), ("per_game", per_game)):
         empty = [c for c in df.columns if c not in ("archive", "member", "line_number", "ingest_date")]
@@ -336,19 +379,6 @@ def latest_silver_file(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lake.latest_files(read_raw(spark, raw_dir, "snapshot_files"))
 
 
-def query_gold(
-    spark: SparkSession, gold_player_root: str, gold_team_root: str, sql: str, args: dict | None = None
-) -> DataFrame:
-    """Run SQL over the published gold tables, visible as ``gold_players`` and ``gold_teams``.
-
-    Filters on ``season`` and ``team`` prune partition folders. ``args``
-    binds named parameters (``:name``) so values never need quoting.
-    """
-    lake.read_gold_players(spark, gold_player_root).createOrReplaceTempView("gold_players")
-    lake.read_gold_teams(spark, gold_team_root).createOrReplaceTempView("gold_teams")
-    return spark.sql(sql, args=args or {})
-
-
 def ad_hoc_gold_sql(
     spark: SparkSession,
     raw_dir: str,

@@ -331,15 +331,16 @@ def read_bronze_table(
 
     ``month`` selects one load, or every load up to it with ``upto``, and ``since`` those after that month; the
     filter is on the partition column, so other months are never listed.
-    Only the top-level member of each base name is read. CSV returns the
+    ``dataset`` is a member's whole path, such as ``csv/x.csv``, or a base name, of which each archive's top-level member
+    is read. CSV returns the
     quarantined lines as well; JSON lines returns ``None`` for them.
     """
-    members = read_slices(spark, bronze_root, dataset=dataset)
+    members = read_slices(spark, bronze_root, dataset=dataset.rsplit("/", 1)[-1])
     if month is not None:
         members = members.filter((F.col("ingest_date") <= month) if upto else (F.col("ingest_date") == month))
     if since is not None:
         members = members.filter(F.col("ingest_date") > since)
-    members = top_level_members(members)
+    members = members.filter(F.col("member") == dataset) if "/" in dataset else top_level_members(members)
     if fmt == "csv":
         return parse_csv_members(members, columns, carry=["ingest_date"])
     if fmt == "json":

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from courtside.contracts import PLAYER_CASTS
 from courtside.operators.cleanse import cast_in_place, cast_player, impute, silver_players, silver_teams
-from courtside.plans import publish
+from courtside.plans import player_reports, publish, refresh, serving, team_reports
+from courtside.operators.roster import gold_players
 from courtside.sources import archives, lake
 from courtside.sources.raw import read_raw
+from tests.rows import RAW_PLAYER_COLUMNS
 
 
 def _csv_rows(raw_dir):
@@ -109,7 +111,7 @@ def test_query_gold_over_published_tables(spark, tiny, tmp_path):
     teams = silver_teams(read_raw(spark, tiny, "team_summaries"), read_raw(spark, tiny, "team_per_game"))
     proot, troot = str(tmp_path / "p"), str(tmp_path / "t")
     publish.backfill_gold(players, teams, proot, troot, 2024, 2025)
-    df = publish.query_gold(
+    df = serving.query_gold(
         spark, proot, troot,
         "SELECT p.season, count(*) AS n FROM gold_players p JOIN gold_teams t "
         "ON p.season = t.season AND p.team = t.abbreviation WHERE p.season = :s GROUP BY p.season",
@@ -118,6 +120,24 @@ def test_query_gold_over_published_tables(spark, tiny, tmp_path):
     assert [r.season for r in df.collect()] == [2025]
 
 
+def test_dashboard_functions_answer_like_the_reports(spark, tiny, tmp_path):
+    players = silver_players(read_raw(spark, tiny, "player_totals"))
+    teams = silver_teams(read_raw(spark, tiny, "team_summaries"), read_raw(spark, tiny, "team_per_game"))
+    roots = str(tmp_path / "p"), str(tmp_path / "t")
+    publish.publish_all_gold(players, teams, *roots)
+    serving.open_gold(spark, *roots)
+    for sql, report in (
+        ("SELECT * FROM top_scorers()", player_reports.top_scorers_since_2016),
+        ("SELECT * FROM three_point_leaders(10)", player_reports.top_three_point_percentage),
+        ("SELECT * FROM team_points_trend(10)", team_reports.team_points_trend_last_ten),
+    ):
+        got, want = (sorted(map(tuple, df.collect()), key=repr) for df in (spark.sql(sql), report(spark, tiny)))
+        assert got == want and want
+    plan = spark.sql("SELECT * FROM top_scorers(2020, 5)")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan and ">= 2020" in plan
+    assert publish.publish_all_gold(players, teams, *roots) == 0
+
+
 def test_team_silver_from_bronze_reports_absent_measures(spark, tiny, tmp_path):
     files = spark.read.parquet(f"{tiny}/source_archives.parquet")
     landed, _ = archives.bronze_members(files)
@@ -163,3 +183,23 @@ def test_backfill_continues_where_it_stopped(spark, tiny, tmp_path):
     publish.backfill_gold(players.filter(~((F.col("season") == 2025) & (F.col("team") == gone))), teams, *roots, 2025, 2025)
     left = lake.read_gold_players(spark, roots[0]).filter("season = 2025")
     assert left.filter(F.col("team") == gone).count() == 0 and left.count() > 0
+
+
+def test_monthly_refresh_changes_nothing_when_repeated(spark, tiny, tmp_path):
+    files, where = read_raw(spark, tiny, "source_archives"), refresh.Lake(str(tmp_path / "lake"))
+    month = refresh.refresh_month(spark, files, where)
+    ask = lambda: sorted(map(tuple, serving.query_gold(spark, where.gold_players, where.gold_teams, refresh.TEAM_SEASONS).collect()), key=repr)
+    first, gold = ask(), {p: p.stat().st_mtime_ns for p in Path(where.root, "gold").rglob("*.parquet")}
+    assert refresh.refresh_month(spark, files, where) == month
+    assert ask() == first and first and gold == {p: p.stat().st_mtime_ns for p in Path(where.root, "gold").rglob("*.parquet")}
+    # The same answer straight from the parsed lines, without any stored table.
+    landed, _ = archives.bronze_members(files)
+    lines, _ = archives.parse_csv_members(landed.filter("member = 'csv/Player Totals.csv'"), ["seas_id", "season", *[c for c in RAW_PLAYER_COLUMNS if c not in ("seas_id", "season", "ingest_date")]], carry=["ingest_date"])
+    rows = gold_players(silver_players(lines.withColumn("season", F.col("season").cast("int")).withColumn("seas_id", F.col("seas_id").cast("long")).replace("", None))).collect()
+    points = {}
+    for r in rows:
+        points.setdefault((r.season, r.team), []).append((r.player_id, r.pts))
+    for season, team, players, pts, top, *_ in first:
+        own = points.get((season, team), [])
+        known = [(-p, i) for i, p in own if p is not None]
+        assert players == len(own) and top == (min(known)[1] if known else None) and (pts or 0) == -sum(p for p, _ in known)
