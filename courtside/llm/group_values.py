@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Groups up to this number are broadcast (their rows must be short); more are shuffled with the rows.
+#: Groups up to this number are broadcast (their rows must be short); of more, only the large ones are.
 MOST_BROADCAST_GROUPS = 1_000_000
-#: Into so many parts the rows of one group are dealt before they are shuffled.
-SALTS = 64
+#: A group with more rows than this is large. A table has at most one such group for as many of its rows.
+LARGE_GROUP = 100_000
 
 
-def join_group_values(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner", most_broadcast: int = MOST_BROADCAST_GROUPS) -> DataFrame:
+def join_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str, how: str = "inner") -> DataFrame:
     """``rows`` with the columns of ``groups``, which has one row for each value of ``key``, null included.
 
-    Rows without a group go, or get nulls if ``how`` is ``left``. Few groups are broadcast. Otherwise both sides are shuffled: the rows of a
-    group are dealt by ``spread_by`` into ``SALTS`` parts, each of which meets its own copy
-    of the group's one row. ``groups`` is read twice, so it should be a stored table.
+    ``size`` names the column of ``groups`` that counts a group's rows; it is left out. Rows without a group go, or
+    get nulls if ``how`` is ``left``. Few groups are broadcast. Of many, the large ones are, and their rows are dealt by
+    ``spread_by`` while the others are shuffled to their groups, so no task gets all rows of a large group.
+    ``groups`` is read several times, so it should be a stored table.
     """
-    values = [c for c in groups.columns if c != key]
-    same_key = F.col(f"rows.{key}").eqNullSafe(F.col(f"groups.{key}"))
-    if groups.count() <= most_broadcast:
-        joined = rows.alias("rows").join(F.broadcast(groups).alias("groups"), same_key, how)
+    values = [c for c in groups.columns if c not in (key, size)]
+    packed = groups.select(F.col(key).alias("_key"), F.col(size).alias("_size"), F.struct(*values).alias("_values"))
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    if groups.count() <= MOST_BROADCAST_GROUPS:
+        joined = rows.join(F.broadcast(packed), same_key, "left")
     else:
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-        copies = groups.withColumn("_salt", F.explode(F.array(*(F.lit(n).cast("long") for n in range(SALTS)))))
-        joined = salted.alias("rows").join(copies.alias("groups"), same_key & (F.col("rows._salt") == F.col("groups._salt")), how)
-    return joined.select(*(F.col(f"rows.{c}") for c in rows.columns), *(F.col(f"groups.{c}") for c in values))
+        large = F.broadcast(packed.where(F.col("_size") > LARGE_GROUP).select("_key", F.col("_values").alias("_large")))
+        dealt = F.when(F.col("_large").isNotNull(), F.xxhash64(spread_by).bitwiseOR(F.lit(1).cast("long"))).otherwise(0)
+        known = rows.join(large, same_key, "left").drop("_key").withColumn("_dealt", dealt)
+        small = packed.where(F.col("_size") <= LARGE_GROUP).withColumn("_none", F.lit(0).cast("long"))
+        joined = known.join(small, same_key & (F.col("_dealt") == F.col("_none")), "left").withColumn("_values", F.coalesce("_large", "_values"))
+    if how == "inner":
+        joined = joined.where(F.col("_values").isNotNull())
+    return joined.select(*rows.columns, *(F.col("_values")[c].alias(c) for c in values))

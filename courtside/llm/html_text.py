@@ -2,11 +2,11 @@
 
 Every paragraph-like block earns points for its length and commas and passes
 them to its ancestors, half as much with each level. A container's points are
-discounted by the share of its text inside links. The best container shows where
-the article is; all of the article, main element or page around it is kept.
+discounted by the share of its text inside links. The best container is the article, or
+the main part of it. What lies beside it, level by level, is kept if it scores as well, if it is text of the same
+level, if it holds the title, or if an article or main element holds both.
 Navigation, adverts, forms, notices and reader comments are left out by element
-and by class name, and so are groups of links beside the best container. A class
-name does not count where it marks the article itself or much of the page.
+and by class name, and so are groups of links.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select textarea iframe object svg math dialog menu".split())
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg math dialog menu".split())
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
@@ -30,16 +30,25 @@ BLOCKS = frozenset(
 )
 #: Elements that can group links; a single linked heading, paragraph or list item is text.
 GROUPS = frozenset("div dl ol section table ul".split())
+#: Elements that are text in themselves, wherever they stand beside the article's main part.
+TEXTS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
+#: A division without such a text of its own belongs to the article only with a paragraph of so many unlinked characters.
+LEAST_PARAGRAPH = 80
 #: Roles and words of class and id names that mark what surrounds an article.
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "header footer masthead sidebar widget related recommended share sharing social subscribe newsletter signup login search pagination pager "
-    "cookie cookies consent gdpr notice alert popup modal overlay comment comments disqus respond replies".split()
+    "cookie cookies consent gdpr notice alert popup modal overlay form".split()
 )
-#: Share of the page's unlinked text from which a class or id name is no mark of surroundings:
-#: if all its words are SKIPPED_NAMES ("comments"), and if only some are ("has-sidebar").
-MOST_SKIPPED = {True: 0.8, False: 0.2}
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+#: With these words a name says what a wrapper has or lacks ("has-sidebar"), not what it is.
+ABOUT = frozenset("no not has have with without hide hidden show open closed enabled disabled".split())
+#: A "header" of one of these holds a title.
+ARTICLE_NAMES = frozenset("article content entry post story".split())
+#: Share of the page's unlinked text from which a name is no mark of surroundings, as the article must be in there:
+#: if all its words are SKIPPED_NAMES ("sidebar"), and if only some are ("elementor-widget"). Comments never are the article.
+MOST_SKIPPED = {True: 0.8, False: 0.5}
 _NAME = re.compile(r"[A-Za-z]+")
 _CLOSES = {  # an opening element ends these open ones
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -49,13 +58,15 @@ _CLOSES = {  # an opening element ends these open ones
 class Element:
     """An element with its children (elements and pieces of text) in page order."""
 
-    __slots__ = ("chars", "children", "linked", "marks", "name", "parent", "points", "skipped")
+    __slots__ = ("chars", "children", "inside", "linked", "longest", "marks", "name", "parent", "points", "skipped", "titled")
 
     def __init__(self, name: str, parent: Element | None, skipped: bool) -> None:
         self.name, self.parent, self.skipped = name, parent, skipped
         self.children: list[Element | str] = []
-        self.marks: dict[str, bool] = {}
-        self.points = self.chars = self.linked = 0.0
+        self.marks: dict[str, bool | None] = {}
+        self.points = self.chars = self.linked = self.longest = 0.0
+        self.titled = False
+        self.inside: bool = name in ("article", "main") or parent is not None and parent.inside
 
 
 class _Tree(HTMLParser):
@@ -69,8 +80,8 @@ class _Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in _CLOSES:
             self._close(_CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
-        child = Element(tag, self.at, _is_skipped(tag, attrs))
-        child.marks = _marks(tag, attrs)
+        child = Element(tag, self.at, _is_skipped(tag, attrs) or tag == "header" and not self.at.inside)
+        child.marks = _marks(tag, attrs, self.at.inside)
         self.marked = self.marked or bool(child.marks)
         self.at.children.append(child)
         if tag not in VOID:
@@ -106,14 +117,19 @@ def _is_skipped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> dict[str, bool]:
-    """Class and id names with words that mark surroundings, and whether all their words do."""
-    marks = {}
+def _marks(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> dict[str, bool | None]:
+    """Names with words that mark surroundings: whether all their words do, or None for reader comments."""
+    marks: dict[str, bool | None] = {"form": True} if tag == "form" else {}
     if tag not in ("html", "body", "article", "main"):
         for name in (n for attr, value in attrs if attr in ("class", "id") and value for n in value.lower().split()):
-            words = _NAME.findall(name)
-            if not SKIPPED_NAMES.isdisjoint(words):
-                marks[name] = SKIPPED_NAMES.issuperset(words)
+            words = set(_NAME.findall(name))
+            if not ABOUT.isdisjoint(words):
+                continue
+            if not COMMENT_NAMES.isdisjoint(words):
+                marks[name] = None
+            elif found := words & SKIPPED_NAMES:
+                if found != {"header"} or not inside and ARTICLE_NAMES.isdisjoint(words):
+                    marks[name] = found == words
     return marks
 
 
@@ -134,23 +150,30 @@ def _measure(e: Element) -> tuple[str, list[Element]]:
     inner = [c for c in e.children if isinstance(c, Element) and not c.skipped]
     e.chars = len(own.strip()) + sum(c.chars for c in inner)
     e.linked = e.chars if e.name == "a" else sum(c.linked for c in inner)
+    e.titled = e.name in ("h1", "main") or any(c.titled for c in inner)
     return own, inner
 
 
 def _skip_marked(root: Element) -> None:
-    """Skip what class and id names mark as surroundings, but not the article or much of the page."""
-    kept, marked = [], []
+    """Skip what class and id names mark as surroundings, but not the article or most of the page."""
+    marked = []
     for e, over in _walk(root):
         if over:
             _measure(e)
-            if e.name in ("article", "main"):
-                kept.append(e)
             if e.marks:
                 marked.append(e)
+    for e in marked:  # a wrapper with the page's title or main part is not the comments that it is named for
+        e.skipped = None in e.marks.values() and not e.titled
+
+    articles = []
+    for e, over in _walk(root):
+        if over:
+            _measure(e)
+            if e.name in ("article", "main"):
+                articles.append(e)
     unlinked = lambda e: e.chars - e.linked
-    articles = [e for e in kept if e.name == "article"]
     around = set()
-    for e in [e for e in kept if e.name == "main"] + ([max(articles, key=unlinked)] if articles else []):
+    for e in [e for e in articles if e.name == "main"] + sorted((e for e in articles if e.name == "article"), key=unlinked)[-1:]:
         while e is not None and e not in around:
             around.add(e)
             e = e.parent
@@ -163,7 +186,8 @@ def _skip_marked(root: Element) -> None:
                 text[name] += unlinked(e)
             within[name] += -1 if over else 1
     for e in marked:
-        e.skipped = e not in around and any(text[name] <= MOST_SKIPPED[whole] * unlinked(root) for name, whole in e.marks.items())
+        names = [(name, whole) for name, whole in e.marks.items() if whole is not None]
+        e.skipped = e.skipped or e not in around and any(text[name] <= MOST_SKIPPED[whole] * unlinked(root) for name, whole in names)
 
 
 def _score(root: Element) -> None:
@@ -172,9 +196,11 @@ def _score(root: Element) -> None:
             continue
         own, inner = _measure(e)
         inline = [c for c in inner if c.name not in BLOCKS]
+        e.longest = max((c.longest for c in inner), default=0)
         prose = own.strip() or any(c.chars for c in inline)
         if e.name in BLOCKS and prose:
             size = len(own.strip()) + sum(c.chars for c in inline)
+            e.longest = max(e.longest, size - sum(c.linked for c in inline))
             points = (1 + min(size / 100, 30) + own.count(",")) * (1 - e.linked / max(e.chars, 1))
             up, share = e.parent, 1.0
             while up is not None and share > 0.01:
@@ -214,29 +240,35 @@ def _value(e: Element) -> float:
     return e.points * (1 - e.linked / max(e.chars, 1))
 
 
-def _article(best: Element) -> Element:
-    """All that belongs together around the best container."""
-    above = [best]
-    while above[-1].parent is not None:
-        above.append(above[-1].parent)
-    top = next((e for e in reversed(above) if e.name in ("article", "main")), above[-1])
+def _keep_article(best: Element) -> None:
+    """Skip all that does not belong to the best container, and groups of links anywhere."""
 
-    def belongs(e: Element | str) -> bool:
-        if isinstance(e, str) or e.skipped or e is top:
+    def belongs(e: Element | str, level: int) -> bool:
+        """Whether what lies beside the article's main part, or ``level`` elements further out, is part of the article."""
+        if isinstance(e, str):
+            return level == 0 or len(e.strip()) >= LEAST_PARAGRAPH
+        if e.skipped or e.linked > e.chars / 2:
             return False
-        return _value(e) >= max(10, _value(best) / 5) or e.name in ("p", "h1", "h2") and 0 <= e.linked < e.chars / 4
-
-    while top.parent is not None and any(map(belongs, top.parent.children)):
-        top = top.parent
-
-    todo = [top] if top is not best else []
+        if _value(e) >= max(10, _value(best) / 5) or e.titled or e.name == "h2":
+            return True
+        return level == 0 and (e.name in TEXTS or e.name not in BLOCKS or e.longest >= LEAST_PARAGRAPH)
+
+    # The body is no container of its own: what lies in it lies beside the article's text.
+    outer, inner, level = (best, None, 0) if best.name in ("body", "html", "") else (best.parent, best, 0)
+    above = {best}
+    while outer is not None:
+        above.add(outer)
+        if not outer.inside:
+            outer.children = [c for c in outer.children if c is inner or belongs(c, level)]
+            level += 1
+        outer, inner = outer.parent, outer
+    todo = [inner]
     while todo:
         for e in todo.pop().children:
-            if isinstance(e, Element) and not e.skipped and e is not best:
+            if isinstance(e, Element) and not e.skipped:
                 e.skipped = e.name in GROUPS and e.linked > e.chars / 2 and e not in above
                 if not e.skipped:
                     todo.append(e)
-    return top
 
 
 def main_text(html: str) -> str:
@@ -248,7 +280,9 @@ def main_text(html: str) -> str:
         _skip_marked(tree.root)
     _score(tree.root)
     containers = [e for e, over in _walk(tree.root) if over and e.points > 0]
-    return "\n".join(_blocks([_article(max(containers, key=_value)) if containers else tree.root]))
+    if containers:
+        _keep_article(max(containers, key=_value))
+    return "\n".join(_blocks([tree.root]))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -229,7 +229,7 @@ def encode_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIE
 def vector_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The code of every vector, with its error and that of all vectors of its label."""
     found = encode_vectors(spark.read.parquet(f"{raw_dir}/embeddings.parquet"))
-    labels = found.rows.groupBy("label").agg(F.sum("error").alias("label_error")).checkpoint()
+    labels = found.rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")).checkpoint()
     digest = sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
-    rows = join_group_values(found.rows, labels, "label", spread_by="vec_id")
+    rows = join_group_values(found.rows, labels, "label", size="n", spread_by="vec_id")
     return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

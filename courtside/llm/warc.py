@@ -106,8 +106,8 @@ def write_warc(records: DataFrame, folder: str, least_revisit: int = 0) -> DataF
     rows = records.select("id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     own = F.when(F.length("payload") >= least_revisit, F.sha2("payload", 256))
     rows = rows.withColumn("same", own)
-    groups = rows.where("same IS NOT NULL").groupBy("same").agg(F.max("id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    rows = join_group_values(rows, groups, "same", spread_by="id", how="left")
+    groups = rows.where("same IS NOT NULL").groupBy("same").agg(F.max("id").alias("response"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    rows = join_group_values(rows, groups, "same", size="n", spread_by="id", how="left")
     refers_to = F.when(F.col("response") != F.col("id"), F.col("response").cast("string"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     packed = rows.select(F.col("id").cast("string"), "url", "payload", refers_to.alias("refers_to"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.llm import decontaminate
 from courtside.llm.chat_format import format_chats
 from courtside.llm.decontaminate import MASKS, find_contamination
 from courtside.llm.html_text import main_text
@@ -168,3 +169,54 @@ def test_quality_on_held_out_labels(spark, data_root):
     rows = scored.where("held_out").select("quality", "predicted", "score").collect()
     assert np.mean([r.quality == r.predicted for r in rows]) > 0.95
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+_STORY = [f"Part {i}, of the story, " + "word " * 40 + "end." for i in range(3)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{story}", "<article>{story}</article>", "<div>{story}</div>", "<form id=aspnet><div>{story}</div></form>", "<main><div>{story}</div></main>",
+        "<div class=page><div class=site-top><a href=/>Home</a></div><div class=text>{story}</div><div>All rights reserved</div></div>",
+        "<div>Your daily paper</div><div><b>Weather</b> sunny, 21 degrees</div><div>{story}</div><div>All rights reserved</div>",
+        "<div>Your daily paper</div>{story}<div>All rights reserved</div>",
+    ],
+)
+@pytest.mark.parametrize("comments", ["", "<ol class='comment-list'>{0}{0}</ol>", "<section id=comments>{0}{0}{0}{0}{0}</section>"])
+def test_only_the_story_is_kept(page, comments):
+    # Made-up reader comments, also far longer than the story, inside and outside of it.
+    said = "<li><article class=comment-body><p>" + "I think, well, that this is so. " * 30 + "</p></article></li>"
+    story = "".join(f"<p>{p}</p>" for p in _STORY)
+    for inner, outer in ((comments.format(said), ""), ("", comments.format(said))):
+        assert main_text(f"<body><nav>Menu</nav>{page.format(story=story + inner)}{outer}<footer>Imprint</footer>").split("\n") == _STORY
+
+
+def test_titles_in_headers_stay():
+    story = "".join(f"<p>{p}</p>" for p in _STORY)
+    for page in (
+        f"<header><h1><a href=/>Site</a></h1></header><article><header><h1>Title</h1><p>Opening</p></header>{story}</article>",
+        f"<div class='content-header'><h1>Title</h1><p>Opening</p></div><div>{story}</div>",
+        f"<div class='page-top'><a href=/>Site</a></div><div><div><h1>Title</h1><p>Opening</p></div><div class='post-body'>{story}</div></div>",
+    ):
+        assert main_text(f"<body>{page}</body>").split("\n") == ["Title", "Opening", *_STORY]
+
+
+def test_the_score_chooses_the_article():
+    story, other = "".join(f"<p>{p}</p>" for p in _STORY), "<p>" + "Another text without any comma and of some length. " * 2 + "</p>"
+    page = f"<body><div><div>{other}</div></div><div><div>{story}</div></div></body>"
+    assert main_text(page).split("\n") == _STORY
+    assert main_text(page.replace(story, "<p>Gone.</p>")) == other[3:-4].strip()
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_contamination_of_long_items(spark, monkeypatch, most):
+    for limit in ("MOST_BROADCAST_SEEDS", "MOST_BROADCAST_BLOCKS"):
+        monkeypatch.setattr(decontaminate, limit, most)
+    item = [f"word{i}" for i in range(9_000)]
+    docs = {"all": ["so", *item], "part": item[700:715], "changed": [w if i % 6 else "x" for i, w in enumerate(item[:3000])], "little": item[500:510], "none": item[::-1]}
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "word9 word8 word7")], "item_id int, text string")
+    rows = spark.createDataFrame([(n, " ".join(w)) for n, w in docs.items()] * 2, "doc_id string, text string")
+    got = {(r.doc_id, r.item): (r.n_words, round(r.similarity, 3)) for r in find_contamination(rows, bench).collect()}
+    assert got.pop(("changed", "1"))[1] == pytest.approx(0.278, abs=0.001)
+    assert got == {("all", "1"): (9_000, 1.0), ("part", "1"): (9_000, 0.002), ("none", "2"): (3, 1.0)}

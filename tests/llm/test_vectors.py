@@ -63,12 +63,16 @@ def test_codes_of_few_and_of_no_vectors(spark):
 
 
 @pytest.mark.parametrize("most_broadcast", [0, group_values.MOST_BROADCAST_GROUPS])
-def test_group_values_reach_every_row(spark, most_broadcast):
+def test_group_values_reach_every_row(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(group_values, "MOST_BROADCAST_GROUPS", most_broadcast)
+    monkeypatch.setattr(group_values, "LARGE_GROUP", 50)
     rows = spark.createDataFrame([(i, None if i % 3 else i % 5) for i in range(200)], "id int, k int")
-    groups = rows.groupBy("k").count()
-    got = join_group_values(rows, groups, "k", "id", most_broadcast=most_broadcast).collect()
-    sizes = {r.k: r["count"] for r in groups.collect()}
-    assert len(got) == 200 and all(r["count"] == sizes[r.k] for r in got)
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.max("id").alias("last")).where("k IS NULL OR k > 0")
+    last = {r.k: r["last"] for r in groups.collect()}
+    for how in ("inner", "left"):
+        got = join_group_values(rows, groups, "k", "n", "id", how).collect()
+        want = [(i, k, last.get(k)) for i, k in map(tuple, rows.collect()) if how == "left" or k in last]
+        assert sorted(map(tuple, got)) == sorted(want)
 
 
 def _brute_negatives(rows, anchor, positives, negatives, low, high):
