@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.llm.decontaminate import find_contamination
+from courtside.llm.decontaminate import SPAN, find_contamination
 from courtside.llm.exact_duplicates import exact_duplicates
 from courtside.llm.id_sets import counted_ids
 from courtside.llm.near_duplicates import near_duplicates
@@ -39,14 +40,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without passages of the benchmark; items of a few words, which stand in clean texts too, do not count."""
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.col("n_words") >= SPAN)
     return docs.join(counted_ids(found.select("doc_id")), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, each with how many ``times`` it is taken."""
-    return docs.join(mix_sources(docs).drop("source").where("times > 0"), "doc_id")
+    """The documents of the mix, each with how many ``times`` it is taken.
+
+    Columns of the mix replace those of the same name. Rows that repeat a document are taken alike.
+    """
+    mixed = mix_sources(docs).drop("source").where("times > 0")
+    found = ["times", *(c for c in mixed.columns if c not in ("doc_id", "times"))]
+    taken = mixed.groupBy("doc_id").agg(F.max(F.struct(*found)).alias("taken")).select("doc_id", "taken.*")
+    return docs.drop(*found).join(taken, "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
