@@ -11,7 +11,8 @@ most typical document, then to the nearest neighbour of that one (edited copies
 all lie around their original, so this step finds it), and its members are also listed under every other value
 of their sketches, where documents that share edits meet in short lists. What
 stays apart after that although nearly all of it stands in long lists is compared
-with the whole group, in blocks. So no group is ever expanded into all its pairs.
+with those of the group that share one of its rarest shingles, in blocks where they are many. So no group is ever
+expanded into all its pairs, and documents that only share a long passage are not compared at all.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
+from courtside.llm.group_values import join_group_values
 from courtside.llm.id_sets import counted_ids
 from courtside.llm.scratch import scratch_tables
 from courtside.llm.words import list_column, mix, shingle_sets, text_blocks, word_hashes
@@ -175,17 +177,58 @@ def _links_of_blocks(apart: pa.Table, members: pa.Table, percent: int) -> pa.Tab
     return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
 
 
-def _links_of_left_out(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(placed: DataFrame, sets: DataFrame, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The ``key`` of each document's rarest shingles within its group, so many that similar documents share one.
+
+    Two sets that agree to ``percent`` cannot both leave out the shared shingles when each gives the first
+    100 - ``percent`` percent (and one more) of its shingles in a common order.
+    """
+    shingles = placed.join(sets, "id").select(*placed.columns, F.explode("shingles").alias("shingle"))
+    shingles = shingles.select(*placed.columns, F.xxhash64("group", "shingle").alias("key"))
+    common = shingles.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") > SHORT_LIST)
+    common = keep(common.withColumn("frequency", F.col("documents")), "common")
+    rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "key")
+    known = join_group_values(shingles, common, "key", size="documents", spread_by="id", how="left")
+    ordered = known.groupBy(*placed.columns).agg(F.sort_array(F.collect_list(rarity)).alias("shingles"))
+    first = F.slice("shingles", 1, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    return keep(ordered.select(*placed.columns, F.explode(F.transform(first, lambda s: s["key"])).alias("key")), "prefixes")
+
+
+def _may_meet(placed: DataFrame, sets: DataFrame, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Of documents that may have missing links: pairs ``(a, b)`` that share a rare shingle, and documents that share frequent ones."""
+    prefixes = _prefixes(placed, sets, percent, keep)
+    lists = prefixes.groupBy("key").agg(
+        F.count("*").alias("n"), F.count("*").alias("documents"), F.min("component_id").alias("least"), F.max("component_id").alias("most"), F.bool_or("apart").alias("any_apart")
+    )
+    lists = keep(lists.where("any_apart AND least <> most").select("key", "n", "documents"), "prefix_lists")
+    listed = join_group_values(prefixes.select("group", "id", "component_id", "apart", "key"), lists, "key", size="n", spread_by="id")
+    short = listed.where(F.col("documents") <= SHORT_LIST)
+    other = short.select("key", F.col("id").alias("b"), F.col("component_id").alias("other_id"), F.col("apart").alias("other_apart"))
+    pairs = short.withColumnRenamed("id", "a").join(other, "key").where("a < b AND component_id <> other_id AND (apart OR other_apart)")
+    return pairs.select("a", "b").distinct(), listed.where(F.col("documents") > SHORT_LIST).select("group", "id").distinct()
+
+
+def _links_of_left_out(
+    members: DataFrame, components: DataFrame, sets: DataFrame, percent: int, keep: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     """Links ``(a, b)`` between components that share a hub but were not connected yet.
 
-    A missing link has an end outside the hub's component. Only such documents
-    are compared with all members, on full sets and in blocks of bounded size.
+    A missing link has an end outside the hub's component, and its documents share one of their rarest shingles. If few
+    share it, they are compared in pairs. Only documents that share frequent ones
+    are compared with all others of the group, on full sets and in blocks of bounded size.
     """
     of = lambda name: components.toDF(name, f"{name}_component")
     placed = members.join(of("hub"), "hub", "left").join(of("id"), "id", "left").select(
         F.coalesce("hub_component", "hub").alias("group"), "id", F.coalesce("id_component", "id").alias("component_id")
     ).distinct()
-    placed = placed.join(sets.select("id", F.size("shingles").alias("n")), "id").withColumn("apart", F.col("group") != F.col("component_id")).checkpoint()
+    placed = placed.join(sets.select("id", F.size("shingles").alias("n")), "id").withColumn("apart", F.col("group") != F.col("component_id"))
+    placed = keep(placed, "placed")
+    placed = keep(placed.join(placed.where("apart").select("group").distinct(), "group", "left_semi"), "left_out")
+    pairs, crowded = _may_meet(placed, sets, percent, keep)
+    of_pair = placed.select("id", "component_id").distinct()
+    linked = _compared(pairs, sets, percent).where("linked").select("a", "b")
+    linked = linked.join(of_pair.toDF("a", "component_a"), "a").join(of_pair.toDF("b", "component_b"), "b").select("component_a", "component_b")
+    placed = keep(placed.join(crowded, ["group", "id"], "left_semi"), "crowded")
     blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
     sizes = placed.groupBy("group").agg(blocks(F.sum("n")).alias("blocks"), blocks(F.sum(F.when(F.col("apart"), F.col("n")))).alias("apart_blocks"))
     placed = placed.join(sizes.where("apart_blocks > 0"), "group")
@@ -199,7 +242,7 @@ def _links_of_left_out(members: DataFrame, components: DataFrame, sets: DataFram
     apart, others = (side.join(sets, "id").select(columns).toDF(*columns).groupBy("group", "i", "j") for side in (apart, others))
     kind = members.schema["id"].dataType.simpleString()
     compare = lambda left, right: _links_of_blocks(left, right, percent)
-    return apart.cogroup(others).applyInArrow(compare, f"a {kind}, b {kind}")
+    return apart.cogroup(others).applyInArrow(compare, f"a {kind}, b {kind}").union(linked)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -233,7 +276,7 @@ def _grouped(texts: DataFrame, width: int, percent: int, keep: Callable[[DataFra
     links = compared.where("linked").select("a", "b").union(further.where("linked").select("a", "b"))
 
     components = connected_components(links)
-    joined = connected_components(_links_of_left_out(members, components, sets, percent)).toDF("component_id", "joined_id")
+    joined = connected_components(_links_of_left_out(members, components, sets, percent, keep)).toDF("component_id", "joined_id")
     groups = nodes.select("set_key", "id").join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     groups = groups.join(joined, "component_id", "left").select("set_key", F.coalesce("joined_id", "component_id").alias("component_id"))
     component = F.coalesce("component_id", "id")

@@ -6,7 +6,9 @@ import random
 from itertools import combinations
 
 from courtside.llm.exact_duplicates import chunks, exact_duplicates
+from courtside.llm import near_duplicates as operator
 from courtside.llm.near_duplicates import _links_of_left_out, near_duplicates
+from courtside.llm.scratch import scratch_tables
 
 
 def _docs():
@@ -51,10 +53,31 @@ def test_documents_left_out_of_a_group_are_compared_with_all_members(spark):
     sets = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, shingles array<long>")
     members = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 4)], "hub long, id long")
     components = spark.createDataFrame([(1, 1), (2, 1)], "id long, component_id long")
-    found = {frozenset(r) for r in _links_of_left_out(members, components, sets, 85).collect()}
+    with scratch_tables(spark) as keep:
+        found = {frozenset(r) for r in _links_of_left_out(members, components, sets, 85, keep).collect()}
     assert found == {frozenset((1, 3))}  # 3 is close to 2, which is in the component of 1, but not to 1
 
 
+def test_a_shared_passage_makes_no_comparisons(spark, monkeypatch):
+    # Made-up documents that share three quarters of their words; two of them are edited copies.
+    r = random.Random(8)
+    passage = [f"p{i}" for i in range(150)]
+    texts = [" ".join(passage + [f"w{r.randrange(10**9)}" for _ in range(45)]) for _ in range(400)]
+    texts.append(texts[7].replace("p3 ", "x "))
+    seen, may_meet = [], operator._may_meet
+
+    def counted(placed, *rest):
+        pairs, crowded = may_meet(placed, *rest)
+        seen.append((placed.select("id").distinct().count(), pairs.count(), crowded.count()))
+        return pairs, crowded
+
+    monkeypatch.setattr(operator, "_may_meet", counted)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 400 else i for i in range(401)}
+    # Hundreds of documents lie in the passage's group, and none of them is compared with the others.
+    assert len(seen) == 1 and seen[0][0] > 300 and seen[0][1:] == (0, 0)
+
+
 def test_exact_duplicates_keep_the_largest_id(spark):
     docs = _docs() + [(1000 + i, t) for i, t in _docs()[::3]]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, recipe string")
