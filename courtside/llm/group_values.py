@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Groups up to this number are broadcast (their rows must be short); of more, only the large ones are.
-MOST_BROADCAST_GROUPS = 1_000_000
+MOST_BROADCAST_GROUPS = 300_000
 #: A group with more rows than this is large. A table has at most one such group for as many of its rows.
 LARGE_GROUP = 100_000
 

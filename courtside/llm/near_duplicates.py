@@ -35,6 +35,7 @@ from courtside.llm.words import list_column, mix, shingle_sets, text_blocks, wor
 SKETCH = 64  # retained hashes per document
 LISTED = 8  # of these, the values that list every document; a pair at 0.8 misses all with chance 0.2 ** 8
 SHORT_LIST = 24  # documents in a list that proposes all its pairs
+DIRECT = 1_000_000  # up to so many pairs within groups are compared without looking for shared rare shingles first
 BLOCK_SHINGLES = 1_000_000  # shingles on each side of a block comparison (8 MB)
 
 
@@ -213,9 +214,10 @@ def _links_of_left_out(
 ) -> DataFrame:
     """Links ``(a, b)`` between components that share a hub but were not connected yet.
 
-    A missing link has an end outside the hub's component, and its documents share one of their rarest shingles. If few
-    share it, they are compared in pairs. Only documents that share frequent ones
-    are compared with all others of the group, on full sets and in blocks of bounded size.
+    A missing link has an end outside the hub's component. Such documents are compared with all others of
+    the group, on full sets and in blocks of bounded size. Where that would be much work, only
+    documents that share one of their rarest shingles can be similar: if few share it, they are compared in
+    pairs, and only those that share frequent ones in blocks. Both ways find the same links.
     """
     of = lambda name: components.toDF(name, f"{name}_component")
     placed = members.join(of("hub"), "hub", "left").join(of("id"), "id", "left").select(
@@ -223,12 +225,15 @@ def _links_of_left_out(
     ).distinct()
     placed = placed.join(sets.select("id", F.size("shingles").alias("n")), "id").withColumn("apart", F.col("group") != F.col("component_id"))
     placed = keep(placed, "placed")
-    placed = keep(placed.join(placed.where("apart").select("group").distinct(), "group", "left_semi"), "left_out")
-    pairs, crowded = _may_meet(placed, sets, percent, keep)
-    of_pair = placed.select("id", "component_id").distinct()
-    linked = _compared(pairs, sets, percent).where("linked").select("a", "b")
-    linked = linked.join(of_pair.toDF("a", "component_a"), "a").join(of_pair.toDF("b", "component_b"), "b").select("component_a", "component_b")
-    placed = keep(placed.join(crowded, ["group", "id"], "left_semi"), "crowded")
+    of_group = placed.groupBy("group").agg((F.count("*") * F.count_if("apart")).alias("pairs"))
+    linked = None
+    if (of_group.agg(F.sum("pairs")).first()[0] or 0) > DIRECT:
+        placed = keep(placed.join(of_group.where("pairs > 0").select("group"), "group", "left_semi"), "left_out")
+        pairs, crowded = _may_meet(placed, sets, percent, keep)
+        of_pair = placed.select("id", "component_id").distinct()
+        linked = _compared(pairs, sets, percent).where("linked").select("a", "b")
+        linked = linked.join(of_pair.toDF("a", "component_a"), "a").join(of_pair.toDF("b", "component_b"), "b").select("component_a", "component_b")
+        placed = keep(placed.join(crowded, ["group", "id"], "left_semi"), "crowded")
     blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
     sizes = placed.groupBy("group").agg(blocks(F.sum("n")).alias("blocks"), blocks(F.sum(F.when(F.col("apart"), F.col("n")))).alias("apart_blocks"))
     placed = placed.join(sizes.where("apart_blocks > 0"), "group")
@@ -242,7 +247,8 @@ def _links_of_left_out(
     apart, others = (side.join(sets, "id").select(columns).toDF(*columns).groupBy("group", "i", "j") for side in (apart, others))
     kind = members.schema["id"].dataType.simpleString()
     compare = lambda left, right: _links_of_blocks(left, right, percent)
-    return apart.cogroup(others).applyInArrow(compare, f"a {kind}, b {kind}").union(linked)
+    links = apart.cogroup(others).applyInArrow(compare, f"a {kind}, b {kind}")
+    return links if linked is None else links.union(linked)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

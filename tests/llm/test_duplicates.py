@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from courtside.llm.exact_duplicates import chunks, exact_duplicates
 from courtside.llm import near_duplicates as operator
 from courtside.llm.near_duplicates import _links_of_left_out, near_duplicates
@@ -34,7 +36,9 @@ def _shingles(text, width):
     return {tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("direct", [-1, operator.DIRECT])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, direct):
+    monkeypatch.setattr(operator, "DIRECT", direct)
     docs = _docs()
     sets = {i: _shingles(t, 3) for i, t in docs}
     group = {i: i for i in sets}
@@ -72,6 +76,7 @@ def test_a_shared_passage_makes_no_comparisons(spark, monkeypatch):
         return pairs, crowded
 
     monkeypatch.setattr(operator, "_may_meet", counted)
+    monkeypatch.setattr(operator, "DIRECT", 10_000)
     got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 400 else i for i in range(401)}
     # Hundreds of documents lie in the passage's group, and none of them is compared with the others.
