@@ -32,11 +32,11 @@ from courtside.sources.raw import read_raw
 from courtside.sources.staging import staged
 
 # Raw text columns the team inputs must carry (types are checked as text or numbers).
-_TEAM_SUMMARY_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string")] + [
+TEAM_SUMMARY_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string")] + [
     (c, t) for c, t in SILVER_TEAM if c not in ("season", "abbreviation", "ingest_date", "g") and not c.endswith("_per_game")
     and c not in ("fg_percent", "x3p_percent", "x2p_percent", "ft_percent")
 ]
-_TEAM_PER_GAME_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string"), ("g", "int")] + [
+TEAM_PER_GAME_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string"), ("g", "int")] + [
     (c, t) for c, t in SILVER_TEAM if c.endswith("_per_game") or c in ("fg_percent", "x3p_percent", "x2p_percent", "ft_percent")
 ]
 
@@ -82,8 +82,8 @@ def publish_silver_players(
 
 def publish_silver_teams(summaries: DataFrame, per_game: DataFrame, silver_root: str, month: str | None = None) -> str:
     """Cleanse and merge both team inputs up to ``month``; write that month's snapshot."""
-    assert_schema(summaries, _TEAM_SUMMARY_INPUT)
-    assert_schema(per_game, _TEAM_PER_GAME_INPUT)
+    assert_schema(summaries, TEAM_SUMMARY_INPUT)
+    assert_schema(per_game, TEAM_PER_GAME_INPUT)
     month = month or newest_month(summaries)
     if month is None:
         raise ValueError("no team rows to publish")
@@ -139,8 +139,7 @@ def publish_all_gold(silver_player_df: DataFrame, silver_team_df: DataFrame, gol
         (gold_teams(silver_team_df), gold_team_root, GOLD_TEAM, ["season"]),
     ):
         with staged(gold, what="gold rows") as rows:
-            seasons = [r[0] for r in rows.select("season").distinct().collect()]
-            written += lake.write_changed(rows, root, contract, partition_cols, seasons)
+            written += lake.write_changed(rows, root, contract, partition_cols)
     return written
 
 
@@ -194,7 +193,7 @@ def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str,
     return merged
 
 
-def _typed_ids(rows: DataFrame) -> DataFrame:
+def typed_ids(rows: DataFrame) -> DataFrame:
     """Parsed text rows with ``season`` (and ``seas_id``) as numbers and empty fields as NULL."""
     text = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" and c != "ingest_date" else F.col(c) for c, t in rows.dtypes]
     rows = rows.select(*text).withColumn("season", F.trim("season").try_cast("int"))
@@ -218,7 +217,7 @@ def bronze_to_silver_players(
     ]
     since = max(earlier, default=None)
     rows, _quarantine = read_bronze_table(spark, bronze_root, "csv/Player Totals.csv", columns, month, upto=True, since=since)
-    raw = _typed_ids(rows.select(*columns, "ingest_date"))
+    raw = typed_ids(rows.select(*columns, "ingest_date"))
     previous = None if since is None else lake.read_silver_players(spark, silver_root, since)
     return publish_silver_players(raw, silver_root, month, previous)
 
@@ -235,8 +234,8 @@ def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: s
     The exports carry fewer measures than the full contract; absent measures
     are published as NULL and listed in the returned report.
     """
-    summary_cols = [c for c, _ in _TEAM_SUMMARY_INPUT if c != "ingest_date"] + ["lg"]
-    per_game_cols = [c for c, _ in _TEAM_PER_GAME_INPUT if c != "ingest_date"] + ["lg", "team"]
+    summary_cols = [c for c, _ in TEAM_SUMMARY_INPUT if c != "ingest_date"] + ["lg"]
+    per_game_cols = [c for c, _ in TEAM_PER_GAME_INPUT if c != "ingest_date"] + ["lg", "team"]
     summaries, _ = read_bronze_table(spark, bronze_root, "csv/Team Summaries.csv", summary_cols, month, upto=True)
     per_game, _ = read_bronze_table(spark, bronze_root, "csv/Team Stats Per Game.csv", per_game_cols, month, upto=True)
     missing = []
@@ -244,7 +243,7 @@ def bronze_to_silver_teams(spark: SparkSession, bronze_root: str, silver_root: s
         empty = [c for c in df.columns if c not in ("archive", "member", "line_number", "ingest_date")]
         nulls = df.select(*[F.count_if(F.col(c).isNotNull()).alias(c) for c in empty]).first().asDict()
         missing += [f"{df_name}.{c}" for c, n in nulls.items() if n == 0]
-    path = publish_silver_teams(*(_one_line_per_team(_typed_ids(df)) for df in (summaries, per_game)), silver_root, month)
+    path = publish_silver_teams(*(_one_line_per_team(typed_ids(df)) for df in (summaries, per_game)), silver_root, month)
     return path, missing
 
 

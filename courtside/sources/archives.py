@@ -119,14 +119,15 @@ def _slice_rows(zf: zipfile.ZipFile, path: str, slice_bytes: int, contents: bool
     for info, text in checked:
         if not text:
             yield path, info.filename, None, None, None, None, None, f"{info.filename}: not UTF-8 text"
-        elif not contents:
-            yield path, info.filename, 0, 1, None, None, info.file_size, None
+            continue
+        with zf.open(info) as member:
+            header = member.readline(_MOST_HEADER).decode("utf-8", "ignore").rstrip("\r\n")
+        if not contents:
+            yield path, info.filename, 0, 1, header, None, info.file_size, None
         else:
-            line, header = 1, None
+            line = 1
             with zf.open(info) as member:
                 for n, data in enumerate(_cut(member, slice_bytes)):
-                    if header is None:
-                        header = data[: data.find(b"\n") + 1 or None][:_MOST_HEADER].decode("utf-8", "ignore").rstrip("\r\n")
                     yield path, info.filename, n, line, header, data.decode("utf-8"), len(data), None
                     line += data.count(b"\n")
 
@@ -137,7 +138,7 @@ def text_slices(files: DataFrame, spread: bool = True, slice_bytes: int = SLICE_
     Columns: ``archive``, ``member``, ``slice`` (from 0), ``first_line`` (number of the slice's first
     line in the member), ``header`` (the member's first line), ``content``, ``n_bytes`` and ``error``.
     A task holds one slice of about ``slice_bytes`` at a time, whatever the member's size.
-    Without ``contents`` there is one row per member, with its size and no text.
+    Without ``contents`` there is one row per member, with its size and header and no text.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -265,6 +266,11 @@ def split_csv_line(line: F.Column) -> F.Column:
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
+def header_fields(header: str | F.Column = "header") -> F.Column:
+    """The column names of a member's first line; a leading byte-order mark is dropped."""
+    return split_csv_line(F.regexp_replace(header, "^\ufeff", ""))
+
+
 def _spread_lines(slices: DataFrame, extra: Sequence[F.Column | str]) -> DataFrame:
     """One row per line, with its ``line_number``; slices are dealt over the cluster, lines stay where their slice is."""
     spread = slices.repartition("archive", "member", "slice")
@@ -286,7 +292,7 @@ def parse_csv_members(
     member to each of its rows.
     """
     carry = list(carry)
-    header = slices.withColumn("_header", split_csv_line(F.regexp_replace("header", "^\ufeff", "")))
+    header = slices.withColumn("_header", header_fields())
     places = F.array(*[F.array_position("_header", c).cast("int") - 1 for c in columns])
     lines = _spread_lines(header, [*carry, F.size("_header").alias("n_expected"), places.alias("_places")])
     fields = lines.filter((F.col("line_number") > 1) & (F.col("_line") != "")).withColumn("_fields", split_csv_line(F.col("_line")))

@@ -246,18 +246,19 @@ def changed_partitions(rows: DataFrame, published: DataFrame, partition_cols: Se
     return found.filter((F.col("_rows") != 0) | (F.col("_hash") != 0)).select(*partition_cols)
 
 
-def write_changed(df: DataFrame, path: str, contract, partition_cols: Sequence[str], seasons: Sequence[int]) -> int:
-    """Make ``df`` the content of these seasons of a table; partitions that already hold the same rows are not written.
+def write_changed(df: DataFrame, path: str, contract, partition_cols: Sequence[str], seasons: Sequence[int] | None = None) -> int:
+    """Make ``df`` the content of these seasons of a table (of all of it by default); partitions that already hold the same rows are not written.
 
     A run that was stopped is thus continued by starting it again. Returns the number of partitions written or emptied.
     ``df`` is read several times, so it should be a stored table.
     """
     spark = df.sparkSession
-    df = df.select(*names(contract)).filter(F.col("season").isin(list(seasons)))
+    wanted = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
+    df = df.select(*names(contract)).filter(wanted)
     if not path_exists(spark, path):
         changed = df.select(*partition_cols).distinct()
     else:
-        published = read_table(spark, path, contract).filter(F.col("season").isin(list(seasons)))
+        published = read_table(spark, path, contract).filter(wanted)
         changed = changed_partitions(df, published, partition_cols)
     ensure_checkpoint_dir(spark)
     changed = changed.checkpoint()
