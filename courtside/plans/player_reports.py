@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import network, players
+from courtside.operators import network, players, similar_players
 from courtside.plans.layers import gold_player_rows
 from courtside.plans.sql_common import gold_players_sql_with, ratio_sql
 
@@ -326,6 +326,10 @@ def teammate_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return network.teammate_components(gold_player_rows(spark, raw_dir))
 
 
+def player_similarity(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """For every player-season, the ``k`` players of that season with the most similar profile per 36 minutes."""
+    return similar_players.similar_players(gold_player_rows(spark, raw_dir), k)
+
 
 def true_shooting_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
     """True shooting percentage per player and season, stints merged."""
