@@ -5,7 +5,7 @@ stream reads them in arrival order and, in each micro-batch:
 
 1. upserts the batch into the *current game table* - one row per
    ``(game_id, is_home)``, newest ``loaded_at`` winning, partitioned by season
-   and game month so a batch rewrites only the months it touches;
+   so a batch rewrites only the seasons it changes;
 2. optionally refreshes a derived result (streaks, daily totals, standings)
    for just the groups the batch touched, recomputed from the current table.
 
@@ -17,7 +17,7 @@ batch, and every step is idempotent, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.contracts import GAME_SIDE, names, struct_type
 from courtside.operators import games
-from courtside.streaming.merge import drop_placeholders, merge_latest, month_of, read_current, replace_groups
+from courtside.streaming.merge import drop_placeholders, landed_rows, merge_latest, read_current, replace_groups
 
 # Schema of arriving game rows (the raw game log).
 GAME_ROW_SCHEMA = T.StructType(
@@ -46,23 +46,20 @@ GAME_ROW_SCHEMA = T.StructType(
     ]
 )
 
-_CURRENT_SCHEMA = T.StructType(struct_type(GAME_SIDE).fields + [T.StructField("game_month", T.StringType())])
 
-
-def game_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def game_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving game rows, read from ``source_dir`` as files land there."""
-    return spark.readStream.schema(GAME_ROW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    return landed_rows(spark, source_dir, GAME_ROW_SCHEMA, files_per_batch)
 
 
-def upsert_game_batch(batch: DataFrame, current_table: str) -> DataFrame:
-    """Merge one batch of raw game rows into the current game table; returns the batch's sides and the versions they meet."""
-    incoming = games.current_sides(batch).withColumn("game_month", month_of("game_date"))
-    return merge_latest(incoming, current_table, games.SIDE_KEY, ["loaded_at"], ["season", "game_month"])
+def upsert_game_batch(batch: DataFrame, current_table: str, groups: Sequence[str] = ()) -> DataFrame | None:
+    """Merge one batch of raw game rows into the current game table; returns the ``groups`` of its sides and of the versions they meet."""
+    return merge_latest(games.current_sides(batch), current_table, games.SIDE_KEY, ["loaded_at"], ["season"], groups)
 
 
 def read_current_games(spark: SparkSession, current_table: str) -> DataFrame:
     """The current game table with the game-side columns."""
-    return read_current(spark, current_table, _CURRENT_SCHEMA, names(GAME_SIDE), ["season", "game_month"])
+    return read_current(spark, current_table, struct_type(GAME_SIDE), names(GAME_SIDE), ["season"])
 
 
 def _scored(current: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def start_game_upsert(
-    spark: SparkSession, source_dir: str, current_table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, current_table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the current game table up to date as game rows arrive."""
 
@@ -95,7 +92,7 @@ def start_game_streaks(
     current_table: str,
     result_table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep every team-season's win and loss streaks current.
 
@@ -104,9 +101,8 @@ def start_game_streaks(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_game_batch(batch, current_table)
-        touched = changed.select("abbreviation", "season").distinct()
-        replace_groups(_scored(read_current_games(spark, current_table)), touched, games.streaks, result_table, ["season"])
+        touched = upsert_game_batch(batch, current_table, ["abbreviation", "season"])
+        replace_groups(_scored(read_current_games(spark, current_table)), touched, games.streaks, result_table, ["season"], ["season"])
 
     return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
@@ -117,18 +113,17 @@ def start_daily_points(
     current_table: str,
     result_table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep daily league totals (sides, games, points) current; late rows are never dropped."""
 
     def compute(sides: DataFrame) -> DataFrame:
-        return games.daily_points(sides).withColumn("game_month", month_of("game_date"))
+        return games.daily_points(sides).withColumn("game_year", F.year("game_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_game_batch(batch, current_table)
-        touched = changed.select("game_date").distinct().withColumn("game_month", month_of("game_date"))
-        current = _scored(read_current_games(spark, current_table)).withColumn("game_month", month_of("game_date"))
-        replace_groups(current, touched, compute, result_table, ["game_month"])
+        touched = upsert_game_batch(batch, current_table, ["game_date"]).withColumn("game_year", F.year("game_date"))
+        current = _scored(read_current_games(spark, current_table)).withColumn("game_year", F.year("game_date"))
+        replace_groups(current, touched, compute, result_table, ["game_year"])
 
     return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
@@ -139,19 +134,19 @@ def start_team_standings(
     current_table: str,
     result_table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep season records of every team current; a re-sent row changes, never adds, a result."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_game_batch(batch, current_table)
-        touched = changed.select("season", "abbreviation").distinct()
+        touched = upsert_game_batch(batch, current_table, ["season", "abbreviation"])
         replace_groups(
             _scored(read_current_games(spark, current_table)),
             touched,
             games.standings_from_games,
             result_table,
             ["season"],
+            ["season"],
         )
 
     return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
@@ -165,4 +160,4 @@ STANDINGS_COLUMNS = ["season", "abbreviation", "wins", "losses", "win_pct"]
 def read_result(spark: SparkSession, result_table: str, columns: list[str]) -> DataFrame:
     """A derived result table read back with its own column order."""
     rows = spark.read.option("basePath", result_table).parquet(result_table)
-    return drop_placeholders(rows, ["season", "game_month"]).select(*columns)
+    return drop_placeholders(rows, ["season", "game_year"]).select(*columns)

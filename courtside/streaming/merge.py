@@ -9,23 +9,39 @@ table when repeated:
 * :func:`replace_groups` - recompute a derived result for the groups a
   batch touched and replace exactly those groups.
 
-Both rewrite only the partitions the batch touches (dynamic overwrite), also
+Both rewrite only the partitions in which something changes (dynamic overwrite), also
 those that a row leaves. Overwriting keeps a partition for which there are no
 rows, so one that lost its last row gets a row of nulls, which is never read
-back. The rows to write are checkpointed to the session's work folder first, so the
-write never reads files it is replacing.
+back. Spark moves the new files into place once all are written, so a write may
+read the partitions that it replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.operators.cleanse import latest_per_key
 from courtside.session import ensure_checkpoint_dir
 from courtside.sources import lake
+from courtside.sources.staging import staged
+
+
+def landed_rows(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in ``source_dir``.
+
+    By default a batch takes all files that have landed since the last one: a large delivery consists of many
+    files, and a merge for each of them would rewrite the same partitions as many times.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _read_existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
@@ -45,26 +61,41 @@ def merge_latest(
     keys: Sequence[str],
     order: Sequence[str],
     partition_cols: Sequence[str],
-) -> DataFrame:
+    groups: Sequence[str] = (),
+) -> DataFrame | None:
     """Upsert ``incoming`` into ``table``: per key the row greatest in ``order`` wins.
 
     ``incoming`` must carry the partition columns. Earlier versions are found
-    by key in the whole table; only their partitions and those of ``incoming``
-    are then read in full and rewritten. Returns the incoming rows and the
-    versions that the table held before.
+    by key in the whole table, of which only a few columns are read. Rows that are not newer than those
+    change nothing; partitions without newer rows are not written. Returns the distinct values of ``groups``,
+    if any, among the incoming rows and the versions that the table held before.
     """
     spark = incoming.sparkSession
     ensure_checkpoint_dir(spark)
     existing = _read_existing(spark, table, incoming.schema)
+    incoming = latest_per_key(incoming, keys, order)
     if existing is None:
-        lake.write_partitions(latest_per_key(incoming, keys, order).checkpoint(), table, partition_cols)
-        return incoming
-    places = lake.match_rows(existing.select(*dict.fromkeys([*keys, *partition_cols])), incoming, keys).select(*partition_cols)
-    touched = places.unionByName(incoming.select(*partition_cols)).distinct().checkpoint()
-    replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), touched, partition_cols), partition_cols).checkpoint()
-    merged = latest_per_key(replaced.unionByName(incoming), keys, order).checkpoint()
-    lake.write_partitions(lake.with_placeholders(merged, replaced, partition_cols), table, partition_cols)
-    return incoming.unionByName(lake.match_rows(replaced, incoming, keys))
+        lake.write_partitions(incoming, table, partition_cols)
+        stored = _read_existing(spark, table, incoming.schema)
+        return stored.select(*groups).distinct().checkpoint() if groups else None
+    known = reduce(or_, (F.col(c).isNotNull() for c in dict.fromkeys([*keys, *order])))
+    columns = list(dict.fromkeys([*keys, *order, *partition_cols, *groups]))
+    held = existing.filter(known).select(F.lit(True).alias("_held"), *[F.col(c).alias(f"_held_{c}") for c in columns])
+    met = incoming.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys)), "left")
+    with staged(met) as met:
+        before = lambda rows, cols: rows.filter("_held").select(*[F.col(f"_held_{c}").alias(c) for c in cols])
+        touched = met.select(*groups).unionByName(before(met, groups)).distinct().checkpoint() if groups else None
+        newer = met.filter(F.col("_held").isNull() | (F.struct(*order) > F.struct(*[F.col(f"_held_{c}") for c in order])))
+        fresh = newer.select(*incoming.columns)
+        left = before(newer, partition_cols).distinct()
+        changed = fresh.select(*partition_cols).unionByName(left).distinct().checkpoint()
+        if not changed.isEmpty():
+            replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), changed, partition_cols), partition_cols)
+            merged = lake.match_rows(replaced, fresh, keys, "left_anti").unionByName(fresh)
+            if not lake.match_rows(left, fresh, partition_cols, "left_anti").isEmpty():
+                merged = lake.with_placeholders(merged, changed, partition_cols)
+            lake.write_partitions(merged, table, partition_cols)
+    return touched
 
 
 def replace_groups(
@@ -73,33 +104,31 @@ def replace_groups(
     compute: Callable[[DataFrame], DataFrame],
     table: str,
     partition_cols: Sequence[str],
-) -> DataFrame:
+    source_partition_cols: Sequence[str] = (),
+) -> None:
     """Recompute ``compute`` for the groups in ``touched`` and replace them in ``table``.
 
     ``touched`` holds the group key columns (which include the partition
     columns). ``compute`` runs on the source rows of those groups only; rows
-    of untouched groups in the same partitions are kept as they are.
+    of untouched groups in the same partitions are kept as they are. If ``touched`` also names
+    ``source_partition_cols``, other partitions of the source are not read.
     """
     spark = source.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = touched.columns
+    if source_partition_cols:
+        source = lake.in_partitions(source, touched, source_partition_cols)
     fresh = compute(lake.match_rows(source, touched, keys))
     existing = _read_existing(spark, table, fresh.schema)
-    rows = fresh
-    if existing is not None:
+    if existing is None:
+        lake.write_partitions(fresh, table, partition_cols)
+        return
+    with staged(fresh) as fresh:
         replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
-        rows = lake.with_placeholders(lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh), replaced, partition_cols)
-    rows = rows.checkpoint()
-    lake.write_partitions(rows, table, partition_cols)
-    return rows
+        rows = lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh)
+        lake.write_partitions(lake.with_placeholders(rows, replaced, partition_cols), table, partition_cols)
 
 
 def read_current(spark: SparkSession, table: str, schema, columns: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:
     """A merged table read back with a fixed schema and column order."""
     rows = spark.read.schema(schema).option("basePath", table).parquet(table)
     return drop_placeholders(rows, partition_cols).select(*columns)
-
-
-def month_of(date_col: str) -> F.Column:
-    """``YYYY-MM`` of a date, used to partition tables keyed by game date."""
-    return F.date_format(F.col(date_col), "yyyy-MM")
