@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.contracts import SILVER_PLAYER, STINT_KEY, names, struct_type
 from courtside.operators.cleanse import silver_players
-from courtside.streaming.merge import merge_latest, read_current
+from courtside.streaming.merge import landed_rows, merge_latest, read_current
 
 # Arriving player rows: ids and season typed, every measure still text.
 PLAYER_ROW_SCHEMA = T.StructType(
@@ -27,19 +27,18 @@ PLAYER_ROW_SCHEMA = T.StructType(
 )
 
 
-def player_load_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def player_load_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving player load files under ``source_dir``."""
-    return spark.readStream.schema(PLAYER_ROW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    return landed_rows(spark, source_dir, PLAYER_ROW_SCHEMA, files_per_batch)
 
 
-def merge_player_load(batch: DataFrame, silver_table: str) -> DataFrame:
-    """Cleanse one batch of raw player rows and merge it into the silver table."""
-    incoming = silver_players(batch)
-    return merge_latest(incoming, silver_table, STINT_KEY, ["ingest_date", "seas_id"], ["season", "team"])
+def merge_player_load(batch: DataFrame, silver_table: str) -> None:
+    """Cleanse one batch of raw player rows and merge it into the silver table, which is partitioned by season."""
+    merge_latest(silver_players(batch), silver_table, STINT_KEY, ["ingest_date", "seas_id"], ["season"])
 
 
 def start_player_landing(
-    spark: SparkSession, source_dir: str, silver_table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, silver_table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Land player loads as they arrive, keeping the silver table current."""
 
@@ -57,4 +56,4 @@ def start_player_landing(
 
 def read_silver(spark: SparkSession, silver_table: str) -> DataFrame:
     """The current silver table in contract order."""
-    return read_current(spark, silver_table, struct_type(SILVER_PLAYER), names(SILVER_PLAYER), ["season", "team"])
+    return read_current(spark, silver_table, struct_type(SILVER_PLAYER), names(SILVER_PLAYER), ["season"])
