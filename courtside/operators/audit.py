@@ -94,10 +94,14 @@ def late_corrections(raw: DataFrame) -> DataFrame:
 
     A version is a distinct ``(seas_id, ingest_date)``; each version after the
     first is compared column by column (as text, NULL-safe) with the previous
-    one through ``lag`` over that ``seas_id``'s few versions.
+    one through ``lag`` over that ``seas_id``'s few versions. Whole rows are only
+    compared for ids that came more than once and in a finished season, which are few.
     """
     latest_season = raw.agg(F.max("season")).first()[0]
-    rows = raw.distinct()
+    seen = raw.groupBy(F.col("seas_id")).agg(F.count(F.lit(1)).alias("_n"), F.min("season").alias("_first"))
+    again = seen.filter((F.col("_n") > 1) & (F.col("_first") < F.lit(latest_season))).select("seas_id")
+    # The few ids are hashed, so that the many rows need not be sorted to find theirs.
+    rows = raw.join(again.hint("shuffle_hash"), "seas_id", "left_semi").distinct()
     compared = sorted(c for c in rows.columns if c not in ("ingest_date",))
     w = Window.partitionBy("seas_id").orderBy("ingest_date")
     lagged = rows.select(
