@@ -71,8 +71,10 @@ def publish_silver_players(
         raise ValueError("no player rows to publish")
     upto = raw.filter(F.col("ingest_date") <= F.lit(month))
     silver = silver_players(upto) if previous is None else update_silver_players(previous, upto)
-    with staged(silver, what=f"silver player rows up to {month}") as silver:
-        path = lake.write_silver(silver, silver_root, "playerdata", month, ["season", "team"])
+    # A stint is left as soon as one row has its whole key, so nothing needs to be worked out to know whether there are any.
+    if upto.dropna("any", subset=STINT_KEY).isEmpty() and (previous is None or previous.isEmpty()):
+        raise ValueError(f"no silver player rows up to {month}")
+    path = lake.write_silver(silver, silver_root, "playerdata", month, ["season", "team"])
     # The per-column counts of values that failed to cast sit beside the snapshot,
     # in a folder readers of the dataset skip.
     quality_path = f"{lake.silver_path(silver_root, '_quality', month)}/playerdata"
