@@ -30,6 +30,7 @@ from courtside.sources import archives, lake
 from courtside.sources.archives import read_bronze_table
 from courtside.sources.raw import read_raw
 from courtside.sources.staging import staged
+from courtside.streaming.merge import merge_latest
 
 # Raw text columns the team inputs must carry (types are checked as text or numbers).
 TEAM_SUMMARY_INPUT = [("season", "int"), ("abbreviation", "string"), ("ingest_date", "string")] + [
@@ -177,22 +178,13 @@ def refresh_gold_players(silver: DataFrame, gold_root: str) -> DataFrame:
 def upsert_silver_month(spark: SparkSession, raw: DataFrame, silver_table: str, month: str) -> DataFrame:
     """Merge one monthly load into a current silver table; each stint keeps its newest version.
 
-    Only the ``(season, team)`` partitions touched by the load are read,
-    merged and rewritten (dynamic overwrite); all others stay as they are.
-    The merged rows are checkpointed to the work folder before the write, so
-    the write never reads the files it replaces. Merging the same month again
-    rewrites the same rows: the job is idempotent.
+    Only the ``(season, team)`` partitions in which the load changes something are read in full
+    and rewritten (dynamic overwrite); all others stay as they are. Merging the same month again
+    writes nothing.
     """
-    ensure_checkpoint_dir(spark)
     incoming = silver_players(raw.filter(F.col("ingest_date") == F.lit(month)))
-    if lake.path_exists(spark, silver_table):
-        existing = lake.read_table(spark, silver_table, SILVER_PLAYER)
-        combined = lake.in_partitions(existing, incoming, ["season", "team"]).unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest_per_key(combined, STINT_KEY, ["ingest_date", "seas_id"]).checkpoint()
-    lake.write_partitions(merged, silver_table, ["season", "team"])
-    return merged
+    merge_latest(incoming, silver_table, STINT_KEY, ["ingest_date", "seas_id"], ["season", "team"])
+    return lake.read_table(spark, silver_table, SILVER_PLAYER)
 
 
 def typed_ids(rows: DataFrame) -> DataFrame:
@@ -341,8 +333,7 @@ def silver_upsert_new_month(spark: SparkSession, raw_dir: str, month: str | None
     table = new_work_folder(spark, "silver-current")
     if before:
         lake.write_partitions(silver_players(raw, before[-1]), table, ["season", "team"])
-    upsert_silver_month(spark, raw, table, month)
-    return lake.read_table(spark, table, SILVER_PLAYER)
+    return upsert_silver_month(spark, raw, table, month)
 
 
 def scan_season_team_partition(

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from courtside.operators import games
 from courtside.operators.cleanse import silver_players
+from courtside.plans.publish import upsert_silver_month
 from courtside.sources.raw import read_raw
 from courtside.streaming import games as game_streams
 from courtside.streaming import players as player_streams
@@ -78,3 +79,31 @@ def test_games_without_a_date_or_season_stay(spark, tmp_path):
     assert sorted(r.game_id for r in game_streams.read_current_games(spark, current).collect()) == [1, 2, 3, 4]
     daily = game_streams.read_result(spark, result, game_streams.DAILY_COLUMNS).collect()
     assert {(r.game_date, r.games) for r in daily} == {(None, 3), (date(2024, 3, 1), 1)}
+
+
+def _files(folder):
+    return {str(f) for f in folder.rglob("*.parquet")}
+
+
+def test_many_files_are_one_batch_and_a_replay_writes_nothing(spark, tmp_path):
+    # Games made up for the test.
+    side = lambda game: (game, date(2024, 1, game), 2024, "BOS", "NYK", True, 100, 90, 0, 95, datetime(2024, 3, 1), "2024-03")
+    landing, current, checkpoint = (str(tmp_path / name) for name in ("landing", "current", "checkpoint"))
+    for n in (1, 2, 3):
+        _land(spark.createDataFrame([side(n)], game_streams.GAME_ROW_SCHEMA), landing, n)
+    game_streams.start_game_upsert(spark, landing, current, checkpoint).awaitTermination()
+    assert [f.name for f in (tmp_path / "checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
+    before = _files(tmp_path / "current")
+    _land(spark.createDataFrame([side(1)], game_streams.GAME_ROW_SCHEMA), landing, 4)
+    game_streams.start_game_upsert(spark, landing, current, checkpoint).awaitTermination()
+    assert before and _files(tmp_path / "current") == before
+
+
+def test_merging_a_month_again_writes_nothing(spark, tmp_path):
+    # A stint made up for the test; its measures are unknown.
+    row = {"seas_id": 1, "season": 2024, "player_id": "p", "team": "BOS", "ingest_date": "2024-03"}
+    raw = spark.createDataFrame([tuple(row.get(c) for c in player_streams.PLAYER_ROW_SCHEMA.names)], player_streams.PLAYER_ROW_SCHEMA)
+    upsert_silver_month(spark, raw, str(tmp_path / "silver"), "2024-03")
+    before = _files(tmp_path / "silver")
+    assert upsert_silver_month(spark, raw, str(tmp_path / "silver"), "2024-03").count() == 1
+    assert before and _files(tmp_path / "silver") == before
