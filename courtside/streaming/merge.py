@@ -65,34 +65,38 @@ def merge_latest(
 ) -> DataFrame | None:
     """Upsert ``incoming`` into ``table``: per key the row greatest in ``order`` wins.
 
-    ``incoming`` must carry the partition columns. Earlier versions are found
-    by key in the whole table, of which only a few columns are read. Rows that are not newer than those
-    change nothing; partitions without newer rows are not written. Returns the distinct values of ``groups``,
-    if any, among the incoming rows and the versions that the table held before.
+    ``incoming`` must carry the partition columns. Earlier versions are found by key in the whole table, for which
+    only a few columns of both are read and compared. Whole rows are read only of the versions that are newer, and of the
+    partitions that these change; others are not written. Returns the distinct values of ``groups``,
+    if any, among the incoming rows and the versions that they replace.
     """
     spark = incoming.sparkSession
     ensure_checkpoint_dir(spark)
     existing = _read_existing(spark, table, incoming.schema)
-    incoming = latest_per_key(incoming, keys, order)
     if existing is None:
-        lake.write_partitions(incoming, table, partition_cols)
+        lake.write_partitions(latest_per_key(incoming, keys, order), table, partition_cols)
         stored = _read_existing(spark, table, incoming.schema)
-        return stored.select(*groups).distinct().checkpoint() if groups else None
+        return stored.select(*groups).distinct() if groups else None
     known = reduce(or_, (F.col(c).isNotNull() for c in dict.fromkeys([*keys, *order])))
     columns = list(dict.fromkeys([*keys, *order, *partition_cols, *groups]))
     held = existing.filter(known).select(F.lit(True).alias("_held"), *[F.col(c).alias(f"_held_{c}") for c in columns])
-    met = incoming.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys)), "left")
-    with staged(met) as met:
+    arrived = latest_per_key(incoming.select(*columns), keys, order)
+    met = arrived.join(held, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys)), "left")
+    is_newer = F.col("_held").isNull() | (F.struct(*order) > F.struct(*[F.col(f"_held_{c}") for c in order]))
+    # Of the others only the groups are needed: their results may be missing if the last run was stopped.
+    met = met.withColumn("_newer", is_newer)
+    met = met.select(*[F.col(c) if c in ("_newer", *groups) else F.when(F.col("_newer"), F.col(c)).alias(c) for c in met.columns])
+    with staged(met if groups else met.filter("_newer")) as met:
         before = lambda rows, cols: rows.filter("_held").select(*[F.col(f"_held_{c}").alias(c) for c in cols])
         touched = met.select(*groups).unionByName(before(met, groups)).distinct().checkpoint() if groups else None
-        newer = met.filter(F.col("_held").isNull() | (F.struct(*order) > F.struct(*[F.col(f"_held_{c}") for c in order])))
-        fresh = newer.select(*incoming.columns)
+        newer = met.filter("_newer")
         left = before(newer, partition_cols).distinct()
-        changed = fresh.select(*partition_cols).unionByName(left).distinct().checkpoint()
+        changed = newer.select(*partition_cols).unionByName(left).distinct().checkpoint()
         if not changed.isEmpty():
+            fresh = latest_per_key(lake.match_rows(incoming, newer, keys), keys, order)
             replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), changed, partition_cols), partition_cols)
-            merged = lake.match_rows(replaced, fresh, keys, "left_anti").unionByName(fresh)
-            if not lake.match_rows(left, fresh, partition_cols, "left_anti").isEmpty():
+            merged = lake.match_rows(replaced, newer, keys, "left_anti").unionByName(fresh)
+            if not lake.match_rows(left, newer, partition_cols, "left_anti").isEmpty():
                 merged = lake.with_placeholders(merged, changed, partition_cols)
             lake.write_partitions(merged, table, partition_cols)
     return touched

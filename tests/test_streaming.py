@@ -9,6 +9,7 @@ from courtside.operators.cleanse import silver_players
 from courtside.plans.publish import upsert_silver_month
 from courtside.sources.raw import read_raw
 from courtside.streaming import games as game_streams
+from courtside.streaming import merge
 from courtside.streaming import players as player_streams
 
 
@@ -107,3 +108,15 @@ def test_merging_a_month_again_writes_nothing(spark, tmp_path):
     before = _files(tmp_path / "silver")
     assert upsert_silver_month(spark, raw, str(tmp_path / "silver"), "2024-03").count() == 1
     assert before and _files(tmp_path / "silver") == before
+
+
+def test_a_merge_compares_few_columns(spark, tmp_path, monkeypatch):
+    # A game made up for the test.
+    side = (1, date(2024, 1, 1), 2024, "BOS", "NYK", True, 100, 90, 0, 95, datetime(2024, 3, 1), "2024-03")
+    batch = spark.createDataFrame([side], game_streams.GAME_ROW_SCHEMA)
+    compared, staged = [], merge.staged
+    monkeypatch.setattr(merge, "staged", lambda df, *rest: compared.append(set(df.columns)) or staged(df, *rest))
+    for _ in range(2):
+        game_streams.upsert_game_batch(batch, str(tmp_path / "current"))
+    assert len(compared) == 1 and not compared[0] & {"pts", "opp_pts", "poss", "abbreviation"}
+    assert game_streams.read_current_games(spark, str(tmp_path / "current")).count() == 1
