@@ -115,17 +115,18 @@ def replace_groups(
     ``touched`` holds the group key columns (which include the partition
     columns). ``compute`` runs on the source rows of those groups only; rows
     of untouched groups in the same partitions are kept as they are. If ``touched`` also names
-    ``source_partition_cols``, other partitions of the source are not read.
+    ``source_partition_cols``, other partitions of the source are not read. A table that does not exist yet gets
+    the groups of the whole source.
     """
     spark = source.sparkSession
     keys = touched.columns
+    if not lake.path_exists(spark, table):
+        lake.write_partitions(compute(source), table, partition_cols)
+        return
     if source_partition_cols:
         source = lake.in_partitions(source, touched, source_partition_cols)
     fresh = compute(lake.match_rows(source, touched, keys))
     existing = _read_existing(spark, table, fresh.schema)
-    if existing is None:
-        lake.write_partitions(fresh, table, partition_cols)
-        return
     with staged(fresh) as fresh:
         replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
         rows = lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh)

@@ -120,3 +120,10 @@ def test_a_merge_compares_few_columns(spark, tmp_path, monkeypatch):
         game_streams.upsert_game_batch(batch, str(tmp_path / "current"))
     assert len(compared) == 1 and not compared[0] & {"pts", "opp_pts", "poss", "abbreviation"}
     assert game_streams.read_current_games(spark, str(tmp_path / "current")).count() == 1
+
+
+def test_a_new_result_gets_every_group(spark, tmp_path):
+    source = spark.createDataFrame([(2023, "BOS"), (2024, "BOS"), (2024, "BOS")], "season int, team string")
+    count = lambda rows: rows.groupBy("season", "team").count()
+    merge.replace_groups(source, source.filter("season = 2024").select("season").distinct(), count, str(tmp_path / "result"), ["season"])
+    assert _rows(spark.read.parquet(str(tmp_path / "result")).select("season", "count")) == [(2023, 1), (2024, 2)]
