@@ -149,13 +149,16 @@ def publish_all_gold(silver_player_df: DataFrame, silver_team_df: DataFrame, gol
 def refresh_gold_players(silver: DataFrame, gold_root: str) -> DataFrame:
     """Rewrite only those partitions of the gold player table whose rows differ from ``silver``'s, and report them.
 
-    Returns ``season``, ``team``, ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_changed``. Only keys and hashes are shuffled to compare the tables.
+    Returns ``season``, ``team``, ``rows_before``, ``rows_after``, ``rows_added`` and ``rows_changed``. Only keys and hashes of partitions
+    that differ are shuffled to compare the tables.
     """
     ensure_checkpoint_dir(silver.sparkSession)
     with staged(gold_players(silver), what="gold player rows") as rows:
         sides = [(rows, "after")]
         if lake.path_exists(silver.sparkSession, gold_root):
-            sides.append((lake.read_gold_players(silver.sparkSession, gold_root), "before"))
+            published = lake.read_gold_players(silver.sparkSession, gold_root)
+            differing = lake.changed_partitions(rows, published, ["season", "team"]).checkpoint()
+            sides = [(lake.match_rows(df, differing, ["season", "team"], few=True), side) for df, side in ((rows, "after"), (published, "before"))]
         hashed = reduce(DataFrame.unionByName, (
             df.select("season", "team", "player_id", F.xxhash64(*df.columns).alias("hash"), F.lit(side).alias("side")) for df, side in sides
         ))
@@ -170,7 +173,7 @@ def refresh_gold_players(silver: DataFrame, gold_root: str) -> DataFrame:
         )
         changes = changes.filter("rows_added + rows_changed + _removed > 0").drop("_removed").checkpoint()
         if changes.count():
-            changed = lake.match_rows(rows, changes, ["season", "team"])
+            changed = lake.match_rows(rows, changes, ["season", "team"], few=True)
             lake.write_gold_player(lake.with_placeholders(changed, changes, ["season", "team"]), gold_root)
     return changes
 

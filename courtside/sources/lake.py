@@ -157,9 +157,13 @@ def scan_latest_file(spark: SparkSession, prefix: str, suffix: str = ".parquet")
     return spark.read.option("basePath", prefix).parquet(listing[0]["path"])
 
 
-def match_rows(table: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """Rows of ``table`` whose ``keys`` are among those of ``others`` (or are not, with ``left_anti``); NULL equals NULL."""
+def match_rows(table: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi", few: bool = False) -> DataFrame:
+    """Rows of ``table`` whose ``keys`` are among those of ``others`` (or are not, with ``left_anti``); NULL equals NULL.
+
+    With ``few``, which needs a bound on the number of different keys, these are copied to every task and ``table`` is not shuffled.
+    """
     wanted = others.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
+    wanted = F.broadcast(wanted) if few else wanted
     return table.join(wanted, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys)), how)
 
 
@@ -174,7 +178,7 @@ def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence
         known = sorted({r[i] for r in values if r[i] is not None})
         match = F.col(name).isin(known)
         table = table.filter(match | F.col(name).isNull() if any(r[i] is None for r in values) else match)
-    return match_rows(table, touched, partition_cols)
+    return match_rows(table, touched, partition_cols, few=True)
 
 
 def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:

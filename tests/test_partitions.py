@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from courtside.operators.cleanse import silver_players
+from courtside.operators.roster import gold_players
 from courtside.plans import player_reports
 from courtside.sources import lake
+from courtside.sources.raw import read_raw
+from tests.compare import rows_of_spark
 
 
 def _table(spark, path):
@@ -33,3 +37,10 @@ def test_comparison_takes_players_seasons_and_teams(spark, tiny):
     got = player_reports.compare_top_scorers(spark, tiny, ids=[one.player_id], seasons=[one.season]).collect()
     assert got == [one]
     assert player_reports.compare_top_scorers(spark, tiny, ids=[one.player_id], teams=["none"]).count() == 0
+
+
+def test_gold_from_whole_seasons_of_players_takes_one_shuffle(spark, tiny):
+    raw = read_raw(spark, tiny, "player_totals")
+    gold = gold_players(silver_players(raw, by_player=True))
+    assert gold._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of_spark(gold) == rows_of_spark(gold_players(silver_players(raw)))
