@@ -34,7 +34,7 @@ def withdraw_load(
     months = lake.snapshot_months(spark, where.silver)
     for snapshot in (m for m in months if m >= month):
         for dataset, rows, contract, partition_cols in (
-            ("playerdata", silver_players(loads[0], snapshot), SILVER_PLAYER, ["season", "team"]),
+            ("playerdata", silver_players(loads[0], snapshot, by_player=True), SILVER_PLAYER, ["season", "team"]),
             ("teamdata", silver_teams(loads[1], loads[2], snapshot), SILVER_TEAM, ["season"]),
         ):
             path = lake.silver_path(where.silver, dataset, snapshot)

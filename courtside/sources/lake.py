@@ -268,7 +268,7 @@ def write_changed(df: DataFrame, path: str, contract, partition_cols: Sequence[s
     changed = changed.checkpoint()
     count = changed.count()
     if count:
-        write_partitions(with_placeholders(match_rows(df, changed, partition_cols), changed, partition_cols), path, partition_cols)
+        write_partitions(with_placeholders(match_rows(df, changed, partition_cols, few=True), changed, partition_cols), path, partition_cols)
     return count
 
 

@@ -44,3 +44,11 @@ def test_gold_from_whole_seasons_of_players_takes_one_shuffle(spark, tiny):
     gold = gold_players(silver_players(raw, by_player=True))
     assert gold._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert rows_of_spark(gold) == rows_of_spark(gold_players(silver_players(raw)))
+
+
+def test_rows_of_partitions_are_found_without_a_shuffle(spark, tmp_path):
+    spark.range(100).selectExpr("cast(id % 5 as int) as season", "id").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    found = lake.match_rows(rows, spark.createDataFrame([(1,), (None,)], "season int"), ["season"], few=True)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20
