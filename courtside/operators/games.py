@@ -23,20 +23,19 @@ SIDE_KEY = ["game_id", "is_home"]
 SIDE_ORDER = ["game_date", "game_id"]
 
 
+def clean_sides(games: DataFrame) -> DataFrame:
+    """The game-side columns of every row, codes trimmed and upper-cased."""
+    codes = ("abbreviation", "opp_abbreviation")
+    return games.select(*[clean_code(c).alias(c) if c in codes else F.col(c) for c in names(GAME_SIDE)])
+
+
 def current_sides(games: DataFrame) -> DataFrame:
     """Newest arrival per ``(game_id, is_home)``, codes trimmed and upper-cased.
 
     Re-sent rows replace earlier ones; exact repeats collapse. Scores may be
     NULL.
     """
-    cols = [c for c in names(GAME_SIDE)]
-    latest = latest_per_key(games.select(*cols), SIDE_KEY, ["loaded_at"])
-    return latest.select(
-        *[
-            clean_code(c).alias(c) if c in ("abbreviation", "opp_abbreviation") else F.col(c)
-            for c in cols
-        ]
-    )
+    return clean_sides(latest_per_key(games.select(*names(GAME_SIDE)), SIDE_KEY, ["loaded_at"]))
 
 
 def game_sides(games: DataFrame) -> DataFrame:

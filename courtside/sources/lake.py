@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.contracts import GOLD_PLAYER, GOLD_TEAM, SILVER_PLAYER, SILVER_TEAM, names, struct_type
@@ -167,18 +167,23 @@ def match_rows(table: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return table.join(wanted, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys)), how)
 
 
-def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def in_partitions(
+    table: DataFrame, touched: DataFrame, partition_cols: Sequence[str], values: Sequence[Row] | None = None
+) -> DataFrame:
     """Rows of ``table`` in the partitions that ``touched`` names; other folders are not read.
 
     The partition values (at most seasons times team codes, or months) are
-    passed as literals, since only those prune folders before the scan.
+    passed as literals, since only those prune folders before the scan. Whoever has
+    collected them already gives them as ``values``.
     """
-    values = touched.select(*partition_cols).distinct().collect()
+    if values is None:
+        values = touched.select(*partition_cols).distinct().collect()
     for i, name in enumerate(partition_cols):
         known = sorted({r[i] for r in values if r[i] is not None})
         match = F.col(name).isin(known)
         table = table.filter(match | F.col(name).isNull() if any(r[i] is None for r in values) else match)
-    return match_rows(table, touched, partition_cols, few=True)
+    # The literals of a single column name its partitions exactly.
+    return table if len(partition_cols) == 1 else match_rows(table, touched, partition_cols, few=True)
 
 
 def _balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ def game_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 def upsert_game_batch(batch: DataFrame, current_table: str, groups: Sequence[str] = ()) -> DataFrame | None:
     """Merge one batch of raw game rows into the current game table; returns the ``groups`` of its sides and of the versions they meet."""
-    return merge_latest(games.current_sides(batch), current_table, games.SIDE_KEY, ["loaded_at"], ["season"], groups)
+    return merge_latest(games.clean_sides(batch), current_table, games.SIDE_KEY, ["loaded_at"], ["season"], groups)
 
 
 def read_current_games(spark: SparkSession, current_table: str) -> DataFrame:
@@ -115,15 +115,20 @@ def start_daily_points(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep daily league totals (sides, games, points) current; late rows are never dropped."""
+    """Keep daily league totals (sides, games, points) current; late rows are never dropped.
 
-    def compute(sides: DataFrame) -> DataFrame:
-        return games.daily_points(sides).withColumn("game_year", F.year("game_date"))
+    The totals have one row a day, so they are partitioned by decade: a folder for each year would hold next to
+    nothing, and opening the files would take longer than computing them. Totals stored by year need a new
+    ``result_table``, which the first batch fills from the current games.
+    """
+
+    def by_decade(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("game_decade", (F.floor(F.year("game_date") / 10) * 10).cast("int"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_game_batch(batch, current_table, ["game_date"]).withColumn("game_year", F.year("game_date"))
-        current = _scored(read_current_games(spark, current_table)).withColumn("game_year", F.year("game_date"))
-        replace_groups(current, touched, compute, result_table, ["game_year"])
+        touched = by_decade(upsert_game_batch(batch, current_table, ["game_date"]))
+        current = by_decade(_scored(read_current_games(spark, current_table)))
+        replace_groups(current, touched, lambda sides: by_decade(games.daily_points(sides)), result_table, ["game_decade"])
 
     return _run(game_row_stream(spark, source_dir, files_per_batch), handle, checkpoint)
 
@@ -160,4 +165,4 @@ STANDINGS_COLUMNS = ["season", "abbreviation", "wins", "losses", "win_pct"]
 def read_result(spark: SparkSession, result_table: str, columns: list[str]) -> DataFrame:
     """A derived result table read back with its own column order."""
     rows = spark.read.option("basePath", result_table).parquet(result_table)
-    return drop_placeholders(rows, ["season", "game_year"]).select(*columns)
+    return drop_placeholders(rows, ["season", "game_decade"]).select(*columns)

@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,8 +75,7 @@ def merge_latest(
     existing = _read_existing(spark, table, incoming.schema)
     if existing is None:
         lake.write_partitions(latest_per_key(incoming, keys, order), table, partition_cols)
-        stored = _read_existing(spark, table, incoming.schema)
-        return stored.select(*groups).distinct() if groups else None
+        return incoming.select(*groups).distinct() if groups else None
     known = reduce(or_, (F.col(c).isNotNull() for c in dict.fromkeys([*keys, *order])))
     columns = list(dict.fromkeys([*keys, *order, *partition_cols, *groups]))
     held = existing.filter(known).select(F.lit(True).alias("_held"), *[F.col(c).alias(f"_held_{c}") for c in columns])
@@ -90,13 +89,15 @@ def merge_latest(
         before = lambda rows, cols: rows.filter("_held").select(*[F.col(f"_held_{c}").alias(c) for c in cols])
         touched = met.select(*groups).unionByName(before(met, groups)).distinct().checkpoint() if groups else None
         newer = met.filter("_newer")
-        left = before(newer, partition_cols).distinct()
-        changed = newer.select(*partition_cols).unionByName(left).distinct().checkpoint()
-        if not changed.isEmpty():
+        left = before(newer, partition_cols).withColumn("_left", F.lit(True))
+        changed = newer.select(*partition_cols, F.lit(False).alias("_left")).unionByName(left)
+        # At most a row for each partition; it tells whether rows only leave that partition.
+        found = changed.groupBy(*partition_cols).agg(F.min("_left").alias("_left")).collect()
+        if found:
             fresh = latest_per_key(lake.match_rows(incoming, newer, keys), keys, order)
-            replaced = drop_placeholders(lake.in_partitions(existing.select(*incoming.columns), changed, partition_cols), partition_cols)
-            merged = lake.match_rows(replaced, newer, keys, "left_anti").unionByName(fresh)
-            if not lake.match_rows(left, newer, partition_cols, "left_anti").isEmpty():
+            replaced = lake.in_partitions(existing.select(*incoming.columns), changed, partition_cols, found)
+            merged = lake.match_rows(drop_placeholders(replaced, partition_cols), newer, keys, "left_anti").unionByName(fresh)
+            if any(r["_left"] for r in found):
                 merged = lake.with_placeholders(merged, changed, partition_cols)
             lake.write_partitions(merged, table, partition_cols)
     return touched
@@ -125,12 +126,22 @@ def replace_groups(
         return
     if source_partition_cols:
         source = lake.in_partitions(source, touched, source_partition_cols)
+    # With the range of the groups, files of the source that hold none of them are skipped.
+    ends = [end(k).alias(f"_{end.__name__}_{k}") for k in keys for end in (F.min, F.max)]
+    found = touched.groupBy(*partition_cols).agg(*ends).collect()
+    for k in keys:
+        lows, highs = ([r[f"_{end}_{k}"] for r in found if r[f"_{end}_{k}"] is not None] for end in ("min", "max"))
+        if lows:
+            source = source.filter(F.col(k).between(min(lows), max(highs)) | F.col(k).isNull())
     fresh = compute(lake.match_rows(source, touched, keys))
-    existing = _read_existing(spark, table, fresh.schema)
-    with staged(fresh) as fresh:
-        replaced = lake.in_partitions(drop_placeholders(existing.select(*fresh.columns), partition_cols), touched, partition_cols)
-        rows = lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh)
-        lake.write_partitions(lake.with_placeholders(rows, replaced, partition_cols), table, partition_cols)
+    existing = _read_existing(spark, table, fresh.schema).select(*fresh.columns)
+    replaced = drop_placeholders(lake.in_partitions(existing, touched, partition_cols, found), partition_cols)
+    rows = lake.match_rows(replaced, touched, keys, "left_anti").unionByName(fresh)
+    filled = Observation()
+    with staged(rows.observe(filled, F.collect_set(F.struct(*partition_cols)).alias("partitions"))) as rows:
+        if {tuple(r[c] for c in partition_cols) for r in found} - {tuple(r) for r in filled.get["partitions"]}:
+            rows = lake.with_placeholders(rows, replaced, partition_cols)
+        lake.write_partitions(rows, table, partition_cols)
 
 
 def read_current(spark: SparkSession, table: str, schema, columns: Sequence[str], partition_cols: Sequence[str]) -> DataFrame:

@@ -127,3 +127,29 @@ def test_a_new_result_gets_every_group(spark, tmp_path):
     count = lambda rows: rows.groupBy("season", "team").count()
     merge.replace_groups(source, source.filter("season = 2024").select("season").distinct(), count, str(tmp_path / "result"), ["season"])
     assert _rows(spark.read.parquet(str(tmp_path / "result")).select("season", "count")) == [(2023, 1), (2024, 2)]
+
+
+def test_daily_totals_take_few_folders_and_lose_emptied_ones(spark, tmp_path):
+    # Games made up for the test: one a year, of which the only one of the 1990s moves to another decade.
+    side = lambda game, year, hour: (game, date(year, 1, 1), 2024, "BOS", "NYK", True, 100, 90, 0, 95, datetime(2024, 3, 1, hour), "2024-03")
+    landing, current, result = (str(tmp_path / name) for name in ("landing", "current", "daily"))
+    for n, rows in enumerate([[side(1, 1999, 0), *[side(y, y, 0) for y in range(2000, 2020)]], [side(1, 2020, 1)]]):
+        _land(spark.createDataFrame(rows, game_streams.GAME_ROW_SCHEMA), landing, n)
+        game_streams.start_daily_points(spark, landing, current, result, str(tmp_path / "checkpoint")).awaitTermination()
+    days = [r.game_date.year for r in game_streams.read_result(spark, result, game_streams.DAILY_COLUMNS).collect()]
+    assert sorted(days) == list(range(2000, 2021))
+    assert len([f for f in (tmp_path / "daily").iterdir() if f.is_dir()]) == 4
+
+
+def test_a_refresh_skips_files_outside_the_range_of_its_groups(spark, tmp_path):
+    spark.range(10).selectExpr("id as day", "0 as part").write.parquet(str(tmp_path / "source"))
+    source, plans = spark.read.parquet(str(tmp_path / "source")), []
+
+    def compute(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows.groupBy("day", "part").count()
+
+    for days in ("day < 9", "day in (3, 5)"):
+        merge.replace_groups(source, source.filter(days), compute, str(tmp_path / "result"), ["part"])
+    assert "GreaterThanOrEqual(day,3)" in plans[1] and "LessThanOrEqual(day,5)" in plans[1]
+    assert _rows(spark.read.parquet(str(tmp_path / "result")).select("day", "count")) == [(n, 1) for n in range(10)]
